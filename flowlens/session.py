@@ -56,13 +56,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the checkpoint folder for intermediate files of one run."""
+    """A fresh, not yet existing path below the checkpoint folder for intermediate files of one run."""
     base = checkpoint_dir(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
     if "://" not in base:
         os.makedirs(base, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+        return os.path.join(tempfile.mkdtemp(prefix=f"{name}-", dir=base), "data")
     import uuid
 
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
