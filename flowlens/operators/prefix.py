@@ -44,3 +44,37 @@ def running_count(df: DataFrame, key: str, ts: str, bucket_micros: int = DAY_MIC
         F.count(F.lit(1)).alias("_c")
     )
     return cumulative_sum(per_time, [key], ts, "_c", "n", bucket_micros).select(key, ts, "n")
+
+
+_AGGS = {"sum": F.sum, "min": F.min, "max": F.max}
+
+
+def _combine(kind: str, carry: Column, run: Column) -> Column:
+    if kind == "sum":
+        return F.coalesce(carry, F.lit(0)) + F.coalesce(run, F.lit(0))
+    return F.least(carry, run) if kind == "min" else F.greatest(carry, run)
+
+
+def running_aggregates(df: DataFrame, keys: list[str], order: list[str], specs: list[tuple[str, str, str]],
+                       ts: str, bucket_micros: int = DAY_MICROS) -> DataFrame:
+    """Add running aggregates over rows of the same key up to and including each row in
+    ``order``; ``specs`` are (output, kind, column) with kind 'sum', 'min' or 'max'.
+
+    ``ts`` (a timestamp that ``order`` starts with) cuts each key into time buckets; the
+    running window spans one bucket and earlier buckets arrive through a carried total.
+    Null keys form their own group.
+    """
+    b = "_bucket"
+    with_bucket = df.withColumn(b, time_bucket(F.col(ts), bucket_micros))
+    totals = with_bucket.groupBy(*keys, b).agg(*[_AGGS[k](c).alias(f"_t_{o}") for o, k, c in specs])
+    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*[F.col(k).alias(f"_ck_{k}") for k in keys], F.col(b).alias("_cb"),
+                          *[_AGGS[k](f"_t_{o}").over(earlier).alias(f"_c_{o}") for o, k, _ in specs])
+    running = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = with_bucket.select("*", *[_AGGS[k](c).over(running).alias(f"_r_{o}") for o, k, c in specs])
+    cond = F.col(b) == F.col("_cb")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_ck_{k}"))
+    joined = inside.join(carry, cond)
+    out = joined.select(*df.columns, *[_combine(k, F.col(f"_c_{o}"), F.col(f"_r_{o}")).alias(o) for o, k, _ in specs])
+    return out
