@@ -54,7 +54,7 @@ def asof_enrich(events: DataFrame, versions: DataFrame, key: str, ts: str, value
     or before the event's, else ``default``.
 
     Events and versions are unioned and ordered per (key, time bucket), versions before
-    events at equal times. Each bucket only sees its own rows; the latest version of earlier
+    events at equal times; of several versions at one time the largest value wins. Each bucket only sees its own rows; the latest version of earlier
     buckets comes from a small per-(key, bucket) table, so a hot key is spread over its
     buckets instead of landing in one task.
     """
@@ -71,7 +71,7 @@ def asof_enrich(events: DataFrame, versions: DataFrame, key: str, ts: str, value
     earlier = Window.partitionBy("_k").orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     carry = latest.select(F.col("_k").alias("_ck"), F.col(b).alias("_cb"),
                           F.max("_last").over(earlier).getField("v").alias("_carry"))
-    inside = Window.partitionBy("_k", b).orderBy("_t", "_tag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = Window.partitionBy("_k", b).orderBy("_t", "_tag", "_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     current = both.withColumn("_cur", F.last("_v", ignorenulls=True).over(inside)).where(F.col("_tag") == 1)
     joined = current.join(carry, (F.col("_k") == F.col("_ck")) & (F.col(b) == F.col("_cb")), "left")
     return joined.select("_ev.*", F.coalesce("_cur", "_carry", F.lit(default)).alias(out))

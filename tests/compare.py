@@ -25,12 +25,12 @@ def _norm_value(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if hasattr(v, "asDict"):
+        return tuple(_norm_value(x) for x in v.asDict().values())
+    if isinstance(v, dict):
+        return tuple(_norm_value(x) for x in v.values())
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm_value(x) for x in v)
-    if isinstance(v, dict):
-        return tuple((k, _norm_value(x)) for k, x in v.items())
-    if hasattr(v, "asDict"):
-        return tuple((k, _norm_value(x)) for k, x in v.asDict().items())
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
