@@ -55,12 +55,16 @@ def dedupe_call_events(events: DataFrame, state_keys: Sequence[str] = ("event_id
     return kept.unionByName(events.where(~has_id).select(*CALL_COLUMNS))
 
 
-def pdd_samples(events: DataFrame) -> DataFrame:
-    """Post-dial-delay samples: pdd events with a value, one per event id, flattened."""
+def pdd_samples(events: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Post-dial-delay samples: pdd events with a value, one per event id, flattened.
+
+    On a stream the caller deduplicates within the watermark instead (``extra`` passes the
+    event-time column through)."""
     pdd = events.where((F.col("signaling_event.event_type") == "pdd") & F.col("signaling_event.pdd.pdd").isNotNull())
-    pdd = pdd.dropDuplicates(["event_id"])
+    if not events.isStreaming:
+        pdd = pdd.dropDuplicates(["event_id"])
     return pdd.select(
-        "event_id", "event_time", "route_id",
+        "event_id", "event_time", "route_id", *extra,
         F.col("signaling_event.pdd.pdd").cast("double").alias("pdd"),
         *[F.col(f"event_dimensions.{d}").alias(d) for d in DIMENSIONS],
     )
@@ -128,13 +132,27 @@ def pdd_split_histogram(events: DataFrame, splits: Sequence[float] = SPLITS) ->
     return s.groupBy("route_id", "day").agg(*split_histogram_columns("pdd", splits))
 
 
-def call_metrics(events: DataFrame, window_minutes: int = 5, splits: Sequence[float] = SPLITS) -> DataFrame:
+def call_metrics(events: DataFrame, window_minutes: int = 5, splits: Sequence[float] = SPLITS,
+                 event_ts: str | None = None) -> DataFrame:
     """PDD metrics per reporting window and dimension set: sample count, rounded quantiles
-    and moments, split-point histogram, dimensions and their hash key."""
-    s = pdd_samples(events)
-    start, end = event_window("event_time", window_minutes)
-    s = s.withColumn("window_start", start).withColumn("window_end", end)
-    agg = s.groupBy("window_start", "window_end", *DIMENSIONS).agg(
+    and moments, split-point histogram, dimensions and their hash key.
+
+    On a stream pass ``event_ts``, a watermarked timestamp column: windows are then grouped
+    as event-time windows so their state is dropped once the watermark passes them (the
+    hour-restarting windows equal epoch-aligned ones when the interval divides an hour).
+    """
+    if event_ts and (60 % window_minutes == 0 or window_minutes % 60 == 0):
+        s = pdd_samples(events, extra=(event_ts,))
+        s = s.withColumn("_w", F.window(event_ts, f"{window_minutes} minutes"))
+        keys = [F.unix_millis(F.col("_w.start")).alias("window_start"), F.unix_millis(F.col("_w.end")).alias("window_end")]
+        grouped = s.groupBy("_w", *DIMENSIONS)
+    else:
+        s = pdd_samples(events)
+        start, end = event_window("event_time", window_minutes)
+        s = s.withColumn("window_start", start).withColumn("window_end", end)
+        keys = ["window_start", "window_end"]
+        grouped = s.groupBy("window_start", "window_end", *DIMENSIONS)
+    agg = grouped.agg(
         F.count(F.lit(1)).cast("int").alias("samples"),
         *quantile_columns(),
         *moment_columns(),
@@ -143,7 +161,7 @@ def call_metrics(events: DataFrame, window_minutes: int = 5, splits: Sequence[fl
     stat_names = [n for n, _ in QUANTILES] + ["mean", "sd", "variance"]
     return agg.select(
         F.lit("pdd").alias("metric"),
-        "window_start", "window_end",
+        *keys,
         F.lit(interval_label(window_minutes)).alias("window_interval"),
         "samples",
         F.struct(*stat_names).alias("stats"),

@@ -116,20 +116,22 @@ def dropped_by_watermark(query) -> int:
     return total
 
 
-def dedupe_call_events_stream(events: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Redelivered call events dropped while their key is within the watermark delay."""
+def dedupe_call_events_stream(events: DataFrame, delay: str = "10 minutes", keep_time: bool = False) -> DataFrame:
+    """Redelivered call events dropped while their key is within the watermark delay
+    (call-state events keyed by id and time, others by id). ``keep_time`` keeps the
+    watermarked ``_ts`` column for later stateful steps."""
     is_state = F.coalesce(F.col("signaling_event.event_type") == "call_state", F.lit(False))
     keyed = events.withColumn("_ts", F.timestamp_millis("event_time")).withColumn(
         "_key_time", F.when(is_state, F.col("event_time")))
     deduped = keyed.withWatermark("_ts", delay).dropDuplicatesWithinWatermark(["event_id", "_key_time"])
-    return deduped.drop("_ts", "_key_time")
+    return deduped.drop("_key_time") if keep_time else deduped.drop("_ts", "_key_time")
 
 
 def call_metrics_stream(events: DataFrame, window_minutes: int = 5, delay: str = "10 minutes") -> DataFrame:
-    """PDD metrics per window and dimension set for update-mode output."""
-    deduped = dedupe_call_events_stream(events, delay)
-    return C.call_metrics(deduped.withColumn("_ts", F.timestamp_millis("event_time")).withWatermark("_ts", delay),
-                          window_minutes)
+    """PDD metrics per window and dimension set for update-mode output, over events
+    deduplicated within a 10-minute watermark."""
+    deduped = dedupe_call_events_stream(events, delay, keep_time=True)
+    return C.call_metrics(deduped, window_minutes, event_ts="_ts")
 
 
 def metrics_to_topic(metrics: DataFrame, checkpoint: str, topic: str = "metrics", **sink):

@@ -141,7 +141,8 @@ def append_partitioned(df: DataFrame, table: str, partition_cols: Sequence[str],
     if not spark.catalog.tableExists(table):
         if not auto_create:
             raise ValueError(f"table {table} does not exist")
-        df.select(*data_cols, *partition_cols).limit(0).write.partitionBy(*partition_cols).saveAsTable(table)
+        layout = StructType([df.schema[c] for c in (*data_cols, *partition_cols)])
+        spark.createDataFrame([], layout).write.partitionBy(*partition_cols).saveAsTable(table)
     else:
         check_columns(df, spark.table(table).columns)
     done_table = f"{table}_committed_batches"
