@@ -17,16 +17,17 @@ def equal_width_histogram(values: DataFrame, column: str, buckets: int = 16) ->
         raise ValueError("buckets must be positive")
     spark = values.sparkSession
     x = F.col(column).cast("double")
-    bad = F.count_if(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
-    stats = values.agg(F.min(x).alias("vmin"), F.max(x).alias("vmax"), F.count(x).alias("n"), bad.alias("bad"))
-    checked = stats.select(
-        F.when(F.col("n") == 0, F.raise_error(F.lit("histogram of no values")))
-        .when(F.col("bad") > 0, F.raise_error(F.lit("histogram input holds NaN or infinite values")))
-        .otherwise(F.struct("vmin", "vmax"))
-        .alias("s")
+    xs = values.select(x.alias("_x"))
+    bad = F.count_if(F.isnan("_x") | (F.abs(F.col("_x")) == F.lit(float("inf"))))
+    # One row of bounds, checked; joining it on a constant key broadcasts a single row.
+    stats = xs.agg(F.min("_x").alias("_m"), F.max("_x").alias("_mx"), F.count("_x").alias("_n"), bad.alias("_bad"))
+    stats = stats.select(
+        F.when(F.col("_n") == 0, F.raise_error(F.lit("histogram of no values")))
+        .when(F.col("_bad") > 0, F.raise_error(F.lit("histogram input holds NaN or infinite values")))
+        .otherwise(F.col("_m")).alias("_m"),
+        "_mx", F.lit(0).alias("_key"),
     )
-    s = checked.scalar()
-    m, big_m = s.getField("vmin"), s.getField("vmax")
+    m, big_m = F.col("_m"), F.col("_mx")
     width = (big_m - m) / F.lit(float(buckets))
 
     def lo_of(i):
@@ -35,17 +36,20 @@ def equal_width_histogram(values: DataFrame, column: str, buckets: int = 16) ->
     def hi_of(i):
         return F.when(i == buckets - 1, big_m).otherwise(m + (i + 1) * width)
 
-    guess = F.least(F.greatest(F.floor((x - m) / width), F.lit(0)), F.lit(buckets - 1)).cast("int")
+    with_bounds = xs.where(F.col("_x").isNotNull()).withColumn("_key", F.lit(0)).join(F.broadcast(stats), "_key")
+    guess = F.least(F.greatest(F.floor((F.col("_x") - m) / width), F.lit(0)), F.lit(buckets - 1)).cast("int")
+    guessed = with_bounds.select("_x", "_m", "_mx", guess.alias("_g"))
+    g = F.col("_g")
     # Move a value across a bucket edge when rounding put it on the wrong side of the edges reported.
     fixed = (
-        F.when((guess > 0) & (x < lo_of(guess)), guess - 1)
-        .when((guess < buckets - 1) & (x >= hi_of(guess)), guess + 1)
-        .otherwise(guess)
+        F.when((g > 0) & (F.col("_x") < lo_of(g)), g - 1)
+        .when((g < buckets - 1) & (F.col("_x") >= hi_of(g)), g + 1)
+        .otherwise(g)
     )
     bucket = F.when(m == big_m, F.lit(0)).otherwise(fixed)
-    counts = values.where(x.isNotNull()).groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
-    frame = spark.range(buckets).select(F.col("id").cast("int").alias("bucket"))
-    frame = frame.where((F.col("bucket") == 0) | (m != big_m))
+    counts = guessed.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+    frame = spark.range(buckets).select(F.col("id").cast("int").alias("bucket"), F.lit(0).alias("_key"))
+    frame = frame.join(F.broadcast(stats), "_key").where((F.col("bucket") == 0) | (m != big_m))
     frame = frame.select(
         "bucket",
         F.when(m == big_m, m).otherwise(lo_of(F.col("bucket"))).alias("lo"),

@@ -22,41 +22,48 @@ SHIFT_SCHEMA = StructType([
 ])
 
 
-def scan_shifts(trips: pd.DataFrame, work_hours: float = 12, restart_hours: float = 20) -> pd.DataFrame:
-    """Sequential shift rule over one licence's trips, already in processing order.
+def scan_shifts(batches, work_hours: float = 12, restart_hours: float = 20):
+    """Sequential shift rule over trips sorted by licence, then processing order.
 
-    With s the current shift start and p a trip's pick-up: no shift yet or p - s above
-    ``restart_hours`` starts a shift at p ('new_shift'); p - s above ``work_hours`` is a
-    'violation' of that shift; anything else emits nothing.
+    With s the licence's current shift start and p a trip's pick-up: no shift yet or
+    p - s above ``restart_hours`` starts a shift at p ('new_shift'); p - s above
+    ``work_hours`` is a 'violation' of that shift; anything else emits nothing. The only
+    state is one timestamp, so a licence of any size streams through in Arrow batches.
     """
     work = pd.Timedelta(hours=work_hours)
     restart = pd.Timedelta(hours=restart_hours)
-    out = []
-    start = None
-    for lic, p, d in zip(trips["license_id"], trips["pickup_time"], trips["dropoff_time"]):
-        if start is None or p - start > restart:
-            start = p
-            out.append((lic, p, d, "new_shift", start, start + work))
-        elif p - start > work:
-            out.append((lic, p, d, "violation", start, start + work))
-    return pd.DataFrame(out, columns=[f.name for f in SHIFT_SCHEMA.fields])
+    names = [f.name for f in SHIFT_SCHEMA.fields]
+    current, start = None, None
+    for pdf in batches:
+        out = []
+        for lic, p, d in zip(pdf["license_id"], pdf["pickup_time"], pdf["dropoff_time"]):
+            if lic != current:
+                current, start = lic, None
+            if start is None or p - start > restart:
+                start = p
+                out.append((lic, p, d, "new_shift", start, start + work))
+            elif p - start > work:
+                out.append((lic, p, d, "violation", start, start + work))
+        yield pd.DataFrame(out, columns=names)
 
 
 def working_time_monitor(trips: DataFrame, work_hours: float = 12, restart_hours: float = 20) -> DataFrame:
     """Per licence, in drop-off order (ties by pick-up, then file and line), report shift
     starts with their end and rides that break the work/rest rule.
 
-    Only the four columns the rule needs travel to Python, in Arrow batches, one licence
-    per group.
+    Trips are hash-partitioned by licence and sorted inside each partition, then one
+    ordered pass per partition applies the rule; only the five columns it needs travel to
+    Python, in Arrow batches.
     """
     cols = trips.select("license_id", "pickup_time", "dropoff_time", "file", "line_no").where(
         F.col("license_id").isNotNull())
+    ordered = cols.repartition("license_id").sortWithinPartitions(
+        "license_id", "dropoff_time", "pickup_time", "file", "line_no")
 
-    def per_licence(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["dropoff_time", "pickup_time", "file", "line_no"], kind="mergesort")
-        return scan_shifts(pdf, work_hours, restart_hours)
+    def run(batches):
+        return scan_shifts(batches, work_hours, restart_hours)
 
-    return cols.groupBy("license_id").applyInPandas(per_licence, SHIFT_SCHEMA)
+    return ordered.mapInPandas(run, SHIFT_SCHEMA)
 
 
 def travel_time_prediction(rides: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:

@@ -66,3 +66,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Spread a small input over all task slots before a CPU-heavy Python step.
+
+    Large inputs already have at least as many partitions as slots and are returned
+    unchanged; only an input read as fewer partitions (a single small file) is
+    redistributed round-robin.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

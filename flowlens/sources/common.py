@@ -9,9 +9,18 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 
-def utc_timestamp(text: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Parse local-time text as UTC, independent of the session time zone; null when it does not parse."""
-    return F.try_to_timestamp(F.concat(text, F.lit("+0000")), F.lit(pattern + "Z"))
+DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
+
+def utc_timestamp(text: Column) -> Column:
+    """Parse ``yyyy-MM-dd HH:mm:ss`` text as a UTC time, independent of the session time zone;
+    null when it does not have exactly that form or is not a real date and time.
+
+    The form is checked with a regular expression and the value read as a zone-less
+    timestamp, which is much cheaper than a pattern formatter.
+    """
+    wall = F.when(text.rlike(DATETIME_TEXT), text.try_cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall).cast("timestamp")
 
 
 def first_error(*checks: tuple[Column, str]) -> Column:

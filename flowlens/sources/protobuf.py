@@ -11,9 +11,11 @@ from __future__ import annotations
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, FloatType, LongType, StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, BooleanType, FloatType, LongType, StringType, StructField, StructType
+
+from ..session import spread_for_python
 
 # Enum values of the protocol, in declared order; each value's number is its position.
 ENUMS = {
@@ -137,56 +139,166 @@ def decode_call_event(payload: bytes) -> dict:
     return _read(msg)
 
 
+# Flat layout used between Spark and Python: (flat column, path in the message, kind).
+# A nested message is present when its own flag column is true, so a null struct and a
+# struct of nulls stay different.
+FLAT_FIELDS = [
+    ("event_time", ("event_time",), "int"),
+    ("logged_event_time", ("logged_event_time",), "int"),
+    ("event_id", ("event_id",), "text"),
+    ("route_id", ("route_id",), "text"),
+    ("event_type", ("event_type",), "CallEventType"),
+    ("se_present", ("signaling_event",), "present"),
+    ("se_name", ("signaling_event", "name"), "text"),
+    ("se_event_type", ("signaling_event", "event_type"), "SignalingEventType"),
+    ("pdd_present", ("signaling_event", "pdd"), "present"),
+    ("pdd_value", ("signaling_event", "pdd", "pdd"), "float"),
+    ("cs_present", ("signaling_event", "call_state"), "present"),
+    ("cs_state", ("signaling_event", "call_state", "state"), "CallState"),
+    ("dims_present", ("event_dimensions",), "present"),
+    ("country", ("event_dimensions", "country"), "Country"),
+    ("direction", ("event_dimensions", "direction"), "Direction"),
+    ("carrier", ("event_dimensions", "carrier"), "Carrier"),
+    ("route", ("event_dimensions", "route"), "text"),
+]
+_ARROW = {"int": pa.int64(), "text": pa.string(), "float": pa.float32(), "present": pa.bool_()}
+
+
+def _flat_columns(prefix: str = "") -> list[Column]:
+    out = []
+    for name, path, kind in FLAT_FIELDS:
+        ref = F.col(".".join(path))
+        out.append((ref.isNotNull() if kind == "present" else ref).alias(prefix + name))
+    return out
+
+
+def _enum_numbers():
+    return {k: {v: i for i, v in enumerate(vals)} for k, vals in ENUMS.items()}
+
+
+def _encode_columns(cols: dict, n: int):
+    cls = _message_class()
+    numbers = _enum_numbers()
+    payloads, errors = [], []
+    for i in range(n):
+        msg = cls()
+        try:
+            for name, path, kind in FLAT_FIELDS:
+                value = cols[name][i]
+                if kind == "present":
+                    if value:
+                        target = msg
+                        for step in path:
+                            target = getattr(target, step)
+                        target.SetInParent()
+                    continue
+                if value is None:
+                    continue
+                target = msg
+                for step in path[:-1]:
+                    target = getattr(target, step)
+                if kind in numbers:
+                    number = numbers[kind].get(value)
+                    if number is None:
+                        raise ValueError(f"{path[-1]}: {value!r} is not a {kind} value")
+                    value = number
+                setattr(target, path[-1], value)
+            payloads.append(msg.SerializeToString())
+            errors.append(None)
+        except (ValueError, TypeError) as exc:
+            payloads.append(None)
+            errors.append(f"encode: {exc}")
+    return payloads, errors
+
+
 def encode_call_events(events: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add ``payload`` (serialised event) and ``error`` (why it could not be encoded)."""
-    columns = [f.name for f in CALL_EVENT_SCHEMA.fields]
+    """Add ``payload`` (serialised event) and ``error`` (why it could not be encoded).
+
+    Nested fields are flattened by Spark first, so Python only walks flat Arrow columns.
+    """
+    flat = spread_for_python(events).select("*", *_flat_columns("_p_"))
+    names = [n for n, _, _ in FLAT_FIELDS]
     out_schema = StructType(events.schema.fields + [StructField(payload, BinaryType()), StructField("error", StringType())])
+    kept = [f.name for f in events.schema.fields]
 
     def run(batches):
         for batch in batches:
-            rows = batch.select(columns).to_pylist()
-            payloads, errors = [], []
-            for row in rows:
-                try:
-                    payloads.append(encode_call_event(row))
-                    errors.append(None)
-                except (ValueError, TypeError) as exc:
-                    payloads.append(None)
-                    errors.append(f"encode: {exc}")
+            cols = {n: batch.column("_p_" + n).to_pylist() for n in names}
+            payloads, errors = _encode_columns(cols, batch.num_rows)
             yield pa.RecordBatch.from_arrays(
-                list(batch.columns) + [pa.array(payloads, pa.binary()), pa.array(errors, pa.string())],
-                names=list(batch.schema.names) + [payload, "error"],
+                [batch.column(k) for k in kept] + [pa.array(payloads, pa.binary()), pa.array(errors, pa.string())],
+                names=kept + [payload, "error"],
             )
 
-    return events.mapInArrow(run, out_schema)
+    return flat.mapInArrow(run, out_schema)
+
+
+def _decode_columns(payloads, earlier):
+    cls = _message_class()
+    names = {k: dict(enumerate(vals)) for k, vals in ENUMS.items()}
+    cols = {name: [] for name, _, _ in FLAT_FIELDS}
+    errors = []
+    for raw, err in zip(payloads, earlier):
+        values = dict.fromkeys(cols)
+        if err is None and raw is None:
+            err = "decode: no payload"
+        if err is None:
+            msg = cls()
+            try:
+                msg.ParseFromString(raw)
+                for name, path, kind in FLAT_FIELDS:
+                    holder, ok = msg, True
+                    for step in path[:-1]:
+                        if not holder.HasField(step):
+                            ok = False
+                            break
+                        holder = getattr(holder, step)
+                    if not ok or not holder.HasField(path[-1]):
+                        values[name] = False if kind == "present" else None
+                    elif kind == "present":
+                        values[name] = True
+                    elif kind in names:
+                        values[name] = names[kind].get(getattr(holder, path[-1]))
+                    else:
+                        values[name] = getattr(holder, path[-1])
+            except Exception as exc:
+                values = dict.fromkeys(cols)
+                err = f"decode: {exc}"
+        for name in cols:
+            cols[name].append(values[name])
+        errors.append(err)
+    return cols, errors
 
 
-def decode_call_events(records: DataFrame, payload: str = "payload", keep=("error",)) -> DataFrame:
-    """Decode ``payload`` into the call event columns plus ``error``; an earlier ``error`` column
-    (from encoding) is kept when present."""
-    out_schema = StructType(CALL_EVENT_SCHEMA.fields + [StructField("error", StringType())])
-    arrow_schema = to_arrow_schema(out_schema)
+def decode_call_events(records: DataFrame, payload: str = "payload") -> DataFrame:
+    """Decode ``payload`` into the call event columns plus ``error``; an earlier ``error``
+    column (from encoding) is kept when present. Python returns flat columns and Spark
+    rebuilds the nested structs."""
     has_error = "error" in records.columns
+    flat_schema = StructType(
+        [StructField(n, {"int": LongType(), "text": StringType(), "float": FloatType(), "present": BooleanType()}
+                     .get(k, StringType())) for n, _, k in FLAT_FIELDS] + [StructField("error", StringType())])
+    arrow_types = [_ARROW.get(k, pa.string()) for _, _, k in FLAT_FIELDS]
 
     def run(batches):
         for batch in batches:
-            data = batch.to_pydict()
-            rows = []
-            for i, raw in enumerate(data[payload]):
-                earlier = data["error"][i] if has_error else None
-                row = dict.fromkeys(arrow_schema.names)
-                if earlier is not None:
-                    row["error"] = earlier
-                elif raw is None:
-                    row["error"] = "decode: no payload"
-                else:
-                    try:
-                        row.update(decode_call_event(raw))
-                    except Exception as exc:
-                        row = dict.fromkeys(arrow_schema.names)
-                        row["error"] = f"decode: {exc}"
-                rows.append(row)
-            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+            raw = batch.column(payload).to_pylist()
+            earlier = batch.column("error").to_pylist() if has_error else [None] * batch.num_rows
+            cols, errors = _decode_columns(raw, earlier)
+            arrays = [pa.array(cols[n], t) for (n, _, _), t in zip(FLAT_FIELDS, arrow_types)]
+            yield pa.RecordBatch.from_arrays(arrays + [pa.array(errors, pa.string())],
+                                             names=[n for n, _, _ in FLAT_FIELDS] + ["error"])
 
     cols = [payload] + (["error"] if has_error else [])
-    return records.select(*cols).mapInArrow(run, out_schema)
+    flat = records.select(*cols).mapInArrow(run, flat_schema)
+    c = F.col
+    return flat.select(
+        "event_time", "logged_event_time", "event_id", "route_id", "event_type",
+        F.when(c("se_present"), F.struct(
+            c("se_name").alias("name"), c("se_event_type").alias("event_type"),
+            F.when(c("pdd_present"), F.struct(c("pdd_value").alias("pdd"))).alias("pdd"),
+            F.when(c("cs_present"), F.struct(c("cs_state").alias("state"))).alias("call_state"),
+        )).alias("signaling_event"),
+        F.when(c("dims_present"), F.struct(c("country"), c("direction"), c("carrier"), c("route"))).alias("event_dimensions"),
+        "error",
+    )

@@ -36,53 +36,63 @@ def _amount(i: int) -> Column:
     return F.when(text == "", F.lit(0.0).cast("float")).otherwise(text.try_cast("float"))
 
 
-def _split(lines: DataFrame, line_col: str, keep) -> DataFrame:
-    clean = F.regexp_replace(F.col(line_col), "\r", "")
-    df = lines.select(*keep, F.split(clean, ",", -1).alias("_f"))
-    error = first_error(
-        (F.size("_f") == TRIP_FIELD_COUNT, "expected 17 fields"),
-        (utc_timestamp(_field(2)).isNotNull(), "bad pickup time"),
-        (utc_timestamp(_field(3)).isNotNull(), "bad dropoff time"),
-        (_number(6).isNotNull() & _number(7).isNotNull(), "bad pickup coordinates"),
-        (_number(8).isNotNull() & _number(9).isNotNull(), "bad dropoff coordinates"),
-        (_number(16).isNotNull(), "bad total"),
+def _typed(lines: DataFrame, line_col: str, keep) -> DataFrame:
+    clean = F.translate(F.col(line_col), "\r", "")
+    fields = lines.select(*keep, F.split(clean, ",", -1).alias("_f"))
+    # The typed fields come out of a one-element generator, so later filters on them stay
+    # above it and every field is parsed exactly once per line.
+    typed = F.struct(
+        (F.size("_f") == TRIP_FIELD_COUNT).alias("_ok"),
+        _field(0).alias("medallion"),
+        _field(1).alias("license_id"),
+        utc_timestamp(_field(2)).alias("pickup_time"),
+        utc_timestamp(_field(3)).alias("dropoff_time"),
+        _number(6).alias("pickup_lon"),
+        _number(7).alias("pickup_lat"),
+        _number(8).alias("dropoff_lon"),
+        _number(9).alias("dropoff_lat"),
+        _number(16).alias("total"),
+        _field(10).alias("_payment"),
+        _amount(14).alias("_tip"),
+        _amount(15).alias("_tolls"),
+        _amount(16).alias("_fare"),
     )
-    return df.withColumn("_e", error)
+    return fields.select(*keep, F.inline(F.array(typed)))
+
+
+def _valid(lines: DataFrame, line_col: str, keep) -> DataFrame:
+    typed = _typed(lines, line_col, keep)
+    ok = F.col("_ok")
+    for c in TRIP_COLUMNS[2:]:
+        ok = ok & F.col(c).isNotNull()
+    return typed.where(ok)
 
 
 def parse_trip_lines(lines: DataFrame, line_col: str = "line", keep=("file", "line_no")) -> DataFrame:
     """Typed trips plus ``error`` for every line; ``keep`` columns are copied through."""
-    df = _split(lines, line_col, keep)
-    typed = {
-        "medallion": _field(0),
-        "license_id": _field(1),
-        "pickup_time": utc_timestamp(_field(2)),
-        "dropoff_time": utc_timestamp(_field(3)),
-        "pickup_lon": _number(6),
-        "pickup_lat": _number(7),
-        "dropoff_lon": _number(8),
-        "dropoff_lat": _number(9),
-        "total": _number(16),
-    }
+    df = _typed(lines, line_col, keep)
+    error = first_error(
+        (F.col("_ok"), "expected 17 fields"),
+        (F.col("pickup_time").isNotNull(), "bad pickup time"),
+        (F.col("dropoff_time").isNotNull(), "bad dropoff time"),
+        (F.col("pickup_lon").isNotNull() & F.col("pickup_lat").isNotNull(), "bad pickup coordinates"),
+        (F.col("dropoff_lon").isNotNull() & F.col("dropoff_lat").isNotNull(), "bad dropoff coordinates"),
+        (F.col("total").isNotNull(), "bad total"),
+    )
+    df = df.withColumn("_e", error)
+    typed = {c: F.col(c) for c in TRIP_COLUMNS}
     return df.select(*keep, *nulls_on_error(F.col("_e"), typed), F.col("_e").alias("error"))
 
 
 def valid_trips(lines: DataFrame, line_col: str = "line", keep=("file", "line_no")) -> DataFrame:
-    """Only the valid trips, without the error column."""
-    return parse_trip_lines(lines, line_col, keep).filter(F.col("error").isNull()).drop("error")
+    """Only the valid trips, without the error column (each field is parsed once)."""
+    return _valid(lines, line_col, keep).select(*keep, *TRIP_COLUMNS)
 
 
 def valid_trip_fares(lines: DataFrame, line_col: str = "line", keep=("file", "line_no")) -> DataFrame:
     """Fare fields of the valid trip lines: medallion, licence, pick-up time (UTC),
     payment type (text as is), tip, tolls and total; an empty amount reads as 0."""
-    df = _split(lines, line_col, keep).filter(F.col("_e").isNull())
-    return df.select(
-        *keep,
-        _field(0).alias("medallion"),
-        _field(1).alias("license_id"),
-        utc_timestamp(_field(2)).alias("start_time"),
-        _field(10).alias("payment_type"),
-        _amount(14).alias("tip"),
-        _amount(15).alias("tolls"),
-        _amount(16).alias("total_fare"),
-    )
+    return _valid(lines, line_col, keep).select(
+        *keep, "medallion", "license_id", F.col("pickup_time").alias("start_time"),
+        F.col("_payment").alias("payment_type"), F.col("_tip").alias("tip"), F.col("_tolls").alias("tolls"),
+        F.col("_fare").alias("total_fare"))
