@@ -37,7 +37,7 @@ def equal_width_histogram(values: DataFrame, column: str, buckets: int = 16) ->
         return F.when(i == buckets - 1, big_m).otherwise(m + (i + 1) * width)
 
     with_bounds = xs.where(F.col("_x").isNotNull()).withColumn("_key", F.lit(0)).join(F.broadcast(stats), "_key")
-    guess = F.least(F.greatest(F.floor((F.col("_x") - m) / width), F.lit(0)), F.lit(buckets - 1)).cast("int")
+    guess = F.least(F.greatest(F.floor(F.try_divide(F.col("_x") - m, width)), F.lit(0)), F.lit(buckets - 1)).cast("int")
     guessed = with_bounds.select("_x", "_m", "_mx", guess.alias("_g"))
     g = F.col("_g")
     # Move a value across a bucket edge when rounding put it on the wrong side of the edges reported.
