@@ -73,7 +73,7 @@ def asof_enrich(events: DataFrame, versions: DataFrame, key: str, ts: str, value
                           F.max("_last").over(earlier).getField("v").alias("_carry"))
     inside = Window.partitionBy("_k", b).orderBy("_t", "_tag", "_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     current = both.withColumn("_cur", F.last("_v", ignorenulls=True).over(inside)).where(F.col("_tag") == 1)
-    joined = current.join(carry, (F.col("_k") == F.col("_ck")) & (F.col(b) == F.col("_cb")), "left")
+    joined = current.join(carry, (F.col("_k") == F.col("_ck")) & F.col(b).eqNullSafe(F.col("_cb")), "left")
     return joined.select("_ev.*", F.coalesce("_cur", "_carry", F.lit(default)).alias(out))
 
 

@@ -7,9 +7,11 @@ chosen greedily in time order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .prefix import running_aggregates
+
 PRIORITIES = ("LOW", "NORMAL", "HIGH")
 MEASURE_COLUMNS = ["id", "data", "priority", "event_time"]
 
@@ -36,37 +38,40 @@ def rising_run_alerts(measures: DataFrame, priority: str, run_length: int, first
     start at ``data >= first_min`` and span strictly less than ``within_seconds``; emit the last
     event of each run.
 
-    Events of an id are ordered by (event_time, data) after keeping only ``priority`` rows.
-    Overlapping candidate runs form small chains; in each chain runs are taken greedily in
-    order, skipping any run that shares an event with the previous pick.
+    Events of an id are ordered by (event_time, data) after keeping only ``priority`` rows
+    and numbered per id with counts carried per (id, day), so a busy sensor is spread over
+    its days. Each event then meets the next ``run_length - 1`` events through a group of at
+    most ``run_length`` rows keyed by (id, position). Overlapping candidate runs form small
+    chains; in each chain runs are taken greedily in order, skipping any run that shares an
+    event with the previous pick.
     """
-    rows = measures.dropDuplicates().where(F.col("priority") == priority).select(*MEASURE_COLUMNS)
-    order = Window.partitionBy("id").orderBy("event_time", "data")
-    rows = rows.withColumn("_idx", F.row_number().over(order))
-    cond = F.col("data") >= F.lit(first_min)
-    prev = F.col("data")
-    for k in range(1, run_length):
-        nxt = F.lead("data", k).over(order)
-        cond = cond & (nxt > prev)
-        prev = nxt
-    last_time = F.lead("event_time", run_length - 1).over(order)
-    span = F.unix_micros(last_time) - F.unix_micros(F.col("event_time"))
+    rows = measures.dropDuplicates().where(F.col("priority") == priority).select("id", "data", "event_time")
+    rows = rows.withColumn("_one", F.lit(1))
+    numbered = running_aggregates(rows, ["id"], ["event_time", "data"], [("_idx", "sum", "_one")], "event_time")
+    offsets = F.array(*[F.lit(k) for k in range(run_length)])
+    spread = numbered.select("id", F.explode(offsets).alias("_k"), "_idx", "data", "event_time").select(
+        "id", (F.col("_idx") - F.col("_k")).alias("_anchor"),
+        F.struct(F.col("_k").alias("k"), F.col("data").alias("data"), F.col("event_time").alias("t")).alias("_e"))
+    runs = spread.groupBy("id", "_anchor").agg(F.sort_array(F.collect_list("_e")).alias("_run"))
+    runs = runs.where((F.size("_run") == run_length) & (F.get(F.col("_run"), 0).getField("k") == 0))
+    ev = [F.get(F.col("_run"), k) for k in range(run_length)]
+    cond = ev[0].getField("data") >= F.lit(first_min)
+    for a, b in zip(ev, ev[1:]):
+        cond = cond & (b.getField("data") > a.getField("data"))
+    span = F.unix_micros(ev[-1].getField("t")) - F.unix_micros(ev[0].getField("t"))
     cond = cond & (span < F.lit(int(within_seconds * 1_000_000)))
-    cands = rows.select(
-        "id", "_idx",
-        F.coalesce(cond, F.lit(False)).alias("_hit"),
-        F.struct(
-            F.col("_idx").alias("idx"),
-            F.lead("data", run_length - 1).over(order).alias("data"),
-            last_time.alias("event_time"),
-        ).alias("_last"),
-    ).where("_hit")
-    by_idx = Window.partitionBy("id").orderBy("_idx")
-    gap = F.col("_idx") - F.lag("_idx").over(by_idx)
-    cands = cands.withColumn("_chain", F.sum(F.when(gap < run_length, 0).otherwise(1)).over(
-        by_idx.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    chains = cands.groupBy("id", "_chain").agg(F.sort_array(F.collect_list("_last")).alias("_runs"))
-    start = F.struct(F.lit(-(10**9)).cast("int").alias("last"), F.array().cast(chains.schema["_runs"].dataType).alias("picks"))
+    cands = runs.where(F.coalesce(cond, F.lit(False))).select(
+        "id", F.col("_anchor").alias("idx"), ev[0].getField("t").alias("_t0"),
+        ev[-1].getField("data").alias("data"), ev[-1].getField("t").alias("event_time"))
+    # A candidate opens a chain unless a candidate starts fewer than run_length positions before it.
+    before = cands.select("id", F.explode(F.array(*[F.col("idx") + k for k in range(1, run_length)])).alias("idx")).distinct()
+    flagged = cands.join(before.withColumn("_overlap", F.lit(1)), ["id", "idx"], "left").withColumn(
+        "_start", F.when(F.col("_overlap").isNull(), 1).otherwise(0).cast("long"))
+    chained = running_aggregates(flagged, ["id"], ["_t0", "idx"], [("_chain", "sum", "_start")], "_t0")
+    chains = chained.groupBy("id", "_chain").agg(
+        F.sort_array(F.collect_list(F.struct("idx", "data", "event_time"))).alias("_runs"))
+    start = F.struct(F.lit(-(2**62)).cast("long").alias("last"),
+                     F.array().cast(chains.schema["_runs"].dataType).alias("picks"))
 
     def step(acc, run):
         take = run.getField("idx") >= acc.getField("last") + F.lit(run_length)

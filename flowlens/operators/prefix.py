@@ -72,7 +72,7 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str], specs:
                           *[_AGGS[k](f"_t_{o}").over(earlier).alias(f"_c_{o}") for o, k, _ in specs])
     running = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inside = with_bucket.select("*", *[_AGGS[k](c).over(running).alias(f"_r_{o}") for o, k, c in specs])
-    cond = F.col(b) == F.col("_cb")
+    cond = F.col(b).eqNullSafe(F.col("_cb"))
     for k in keys:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_ck_{k}"))
     joined = inside.join(carry, cond)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .prefix import time_bucket
+from .prefix import running_aggregates, time_bucket
 
 
 def fast_vehicles(cars: DataFrame, speed: float = 70, acceleration: float = 10) -> DataFrame:
@@ -78,12 +78,12 @@ def driving_segments(events: DataFrame) -> DataFrame:
     Events of a car are ordered by (ts, speed, throttle); identical rows count once. Each
     run gets the number of stops before it as its id; a run is a segment when at least one
     stop precedes it and another follows. One stop can close one run and open the next.
+    The running stop count is carried per (car, day), so a busy car is not one task.
     """
     rows = events.dropDuplicates().select("car_id", "ts", "speed", "throttle")
-    order = Window.partitionBy("car_id").orderBy("ts", "speed", "throttle")
-    stop = (F.col("speed") == 0).cast("int")
-    rows = rows.withColumn("_stops", F.sum(stop).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    total = rows.groupBy("car_id").agg(F.sum((F.col("speed") == 0).cast("int")).alias("_total"))
+    rows = rows.withColumn("_stop", (F.col("speed") == 0).cast("long"))
+    rows = running_aggregates(rows, ["car_id"], ["ts", "speed", "throttle"], [("_stops", "sum", "_stop")], "ts")
+    total = rows.groupBy("car_id").agg(F.sum("_stop").alias("_total"))
     moving = rows.where(F.col("speed") != 0).join(total, "car_id").where(
         (F.col("_stops") >= 1) & (F.col("_stops") < F.col("_total"))
     )
