@@ -71,6 +71,14 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _canonical(to_min.union(self_to_min))
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every node with a smaller neighbour has exactly one, and no such centre is
+    itself a leaf: then each component is one star around its minimum. One small job."""
+    two_centres = e.groupBy("u").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("u")
+    centre_is_leaf = e.select(F.col("v").alias("u")).join(e.select("u"), "u", "left_semi")
+    return two_centres.union(centre_is_leaf).isEmpty()
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
     """``(node, component)`` for every node on an edge; component is the smallest node of its
     connected component (edges taken as undirected).
@@ -85,11 +93,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     nodes = pairs.select(F.col("p").alias("node")).union(pairs.select(F.col("q").alias("node"))).distinct()
     e = cut_lineage(_canonical(pairs))
     for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(e)))
-        same = nxt.subtract(e).isEmpty() and e.subtract(nxt).isEmpty()
-        e = nxt
-        if same:
+        if _is_star_forest(e):
             break
+        e = cut_lineage(_small_star(_large_star(e)))
     else:
         raise RuntimeError("connected components did not converge")
     label = e.groupBy("u").agg(F.min("v").alias("component"))
