@@ -152,13 +152,36 @@ def pair_rides_fares_stream(rides: DataFrame, fares: DataFrame, delay: str = RID
                          "end_lat", "passenger_cnt", *R.FARE_COLUMNS[4:])
 
 
+def reconcile_rides_fares_stream(rides: DataFrame, fares: DataFrame, tolerance_seconds: float = 0.0,
+                                 delay: str = RIDE_DISORDER) -> DataFrame:
+    """Watermarked full outer join of START events and fares: pairs are 'matched'; a side still
+    alone once the watermark passes its time (plus the tolerance) is emitted as 'ride_only'
+    or 'fare_only' and its state is dropped."""
+    tol = F.expr(f"INTERVAL {float(tolerance_seconds)} SECONDS")
+    r = (rides.where("is_start").withWatermark("start_time", delay).dropDuplicatesWithinWatermark()
+         .select(F.col("ride_id").alias("r_id"), F.col("taxi_id").alias("r_taxi"), F.col("driver_id").alias("r_driver"),
+                 F.col("start_time").alias("r_start"), "start_lon", "start_lat", "end_lon", "end_lat", "passenger_cnt"))
+    f = (fares.withWatermark("start_time", delay).dropDuplicatesWithinWatermark()
+         .select(F.col("ride_id").alias("f_id"), F.col("taxi_id").alias("f_taxi"), F.col("driver_id").alias("f_driver"),
+                 F.col("start_time").alias("f_start"), *R.FARE_COLUMNS[4:]))
+    cond = ((F.col("r_id") == F.col("f_id")) & (F.col("r_start") >= F.col("f_start") - tol)
+            & (F.col("r_start") <= F.col("f_start") + tol))
+    both = r.join(f, cond, "full_outer")
+    status = F.when(F.col("r_id").isNotNull() & F.col("f_id").isNotNull(), "matched").when(
+        F.col("r_id").isNotNull(), "ride_only").otherwise("fare_only")
+    return both.select(
+        F.coalesce("r_id", "f_id").alias("ride_id"), F.coalesce("r_taxi", "f_taxi").alias("taxi_id"),
+        F.coalesce("r_driver", "f_driver").alias("driver_id"), F.coalesce("r_start", "f_start").alias("start_time"),
+        "start_lon", "start_lat", "end_lon", "end_lat", "passenger_cnt", *R.FARE_COLUMNS[4:], status.alias("status"))
+
+
 def long_rides_stream(rides: DataFrame, limit_minutes: int = 120, delay: str = RIDE_DISORDER) -> DataFrame:
     """START events with no END within the limit, emitted once the watermark passes
     start + limit (a watermarked left outer interval join)."""
     starts = rides.where("is_start").withWatermark("start_time", delay).alias("s")
     ends = (rides.where(~F.col("is_start")).select(F.col("ride_id").alias("e_id"), F.col("end_time").alias("e_end"))
             .withWatermark("e_end", delay))
-    limit = F.make_interval(mins=F.lit(limit_minutes))
+    limit = F.expr(f"INTERVAL {int(limit_minutes)} MINUTES")
     cond = ((F.col("ride_id") == F.col("e_id")) & (F.col("e_end") >= F.col("start_time"))
             & (F.col("e_end") < F.col("start_time") + limit))
     joined = starts.join(ends, cond, "left_outer")

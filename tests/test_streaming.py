@@ -195,3 +195,41 @@ def test_topic_files_round_trip(spark, sf01, scratch):
     assert back.count() == want
     again = read_topic(spark, "fast-cars", folder=out_folder)
     assert again.isStreaming
+
+
+def ride_streams(spark, data_dir, folder):
+    from flowlens.operators.rides import RIDE_COLUMNS
+    rides = read_table(spark, data_dir, "ride_events").select(*RIDE_COLUMNS)
+    fares = read_table(spark, data_dir, "ride_fares")
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    s_ride = spark.createDataFrame([(-1, True, FAR, epoch, -73.9, 40.7, -73.9, 40.7, 1, 0, 0)], rides.schema)
+    s_fare = spark.createDataFrame([(-1, 0, 0, FAR, "CSH", 0.0, 0.0, 0.0)], fares.schema)
+    return (rides, fares, files_stream(spark, rides, os.path.join(folder, "r"), sentinel=s_ride),
+            files_stream(spark, fares, os.path.join(folder, "f"), sentinel=s_fare))
+
+
+def test_popular_places_stream_equals_batch(spark, sf01, scratch):
+    from flowlens.operators import rides as R
+    rides, _, rstream, _ = ride_streams(spark, sf01, scratch)
+    run_memory(SJ.popular_places_stream(rstream, threshold=2), "pp_stream", scratch)
+    assert bag(spark.table("pp_stream")) == bag(R.popular_places(rides, 2))
+
+
+def test_long_rides_stream_equals_batch(spark, sf01, scratch):
+    from flowlens.operators import rides as R
+    rides, _, rstream, _ = ride_streams(spark, sf01, scratch)
+    run_memory(SJ.long_rides_stream(rstream), "lr_stream", scratch)
+    got = {r.ride_id for r in spark.table("lr_stream").where("ride_id <> -1").collect()}
+    assert got == {r.ride_id for r in R.long_rides(rides).collect()}
+
+
+def test_pair_and_reconcile_streams(spark, sf01, scratch):
+    rides, fares, rstream, fstream = ride_streams(spark, sf01, scratch)
+    run_memory(SJ.pair_rides_fares_stream(rstream, fstream), "pair_stream", scratch)
+    got = {r.ride_id for r in spark.table("pair_stream").where("ride_id <> -1").collect()}
+    assert got == {r.ride_id for r in J.pair_rides_fares(rides, fares).collect()}
+    rides, fares, rstream, fstream = ride_streams(spark, sf01, os.path.join(scratch, "again"))
+    run_memory(SJ.reconcile_rides_fares_stream(rstream, fstream), "rec_stream", scratch)
+    got = {(r.ride_id, r.status) for r in spark.table("rec_stream").where("ride_id <> -1").collect()}
+    want = {(r.ride_id, r.status) for r in J.reconcile_rides_fares(rides, fares).collect()}
+    assert got == want
