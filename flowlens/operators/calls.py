@@ -175,10 +175,7 @@ def pdd_sketches(events: DataFrame, window_minutes: int = 5, k: int = 512) -> Da
     """A mergeable KLL quantile sketch of PDD per window and dimension set."""
     s = pdd_samples(events)
     start, _ = event_window("event_time", window_minutes)
-    return s.withColumn("window_start", start).groupBy("window_start", *DIMENSIONS).agg(
-        F.count(F.lit(1)).alias("samples"),
-        F.kll_sketch_agg_double("pdd", F.lit(k)).alias("sketch"),
-    )
+    return sketch_by_group(s.withColumn("window_start", start), ["window_start", *DIMENSIONS], "pdd", k)
 
 
 def merge_pdd_sketches(sketches: DataFrame, keys: Sequence[str] = ("country", "carrier"),
@@ -219,3 +216,22 @@ def call_state_summary(events: DataFrame) -> DataFrame:
 def call_events_to_json(events: DataFrame) -> DataFrame:
     """One JSON object per event; nested structs as objects, null fields omitted."""
     return events.select("event_id", F.to_json(F.struct(*CALL_COLUMNS)).alias("json"))
+
+
+def sketch_by_group(df: DataFrame, keys: Sequence[str], column: str, k: int = 512) -> DataFrame:
+    """A storable, mergeable KLL quantile sketch of ``column`` per group, with the exact count."""
+    return df.groupBy(*keys).agg(F.count(column).alias("samples"),
+                                 F.kll_sketch_agg_double(F.col(column).cast("double"), F.lit(k)).alias("sketch"))
+
+
+def merge_sketches(sketches: DataFrame, keys: Sequence[str], quantiles=(("median", 0.5),)) -> DataFrame:
+    """Merge stored sketches to coarser groups and read quantiles from the merged sketch."""
+    merged = sketches.groupBy(*keys).agg(F.sum("samples").alias("samples"), F.kll_merge_agg_double("sketch").alias("_sk"))
+    return merged.select(*keys, "samples",
+                         *[F.kll_sketch_get_quantile_double("_sk", F.lit(q)).alias(n) for n, q in quantiles])
+
+
+def metric_summary(df: DataFrame, keys: Sequence[str], column: str, splits: Sequence[float] = SPLITS) -> DataFrame:
+    """Exact rounded quantiles, moments and split-point histogram of ``column`` per group."""
+    return df.groupBy(*keys).agg(F.count(column).alias("samples"), *quantile_columns(column),
+                                 *moment_columns(column), *split_histogram_columns(column, splits))

@@ -47,6 +47,13 @@ def candidate_pairs(home: DataFrame, spread: DataFrame, eps: float, metric: Metr
     return joined.select("a_id", "b_id", dist.alias("distance")).where(F.col("distance") <= F.lit(eps))
 
 
+def radius_lookup(points: DataFrame, probes: DataFrame, eps: float, metric: Metric = euclidean,
+                  grid_dims: int = 2) -> DataFrame:
+    """Stored points within ``eps`` of each probe: ``probe_id, point_id, distance``."""
+    pairs = candidate_pairs(probes, points, eps, metric, grid_dims)
+    return pairs.select(F.col("a_id").alias("probe_id"), F.col("b_id").alias("point_id"), "distance")
+
+
 def radius_self_join(points: DataFrame, eps: float = 1e-4, metric: Metric = euclidean, grid_dims: int = 2) -> DataFrame:
     """Every unordered pair of different points within ``eps``, written with a_id < b_id."""
     pairs = candidate_pairs(points, points, eps, metric, grid_dims)

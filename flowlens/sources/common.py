@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -35,3 +35,9 @@ def first_error(*checks: tuple[Column, str]) -> Column:
 def nulls_on_error(error: Column, columns: dict[str, Column]) -> list[Column]:
     """Project typed columns, nulled when the row has an error."""
     return [F.when(error.isNull(), c).alias(name) for name, c in columns.items()]
+
+
+def rows_to_json(df: DataFrame, column: str = "json") -> DataFrame:
+    """Every row as one JSON object (nested structs as objects, decimals as numbers, null
+    fields omitted); ``from_json`` with the same schema loads it back."""
+    return df.select(F.to_json(F.struct(*df.columns)).alias(column))

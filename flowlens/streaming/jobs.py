@@ -101,6 +101,27 @@ def car_speed_windows_fanout(messages: DataFrame, console_checkpoint: str, topic
     return queries
 
 
+def speed_processing_time(messages: DataFrame, size: str = "4 seconds", clock=None) -> DataFrame:
+    """Windowed mean speed by arrival (processing) time; ``clock`` is an injectable column
+    standing in for ``current_timestamp()``."""
+    cars = decoded_cars(messages).withColumn("_arrival", clock if clock is not None else F.current_timestamp())
+    return T.speed_windows(cars, size, time_col="_arrival")
+
+
+def hourly_top_driver_stream(fares: DataFrame) -> DataFrame:
+    """Per hour, the driver with the largest tip total: a second time-window aggregation over
+    the closed hourly totals (chained stateful operators in append mode; ``window_time``
+    carries the event time from the first window into the second)."""
+    tips = (fares.withWatermark("start_time", RIDE_DISORDER)
+            .groupBy(F.window("start_time", "1 hour").alias("w"), "driver_id")
+            .agg(F.sum(F.col("tip").cast("double")).alias("tips")))
+    key = F.struct(F.col("tips").isNull().alias("missing"), (-F.col("tips")).alias("neg_tips"),
+                   F.col("driver_id").alias("driver_id"), F.col("tips").alias("tips"))
+    best = tips.groupBy(F.window(F.window_time("w"), "1 hour").alias("_hour")).agg(F.min(key).alias("best"))
+    return best.select(F.col("_hour.end").alias("window_end"), F.col("best.driver_id").alias("driver_id"),
+                       F.col("best.tips").alias("tips"))
+
+
 def late_car_speed_windows(messages: DataFrame, size: str = "4 seconds", delay: str = "3 seconds") -> DataFrame:
     """Windowed mean speed that leaves out readings behind the watermark. Count them with
     ``dropped_by_watermark(query)``."""
@@ -352,6 +373,52 @@ def working_time_monitor_stream(trip_lines: DataFrame, delay: str = "0 seconds")
                                        SHIFT_SCHEMA, timestamp_columns=("pickup_time",))
 
 
+PREDICTION_SCHEMA = StructType([StructField("ride_id", LongType()), StructField("predicted_minutes", IntegerType())])
+
+
+def _prediction_step(key, carry, rows, watermark_us):
+    n, sx, sy, sxx, sxy, lo, hi = carry or [0, 0.0, 0.0, 0.0, 0.0, None, None]
+    out = []
+    for r in rows:
+        x = r["x"]
+        if r["kind"] == 1:
+            if x is None:
+                continue
+            y = (r["end_time"] - r["start_time"]) / 60_000_000
+            n, sx, sy, sxx, sxy = n + 1, sx + x, sy + y, sxx + x * x, sxy + x * y
+            lo = x if lo is None else min(lo, x)
+            hi = x if hi is None else max(hi, x)
+        else:
+            pred = None
+            if lo is not None and hi > lo and x is not None:
+                b = (n * sxy - sx * sy) / (n * sxx - sx * sx)
+                a = (sy - b * sx) / n
+                pred = int(math.floor(a + b * x + 0.5))
+            out.append((r["ride_id"], pred))
+    return [n, sx, sy, sxx, sxy, lo, hi], out
+
+
+def travel_time_prediction_stream(rides: DataFrame, delay: str = RIDE_DISORDER) -> DataFrame:
+    """Travel-time prediction on a ride stream: one least-squares model per (destination cell,
+    sector) kept in keyed state (sums only), trained by END events and queried by START
+    events in event-time order."""
+    from ..functions.geo import cell_id, great_circle_km, initial_bearing_deg
+
+    clean = R.cleanse_rides(rides)
+    feats = clean.select(
+        "ride_id", "start_time", "end_time",
+        F.when(F.col("is_start"), 0).otherwise(1).alias("kind"),
+        F.when(F.col("is_start"), F.col("start_time")).otherwise(F.col("end_time")).alias("t"),
+        great_circle_km("start_lon", "start_lat", "end_lon", "end_lat").alias("x"),
+        F.floor(initial_bearing_deg("end_lon", "end_lat", "start_lon", "start_lat") / 45).cast("int").alias("sector"),
+        cell_id("end_lon", "end_lat").alias("cell"),
+    )
+    return process_in_event_time_order(feats, ["cell", "sector"], "t", delay,
+                                       ["t", "kind", "ride_id", "start_time", "end_time", "x"], ["t", "kind", "ride_id"],
+                                       _prediction_step, None, PREDICTION_SCHEMA,
+                                       timestamp_columns=("start_time", "end_time"), dedupe=["ride_id", "kind"])
+
+
 def topic_payloads(df: DataFrame, topic: str, key: str | None, value: str) -> DataFrame:
     """Key/value records for a topic (re-exported for callers composing their own sinks)."""
     return to_topic_records(df, topic, key, value)

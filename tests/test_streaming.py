@@ -233,3 +233,22 @@ def test_pair_and_reconcile_streams(spark, sf01, scratch):
     got = {(r.ride_id, r.status) for r in spark.table("rec_stream").where("ride_id <> -1").collect()}
     want = {(r.ride_id, r.status) for r in J.reconcile_rides_fares(rides, fares).collect()}
     assert got == want
+
+
+def test_travel_time_stream_matches_batch(spark, sf01, scratch):
+    from flowlens.operators import stateful as S
+    rides, _, rstream, _ = ride_streams(spark, sf01, scratch)
+    run_memory(SJ.travel_time_prediction_stream(rstream), "tt_stream", scratch)
+    got = {r.ride_id: r.predicted_minutes for r in spark.table("tt_stream").where("ride_id <> -1").collect()}
+    want = {r.ride_id: r.predicted_minutes for r in S.travel_time_prediction(rides).collect()}
+    assert got.keys() == want.keys()
+    assert all((got[k] is None) == (want[k] is None) for k in want)
+    assert all(abs(got[k] - want[k]) <= 1 for k in want if want[k] is not None)
+
+
+def test_hourly_top_driver_stream_matches_batch(spark, sf01, scratch):
+    from flowlens.operators import rides as R
+    _, fares, _, fstream = ride_streams(spark, sf01, scratch)
+    run_memory(SJ.hourly_top_driver_stream(fstream), "top_stream", scratch)
+    got = bag(spark.table("top_stream").where("driver_id <> 0"))
+    assert got == bag(R.hourly_top_driver(R.hourly_tips(fares)))
