@@ -1,4 +1,4 @@
-"""DuckDB reference SQL of the jobs that can be stated in plain SQL.
+"""DuckDB SQL stating the expected result of the jobs that plain SQL can express.
 
 Each ``sql/<job>.sql`` file computes what the job of the same name computes, over the
 tables registered as views under their names. The test suite runs both and compares.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL text."""
     folder = resources.files(__package__).joinpath("sql")
     return {

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ..session import spread_for_python
 from .common import INTEGER_TEXT, first_error
 
 DEFAULT = "default"
@@ -133,6 +134,7 @@ def json_problem(texts: pd.Series) -> pd.Series:
 
 def json_to_documents(envelopes: DataFrame) -> DataFrame:
     """Well-formed JSON bodies pass unchanged as ``document``; others get ``error``."""
+    envelopes = spread_for_python(envelopes)
     text = F.col("body").cast("string")
     checks = _body_checks()
     df = envelopes.withColumn("_e", first_error(*checks))
@@ -210,6 +212,7 @@ def avro_users(bodies: pd.Series) -> pd.DataFrame:
 
 def avro_to_documents(envelopes: DataFrame) -> DataFrame:
     """Bare Avro user records as flat JSON documents (null for the null branch)."""
+    envelopes = spread_for_python(envelopes)
     return envelopes.withColumn("_u", avro_users(F.col("body"))).select(
         "*", F.col("_u.document").alias("document"), F.col("_u.error").alias("error")).drop("_u")
 

@@ -103,7 +103,7 @@ def test_working_time_monitor_matches_scan(spark, data_dir):
     assert sorted(got) == sorted(want)
 
 
-def dbscan_reference(points, eps, min_pts, dist):
+def dbscan_by_hand(points, eps, min_pts, dist):
     ids = [p for p, _ in points]
     coords = dict(points)
     nbrs = {p: [q for q in ids if dist(coords[p], coords[q]) <= eps] for p in ids}
@@ -149,7 +149,7 @@ def test_dbscan_matches_brute_force(spark, sf01, metric, pyfunc):
     pts_df = read_table(spark, sf01, "points").select("point_id", "coords")
     pts = [(r.point_id, list(r.coords)) for r in pts_df.collect()]
     eps, min_pts = 60.0, 5
-    want = dbscan_reference(pts, eps, min_pts, pyfunc)
+    want = dbscan_by_hand(pts, eps, min_pts, pyfunc)
     got = {r.point_id: (r.cluster, r.kind) for r in CL.dbscan(pts_df, eps, min_pts, metric).collect()}
     assert got == want
     assert len({c for c, k in want.values() if k == "core"}) > 3
@@ -159,7 +159,7 @@ def test_dbscan_predict_matches_rules(spark, sf01):
     pts_df = read_table(spark, sf01, "points").select("point_id", "coords")
     pts = [(r.point_id, list(r.coords)) for r in pts_df.collect()]
     eps, min_pts = 60.0, 5
-    labels = dbscan_reference(pts, eps, min_pts, _euclid)
+    labels = dbscan_by_hand(pts, eps, min_pts, _euclid)
     model = pts_df.join(spark.createDataFrame([(p, c) for p, (c, _) in labels.items()], "point_id long, cluster long"), "point_id")
     got = {r.point_id: r.predicted for r in CL.dbscan_predict(model, pts_df, eps, min_pts).collect()}
     for p, c in pts:

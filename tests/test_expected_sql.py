@@ -1,4 +1,4 @@
-"""Every job that has reference SQL must return the same bag of rows as DuckDB, on the
+"""Every job that has expected-result SQL must return the same bag of rows as DuckDB, on the
 sf0.01 tables and on the small tables full of nulls, repeats and repeated keys."""
 
 import os
@@ -6,12 +6,12 @@ import os
 import pytest
 
 from flowlens.plans import calls, cars, ingest, mail, measures, points, rides_state, taxi
-from flowlens.plans.reference import reference_sql
+from flowlens.plans.expected import expected_sql
 
 from .compare import assert_same_bag, duck_rows, duck_views, spark_rows
 
 PLAN_MODULES = (taxi, mail, measures, cars, calls, rides_state, ingest, points)
-SQL = reference_sql()
+SQL = expected_sql()
 DATASETS = ("sf0.01", "odd")
 
 
@@ -33,7 +33,7 @@ def duck_for(data_dir):
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(name, dataset, spark, data_root):
+def test_matches_expected_sql(name, dataset, spark, data_root):
     data_dir = os.path.join(data_root, dataset)
     got = spark_rows(job(name)(spark, data_dir))
     want = duck_rows(duck_for(data_dir), SQL[name])

@@ -128,7 +128,7 @@ CALL_DDL = ("event_time long, logged_event_time long, event_id string, route_id
             "signaling_event struct<name:string,event_type:string,pdd:struct<pdd:float>,call_state:struct<state:string>>, "
             "event_dimensions struct<country:string,direction:string,carrier:string,route:string>")
 BASE_MS = 1527966000972
-# Post-dial delays (seconds after BASE_MS, delay), made up after the protocol's test scenario.
+# Made-up post-dial delays as (seconds after BASE_MS, delay); the two events at 654 s are one redelivered event.
 PDD_EVENTS = [(284, 2.8), (285, 1.7), (285, 2.2), (285, 0.7), (286, 4.8), (287, 0.8), (288, 3.8), (289, 2.2),
               (290, 2.7), (291, 10.1), (292, 1.1), (293, 2.1), (353, 1.1), (354, 1.3), (414, 1.8), (474, 3.9),
               (534, 1.9), (594, 2.9), (654, 1.9), (654, 1.9), (1254, 5.9), (2454, 10.9)]
