@@ -47,6 +47,33 @@ def candidate_pairs(home: DataFrame, spread: DataFrame, eps: float, metric: Metr
     return joined.select("a_id", "b_id", dist.alias("distance")).where(F.col("distance") <= F.lit(eps))
 
 
+def _forward_offsets(dims: int) -> list[tuple[int, ...]]:
+    """The cell itself plus one of each pair of opposite neighbour offsets."""
+    out = []
+    for combo in itertools.product((-1, 0, 1), repeat=dims):
+        if all(c == 0 for c in combo) or next(c for c in combo if c != 0) > 0:
+            out.append(combo)
+    return out
+
+
+def self_pairs(points: DataFrame, eps: float, metric: Metric = euclidean, grid_dims: int = 2) -> DataFrame:
+    """Neighbour pairs of one table, each cross-cell pair found once: ``a_id, b_id, distance,
+    same_cell``. Points are copied to their own cell and half of the neighbouring cells
+    ((3^g + 1) / 2 copies instead of 3^g); pairs inside one cell appear in both orders and
+    every point pairs with itself once."""
+    side = _side(eps)
+    h = points.select(F.col("point_id").alias("a_id"), F.col("coords").alias("a_c"), *_cells(F.col("coords"), side, grid_dims))
+    offsets = F.array(*[F.array(*[F.lit(o) for o in combo]) for combo in _forward_offsets(grid_dims)])
+    s = points.select(F.col("point_id").alias("b_id"), F.col("coords").alias("b_c"),
+                      *_cells(F.col("coords"), side, grid_dims), F.explode(offsets).alias("_o"))
+    same = F.forall(F.col("_o"), lambda o: o == 0)
+    s = s.select("b_id", "b_c", same.alias("same_cell"),
+                 *[(F.col(f"_g{i}") + F.get(F.col("_o"), i)).alias(f"_g{i}") for i in range(grid_dims)])
+    joined = h.join(s, [f"_g{i}" for i in range(grid_dims)])
+    dist = metric(F.col("a_c"), F.col("b_c"))
+    return joined.select("a_id", "b_id", dist.alias("distance"), "same_cell").where(F.col("distance") <= F.lit(eps))
+
+
 def radius_lookup(points: DataFrame, probes: DataFrame, eps: float, metric: Metric = euclidean,
                   grid_dims: int = 2) -> DataFrame:
     """Stored points within ``eps`` of each probe: ``probe_id, point_id, distance``."""
@@ -56,14 +83,18 @@ def radius_lookup(points: DataFrame, probes: DataFrame, eps: float, metric: Metr
 
 def radius_self_join(points: DataFrame, eps: float = 1e-4, metric: Metric = euclidean, grid_dims: int = 2) -> DataFrame:
     """Every unordered pair of different points within ``eps``, written with a_id < b_id."""
-    pairs = candidate_pairs(points, points, eps, metric, grid_dims)
-    return pairs.where(F.col("a_id") < F.col("b_id"))
+    pairs = self_pairs(points, eps, metric, grid_dims)
+    keep = F.when(F.col("same_cell"), F.col("a_id") < F.col("b_id")).otherwise(F.col("a_id") != F.col("b_id"))
+    return pairs.where(keep).select(F.least("a_id", "b_id").alias("a_id"), F.greatest("a_id", "b_id").alias("b_id"),
+                                    "distance")
 
 
 def neighbor_counts(points: DataFrame, eps: float = 1e-4, metric: Metric = euclidean, grid_dims: int = 2) -> DataFrame:
     """Points within ``eps`` of each point, itself included (so at least 1)."""
-    pairs = candidate_pairs(points, points, eps, metric, grid_dims)
-    return pairs.groupBy(F.col("a_id").alias("point_id")).agg(F.count(F.lit(1)).alias("n"))
+    pairs = self_pairs(points, eps, metric, grid_dims)
+    ends = pairs.select(F.col("a_id").alias("point_id")).union(
+        pairs.where(~F.col("same_cell")).select(F.col("b_id").alias("point_id")))
+    return ends.groupBy("point_id").agg(F.count(F.lit(1)).alias("n"))
 
 
 def isolated_points(points: DataFrame, eps: float = 1e-4, metric: Metric = euclidean, grid_dims: int = 2) -> DataFrame:
@@ -85,8 +116,9 @@ def nearest_neighbor_distance(points: DataFrame, metric: Metric = euclidean, sta
 
     Round k searches radius r_k around the points still unresolved; a point with any other
     point within r_k has its exact nearest neighbour among them. Unresolved points go to the
-    next round with a larger radius. The first radius is the mean spacing of the points'
-    bounding box unless given.
+    next round with a larger radius. The first radius is an eighth of the mean spacing of
+    the points' bounding box unless given, so points in dense clusters resolve early among
+    few candidates instead of meeting their whole cluster in one cell.
     """
     pts = points.select("point_id", "coords")
     stats = pts.select(F.count(F.lit(1)).alias("n"),
@@ -98,7 +130,7 @@ def nearest_neighbor_distance(points: DataFrame, metric: Metric = euclidean, sta
         width = (stats["x1"] or 0.0) - (stats["x0"] or 0.0)
         height = (stats["y1"] or 0.0) - (stats["y0"] or 0.0)
         area = max(width, 1e-12) * max(height, 1e-12) if height else max(width, 1e-12) ** 2
-        start_radius = max((area / stats["n"]) ** 0.5, 1e-9)
+        start_radius = max((area / stats["n"]) ** 0.5 / 8, 1e-9)
     radius = start_radius
     found = []
     todo = pts

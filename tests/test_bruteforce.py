@@ -383,3 +383,19 @@ def test_late_readings_flag_matches_scan(spark, sf01):
         late = seen is not None and (seen - r.ts).total_seconds() > 3.0
         assert r.late == late
         seen = r.ts if seen is None else max(seen, r.ts)
+
+
+@pytest.mark.parametrize("metric,pyfunc", [(euclidean, _euclid), (manhattan, _manhattan)])
+def test_radius_pairs_and_counts_across_cells(spark, sf01, metric, pyfunc):
+    pts_df = read_table(spark, sf01, "points").select("point_id", "coords")
+    pts = [(r.point_id, list(r.coords)) for r in pts_df.collect()]
+    eps = 150.0
+    want_pairs = {(p, q) for p, c in pts for q, d in pts if p < q and pyfunc(c, d) <= eps}
+    got_pairs = {(r.a_id, r.b_id) for r in SP.radius_self_join(pts_df, eps, metric).collect()}
+    assert got_pairs == want_pairs and len(want_pairs) > 1000
+    counts = defaultdict(lambda: 1)
+    for p, q in want_pairs:
+        counts[p] += 1
+        counts[q] += 1
+    got = {r.point_id: r.n for r in SP.neighbor_counts(pts_df, eps, metric).collect()}
+    assert got == {p: counts[p] for p, _ in pts}
