@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.distance import euclidean
+from ..functions.distance import euclidean, manhattan
 from ..session import cut_lineage
+from .density_grid import dbscan_grid
 from .graph import connected_components
 from .spatial import Metric, candidate_pairs, counts_from_pairs, radius_self_join
 
@@ -23,11 +24,24 @@ def dbscan(points: DataFrame, eps: float = 1e-4, min_pts: int = 3, metric: Metri
            borders: bool = True, grid_dims: int = 2) -> DataFrame:
     """``point_id, cluster, kind`` ('core', 'border' or 'noise') for every point.
 
-    The neighbour pairs are computed once and kept in the checkpoint folder; cores are
-    merged by connected components over core-to-core pairs, borders take the minimum
-    cluster among their core neighbours. Nothing is gathered on the driver.
+    For Euclidean or Manhattan distance over one to three coordinates the grid method of
+    ``density_grid`` is used, which never forms all pairs of a dense cluster; any other
+    measure falls back to ``dbscan_pairs``.
     """
     pts = points.select("point_id", "coords")
+    if eps > 0 and (metric is euclidean or metric is manhattan):
+        sizes = pts.select(F.min(F.size("coords")).alias("lo"), F.max(F.size("coords")).alias("hi")).first()
+        if sizes["lo"] is not None and sizes["lo"] == sizes["hi"] and 1 <= sizes["lo"] <= 3:
+            return dbscan_grid(pts, eps, min_pts, metric, sizes["lo"], borders)
+    return dbscan_pairs(points, eps, min_pts, metric, borders, grid_dims)
+
+
+def dbscan_pairs(points: DataFrame, eps: float = 1e-4, min_pts: int = 3, metric: Metric = euclidean,
+                 borders: bool = True, grid_dims: int = 2) -> DataFrame:
+    """DBSCAN for any distance measure through the neighbour pairs, computed once and kept
+    in the checkpoint folder; cores are merged by connected components over core-to-core
+    pairs, borders take the minimum cluster among their core neighbours."""
+    pts = points.select("point_id", "coords")
     pairs = cut_lineage(radius_self_join(pts, eps, metric, grid_dims).select("a_id", "b_id"))
     counts = counts_from_pairs(pts, pairs)
     core = counts.select("point_id", (F.col("n") >= min_pts).alias("core"))

@@ -399,3 +399,28 @@ def test_radius_pairs_and_counts_across_cells(spark, sf01, metric, pyfunc):
         counts[q] += 1
     got = {r.point_id: r.n for r in SP.neighbor_counts(pts_df, eps, metric).collect()}
     assert got == {p: counts[p] for p, _ in pts}
+
+
+@pytest.mark.parametrize("eps,min_pts", [(25.0, 30), (120.0, 4), (8.0, 2)])
+def test_grid_dbscan_equals_pair_dbscan_and_brute_force(spark, sf01, eps, min_pts):
+    pts_df = read_table(spark, sf01, "points").select("point_id", "coords")
+    pts = [(r.point_id, list(r.coords)) for r in pts_df.collect()]
+    want = dbscan_by_hand(pts, eps, min_pts, _euclid)
+    got = {r.point_id: (r.cluster, r.kind) for r in CL.dbscan(pts_df, eps, min_pts).collect()}
+    assert got == want
+    pairs = {r.point_id: (r.cluster, r.kind) for r in CL.dbscan_pairs(pts_df, eps, min_pts).collect()}
+    assert pairs == want
+
+
+def test_grid_dbscan_on_a_dense_blob(spark):
+    import random
+    rnd = random.Random(7)
+    # A made-up dense blob, a loose ring around it and scattered noise.
+    pts = [(i + 1, [rnd.uniform(0, 3), rnd.uniform(0, 3)]) for i in range(400)]
+    pts += [(1000 + i, [10 * math.cos(i / 10), 10 * math.sin(i / 10)]) for i in range(63)]
+    pts += [(5000 + i, [rnd.uniform(-50, 50), rnd.uniform(-50, 50)]) for i in range(60)]
+    df = spark.createDataFrame(pts, "point_id long, coords array<double>")
+    for eps, min_pts in ((1.5, 5), (2.0, 3)):
+        want = dbscan_by_hand(pts, eps, min_pts, _euclid)
+        got = {r.point_id: (r.cluster, r.kind) for r in CL.dbscan(df, eps, min_pts).collect()}
+        assert got == want
