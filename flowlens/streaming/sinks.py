@@ -274,7 +274,9 @@ def write_search_index(docs: DataFrame, checkpoint: str, folder: str | None = No
         if url:
             requests.foreach(lambda row: post_bulk(url, row["body"], retries))
         else:
-            requests.select(F.col("body").alias("value")).write.mode("overwrite").text(f"{folder}/batch={batch_id}")
+            # Bodies end with a newline and the text writer ends every row with one too.
+            body = F.expr("substring(body, 1, length(body) - 1)")
+            requests.select(body.alias("value")).write.mode("overwrite").text(f"{folder}/batch={batch_id}")
 
     writer = docs.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(writer, trigger).start()

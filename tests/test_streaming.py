@@ -252,3 +252,37 @@ def test_hourly_top_driver_stream_matches_batch(spark, sf01, scratch):
     run_memory(SJ.hourly_top_driver_stream(fstream), "top_stream", scratch)
     got = bag(spark.table("top_stream").where("driver_id <> 0"))
     assert got == bag(R.hourly_top_driver(R.hourly_tips(fares)))
+
+
+def test_topic_sink_restart_neither_loses_nor_repeats(spark, sf01, scratch):
+    rides = read_table(spark, sf01, "ride_events")
+    landing = os.path.join(scratch, "landing")
+    first, second = rides.randomSplit([0.5, 0.5], seed=3)
+    first.write.parquet(os.path.join(landing, "part=1"))
+    stream = spark.readStream.schema(rides.schema).parquet(os.path.join(landing, "*"))
+    out, ck = os.path.join(scratch, "topic"), os.path.join(scratch, "ck")
+    q = SJ.ride_cleansing_to_topic(stream, ck, folder=out)
+    q.processAllAvailable()
+    q.stop()
+    second.write.parquet(os.path.join(landing, "part=2"))
+    q = SJ.ride_cleansing_to_topic(spark.readStream.schema(rides.schema).parquet(os.path.join(landing, "*")), ck, folder=out)
+    q.processAllAvailable()
+    q.stop()
+    from flowlens.operators.rides import cleanse_rides
+    assert spark.read.parquet(out).count() == cleanse_rides(rides).count()
+
+
+def test_search_index_files_hold_every_document(spark, sf01, scratch):
+    from flowlens.plans import ingest
+    env = read_table(spark, sf01, "envelopes")
+    stream = files_stream(spark, env, os.path.join(scratch, "env"))
+    from flowlens.sources import envelopes as E
+    docs = E.index_documents(E.csv_to_documents(E.of_stream(stream, "employees")), "employees", "doc")
+    out = os.path.join(scratch, "bulk")
+    q = SK.write_search_index(docs, os.path.join(scratch, "ck-es"), folder=out, max_actions=50)
+    q.processAllAvailable()
+    q.stop()
+    lines = [r.value for r in spark.read.text(out).collect()]
+    want = ingest.csv_envelopes_to_index(spark, sf01).where("document IS NOT NULL").count()
+    assert len(lines) == 2 * want
+    assert sum(1 for line in lines if line.startswith('{"index"')) == want
