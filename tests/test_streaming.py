@@ -286,3 +286,50 @@ def test_search_index_files_hold_every_document(spark, sf01, scratch):
     want = ingest.csv_envelopes_to_index(spark, sf01).where("document IS NOT NULL").count()
     assert len(lines) == 2 * want
     assert sum(1 for line in lines if line.startswith('{"index"')) == want
+
+
+def test_working_time_monitor_stream_matches_batch(spark, sf01, scratch):
+    from flowlens.operators import stateful as S
+    from flowlens.sources.trips import valid_trips
+    lines = read_table(spark, sf01, "trip_lines")
+    trips = valid_trips(lines).orderBy("dropoff_time")
+    folder = os.path.join(scratch, "trips")
+    rows = lines.collect()
+    sentinel = ",".join(["m", "L-END", "2030-01-01 00:00:00", "2030-01-01 00:00:01", "1", "1", "-73.9", "40.7",
+                         "-73.9", "40.7", "CSH", "1", "0", "0", "0", "0", "1"])
+    spark.createDataFrame(rows + [("z.csv", 1, sentinel)], lines.schema).write.parquet(folder)
+    stream = spark.readStream.schema(lines.schema).parquet(folder)
+    run_memory(SJ.working_time_monitor_stream(stream), "shift_stream", scratch)
+    got = bag(spark.table("shift_stream").where("license_id <> 'L-END'"))
+    assert got == bag(S.working_time_monitor(trips))
+
+
+def test_dedupe_and_area_streams(spark, sf01, scratch):
+    from flowlens.operators import calls as C
+    from flowlens.operators import rides as R
+    from flowlens.sources.trips import valid_trips
+    events = read_table(spark, sf01, "call_events").where("event_id IS NOT NULL AND event_time IS NOT NULL")
+    run_memory(SJ.dedupe_call_events_stream(files_stream(spark, events, os.path.join(scratch, "ev"))), "dd_stream", scratch)
+    assert spark.table("dd_stream").count() == C.dedupe_call_events(events).count()
+    lines = read_table(spark, sf01, "trip_lines")
+    far = ",".join(["m", "x", "2030-01-01 00:00:00", "2030-01-01 00:00:01", "1", "1", "-73.9", "40.7",
+                    "-73.9", "40.7", "CSH", "1", "0", "0", "0", "0", "1"])
+    ordered = valid_trips(lines).orderBy("dropoff_time").select("file", "line_no").join(lines, ["file", "line_no"])
+    data = spark.createDataFrame(ordered.orderBy("file", "line_no").collect() + [("z.csv", 1, far)], lines.schema)
+    stream = files_stream(spark, data, os.path.join(scratch, "tl"))
+    run_memory(SJ.area_hourly_average_stream(stream), "area_stream", scratch)
+    got = spark.table("area_stream").where("hour_start < '2029-01-01'")
+    want = R.area_hourly_average(valid_trips(lines))
+    assert bag(got) == bag(want)
+
+
+def test_car_fanout_writes_both_sinks(spark, sf01, scratch):
+    msgs = read_table(spark, sf01, "car_messages")
+    stream = files_stream(spark, msgs, os.path.join(scratch, "msgs"))
+    queries = SJ.car_speed_windows_fanout(stream, os.path.join(scratch, "ck-console"), os.path.join(scratch, "ck-topic"),
+                                          topic_folder=os.path.join(scratch, "speeds"))
+    for q in queries:
+        q.processAllAvailable()
+        q.stop()
+    assert len(queries) == 2
+    assert spark.read.parquet(os.path.join(scratch, "speeds")).count() > 0
