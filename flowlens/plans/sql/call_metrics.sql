@@ -3,7 +3,7 @@ WITH pdd AS (
   SELECT DISTINCT ON (event_id) event_id, event_time, route_id, CAST(signaling_event.pdd.pdd AS DOUBLE) AS pdd,
          event_dimensions.country AS country, event_dimensions.direction AS direction,
          event_dimensions.carrier AS carrier, event_dimensions.route AS route,
-         CAST(to_timestamp(floor(event_time / 86400000) * 86400) AS DATE) AS day
+         DATE '1970-01-01' + CAST(floor(event_time / 86400000) AS INTEGER) AS day
   FROM call_events
   WHERE signaling_event.event_type = 'pdd' AND signaling_event.pdd.pdd IS NOT NULL
 ), w AS (SELECT *, CAST(floor(event_time / 300000) * 300000 AS BIGINT) AS window_start FROM pdd)
