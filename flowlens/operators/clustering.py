@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from ..functions.distance import euclidean, manhattan
 from ..session import cut_lineage
-from .density_grid import dbscan_grid
+from .density_grid import counts_within, dbscan_grid
 from .graph import connected_components
-from .spatial import Metric, candidate_pairs, counts_from_pairs, radius_self_join
+from .spatial import Metric, candidate_pairs, counts_from_pairs, radius_self_join, uniform_dims
 
 NOISE = 0
 
@@ -30,9 +30,9 @@ def dbscan(points: DataFrame, eps: float = 1e-4, min_pts: int = 3, metric: Metri
     """
     pts = points.select("point_id", "coords")
     if eps > 0 and (metric is euclidean or metric is manhattan):
-        sizes = pts.select(F.min(F.size("coords")).alias("lo"), F.max(F.size("coords")).alias("hi")).first()
-        if sizes["lo"] is not None and sizes["lo"] == sizes["hi"] and 1 <= sizes["lo"] <= 3:
-            return dbscan_grid(pts, eps, min_pts, metric, sizes["lo"], borders)
+        dims = uniform_dims(pts)
+        if dims is not None and 1 <= dims <= 3:
+            return dbscan_grid(pts, eps, min_pts, metric, dims, borders)
     return dbscan_pairs(points, eps, min_pts, metric, borders, grid_dims)
 
 
@@ -78,7 +78,7 @@ def split_noise(points: DataFrame, labelled: DataFrame) -> tuple[DataFrame, Data
 
 
 def dbscan_predict(model: DataFrame, probes: DataFrame, eps: float = 1e-4, min_pts: int = 3,
-                   metric: Metric = euclidean, borders: bool = True) -> DataFrame:
+                   metric: Metric = euclidean, borders: bool = True, dense_threshold: int = 256) -> DataFrame:
     """Assign probes to clusters of a labelled model ``(point_id, coords, cluster)``.
 
     With neighbours = model points within ``eps`` (a probe's own copy included), the first
@@ -87,9 +87,17 @@ def dbscan_predict(model: DataFrame, probes: DataFrame, eps: float = 1e-4, min_p
     neighbours; else 0. Among eligible clusters the one with most neighbours wins, ties to
     the lowest id.
     """
-    pairs = candidate_pairs(probes.select("point_id", "coords"), model.select("point_id", "coords"), eps, metric)
-    labelled = pairs.join(model.select(F.col("point_id").alias("b_id"), "cluster"), "b_id")
-    per = labelled.groupBy("a_id", "cluster").agg(F.count(F.lit(1)).alias("k"))
+    per = None
+    if eps > 0 and (metric is euclidean or metric is manhattan):
+        dims = uniform_dims(model.select("point_id", "coords").unionByName(probes.select("point_id", "coords")))
+        if dims is not None and 1 <= dims <= 3:
+            counts = counts_within(probes.select("point_id", "coords"), model.select("point_id", "coords", "cluster"),
+                                   eps, metric, dims, label="cluster", dense_threshold=dense_threshold)
+            per = counts.select(F.col("probe_id").alias("a_id"), F.col("label").alias("cluster"), "k")
+    if per is None:
+        pairs = candidate_pairs(probes.select("point_id", "coords"), model.select("point_id", "coords"), eps, metric)
+        labelled = pairs.join(model.select(F.col("point_id").alias("b_id"), "cluster"), "b_id")
+        per = labelled.groupBy("a_id", "cluster").agg(F.count(F.lit(1)).alias("k"))
     need = min_pts - 1
     clustered = F.col("cluster") != NOISE
     rank = F.struct((-F.col("k")).alias("neg_k"), F.col("cluster").alias("cluster"))

@@ -141,3 +141,61 @@ def _dense_links(dense: DataFrame, eps: float, metric, side: float, dims: int, r
     checked = (unsure.join(a_pts, ["src", *["a_" + n for n in h]]).join(b_pts, ["dst", *["b_" + n for n in h]])
                .where(metric(F.col("a_c"), F.col("b_c")) <= F.lit(eps)).select("src", "dst").distinct())
     return sure.union(checked)
+
+
+def counts_within(probes: DataFrame, model: DataFrame, eps: float, metric, dims: int, label: str | None = None,
+                  dense_threshold: int = 256) -> DataFrame:
+    """``probe_id, label, k``: how many model points (per label) lie within eps of each probe.
+
+    Probes whose cell holds fewer than ``dense_threshold`` model points compare with the
+    model points of the cells around them. Probes in crowded cells work on occupied
+    sub-cells instead: a sub-cell wholly within eps adds its count at once, one wholly
+    beyond eps adds nothing, and only the points of sub-cells crossing the eps boundary are
+    compared one by one. Crowded regions therefore cost per probe the number of nearby
+    sub-cells, not the number of nearby points.
+    """
+    side = cell_side(eps, dims, metric)
+    if side is None or not 1 <= dims <= 3 or eps <= 0:
+        raise ValueError("grid counting needs Euclidean or Manhattan distance, 1-3 dimensions and eps > 0")
+    sub = side / SUB_DIVISIONS
+    reach = int(math.floor(eps / side)) + 1
+    g = [f"g{i}" for i in range(dims)]
+    h = [f"h{i}" for i in range(dims)]
+    lab = F.col(label) if label else F.lit(0).cast("long")
+    mc = [F.get(F.col("coords"), i) for i in range(dims)]
+    m = model.select(F.col("point_id").alias("q"), F.col("coords").alias("q_c"), lab.alias("label"),
+                     *[F.floor(c / F.lit(side)).alias(n) for c, n in zip(mc, g)],
+                     *[F.floor(c / F.lit(sub)).alias(n) for c, n in zip(mc, h)])
+    m = cut_lineage(m)
+    sizes = m.groupBy(*g).agg(F.count(F.lit(1)).alias("_cell_n"))
+    p = probes.select(F.col("point_id").alias("probe_id"), F.col("coords").alias("p_c"),
+                      *[F.floor(c / F.lit(side)).alias(n) for c, n in zip(mc, g)])
+    p = p.join(sizes, g, "left").withColumn("_dense", F.coalesce(F.col("_cell_n"), F.lit(0)) >= dense_threshold)
+    around = F.array(*[F.array(*[F.lit(v) for v in o])
+                       for o in itertools.product(range(-reach, reach + 1), repeat=dims)])
+
+    def spread(rows):
+        x = rows.select("probe_id", "p_c", F.explode(around).alias("_o"), *g)
+        return x.select("probe_id", "p_c", *[(F.col(n) + F.get(F.col("_o"), i)).alias(n) for i, n in enumerate(g)])
+
+    sparse = spread(p.where(~F.col("_dense"))).join(m, g).where(metric(F.col("p_c"), F.col("q_c")) <= F.lit(eps))
+    sparse_counts = sparse.groupBy("probe_id", "label").agg(F.count(F.lit(1)).alias("k"))
+
+    boxes = m.groupBy(*g, *h, "label").agg(F.count(F.lit(1)).alias("_k"))
+    dense = spread(p.where(F.col("_dense"))).join(boxes, g)
+    near_gap, far_gap = [], []
+    for i, n in enumerate(h):
+        x = F.get(F.col("p_c"), i)
+        lo = F.col(n).cast("double") * F.lit(sub)
+        hi = (F.col(n) + 1).cast("double") * F.lit(sub)
+        near_gap.append(F.greatest(lo - x, x - hi, F.lit(0.0)))
+        far_gap.append(F.greatest(F.abs(x - lo), F.abs(x - hi)))
+    dense = dense.select("probe_id", "p_c", *g, *h, "label", "_k",
+                         _gaps_metric(metric, near_gap).alias("_near"), _gaps_metric(metric, far_gap).alias("_far"))
+    dense = dense.where(F.col("_near") <= F.lit(eps * (1 + 1e-9)))
+    surely = F.col("_far") <= F.lit(eps * (1 - 1e-9))
+    bulk = dense.where(surely).select("probe_id", "label", "_k")
+    edge = (dense.where(~surely).select("probe_id", "p_c", *g, *h, "label").join(m, [*g, *h, "label"])
+            .where(metric(F.col("p_c"), F.col("q_c")) <= F.lit(eps)).select("probe_id", "label", F.lit(1).cast("long").alias("_k")))
+    dense_counts = bulk.union(edge).groupBy("probe_id", "label").agg(F.sum("_k").alias("k"))
+    return sparse_counts.unionByName(dense_counts)

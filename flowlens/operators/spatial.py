@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.distance import euclidean
+from ..functions.distance import euclidean, manhattan
 from ..session import cut_lineage
 
 Metric = Callable[[Column, Column], Column]
@@ -89,8 +89,27 @@ def radius_self_join(points: DataFrame, eps: float = 1e-4, metric: Metric = eucl
                                     "distance")
 
 
-def neighbor_counts(points: DataFrame, eps: float = 1e-4, metric: Metric = euclidean, grid_dims: int = 2) -> DataFrame:
-    """Points within ``eps`` of each point, itself included (so at least 1)."""
+def uniform_dims(points: DataFrame) -> int | None:
+    """The common number of coordinates, or None when points differ in it."""
+    row = points.select(F.min(F.size("coords")).alias("lo"), F.max(F.size("coords")).alias("hi")).first()
+    return row["lo"] if row["lo"] is not None and row["lo"] == row["hi"] else None
+
+
+def neighbor_counts(points: DataFrame, eps: float = 1e-4, metric: Metric = euclidean, grid_dims: int = 2,
+                    dense_threshold: int = 256) -> DataFrame:
+    """Points within ``eps`` of each point, itself included (so at least 1).
+
+    Euclidean and Manhattan distance over one to three coordinates count crowded regions
+    by sub-cells (``density_grid.counts_within``); other measures count neighbour pairs.
+    """
+    from .density_grid import counts_within
+
+    if eps > 0 and (metric is euclidean or metric is manhattan):
+        dims = uniform_dims(points)
+        if dims is not None and 1 <= dims <= 3:
+            pts = points.select("point_id", "coords")
+            counts = counts_within(pts, pts, eps, metric, dims, dense_threshold=dense_threshold)
+            return counts.groupBy(F.col("probe_id").alias("point_id")).agg(F.sum("k").alias("n"))
     pairs = self_pairs(points, eps, metric, grid_dims)
     ends = pairs.select(F.col("a_id").alias("point_id")).union(
         pairs.where(~F.col("same_cell")).select(F.col("b_id").alias("point_id")))

@@ -155,13 +155,15 @@ def test_dbscan_matches_brute_force(spark, sf01, metric, pyfunc):
     assert len({c for c, k in want.values() if k == "core"}) > 3
 
 
-def test_dbscan_predict_matches_rules(spark, sf01):
+@pytest.mark.parametrize("threshold", [1, 256])
+def test_dbscan_predict_matches_rules(spark, sf01, threshold):
     pts_df = read_table(spark, sf01, "points").select("point_id", "coords")
     pts = [(r.point_id, list(r.coords)) for r in pts_df.collect()]
     eps, min_pts = 60.0, 5
     labels = dbscan_by_hand(pts, eps, min_pts, _euclid)
     model = pts_df.join(spark.createDataFrame([(p, c) for p, (c, _) in labels.items()], "point_id long, cluster long"), "point_id")
-    got = {r.point_id: r.predicted for r in CL.dbscan_predict(model, pts_df, eps, min_pts).collect()}
+    got = {r.point_id: r.predicted for r in CL.dbscan_predict(model, pts_df, eps, min_pts,
+                                                               dense_threshold=threshold).collect()}
     for p, c in pts:
         counts = defaultdict(int)
         for q, d in pts:
@@ -424,3 +426,27 @@ def test_grid_dbscan_on_a_dense_blob(spark):
         want = dbscan_by_hand(pts, eps, min_pts, _euclid)
         got = {r.point_id: (r.cluster, r.kind) for r in CL.dbscan(df, eps, min_pts).collect()}
         assert got == want
+
+
+@pytest.mark.parametrize("threshold", [1, 3, 256])
+@pytest.mark.parametrize("metric,pyfunc", [(euclidean, _euclid), (manhattan, _manhattan)])
+def test_grid_counts_match_brute_force(spark, sf01, metric, pyfunc, threshold):
+    pts_df = read_table(spark, sf01, "points").select("point_id", "coords")
+    pts = [(r.point_id, list(r.coords)) for r in pts_df.collect()]
+    eps = 90.0
+    want = {p: sum(1 for _, d in pts if pyfunc(c, d) <= eps) for p, c in pts}
+    got = {r.point_id: r.n for r in SP.neighbor_counts(pts_df, eps, metric, dense_threshold=threshold).collect()}
+    assert got == want
+
+
+def test_grid_counts_on_a_dense_blob(spark):
+    import random
+    rnd = random.Random(11)
+    # A made-up crowded blob with scattered points around it.
+    pts = [(i + 1, [rnd.uniform(0, 2), rnd.uniform(0, 2)]) for i in range(600)]
+    pts += [(1000 + i, [rnd.uniform(-6, 8), rnd.uniform(-6, 8)]) for i in range(80)]
+    df = spark.createDataFrame(pts, "point_id long, coords array<double>")
+    eps = 0.7
+    want = {p: sum(1 for _, d in pts if _euclid(c, d) <= eps) for p, c in pts}
+    got = {r.point_id: r.n for r in SP.neighbor_counts(df, eps, dense_threshold=20).collect()}
+    assert got == want
