@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def document_vectors(docs: DataFrame, id_col: str, words_col: str = "words", size: int = 3,
