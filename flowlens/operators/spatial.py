@@ -130,7 +130,7 @@ def counts_from_pairs(points: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def nearest_neighbor_distance(points: DataFrame, metric: Metric = euclidean, start_radius: float | None = None,
-                              grid_dims: int = 2, growth: float = 2.0) -> DataFrame:
+                              grid_dims: int = 2, growth: float = 3.0) -> DataFrame:
     """Exact distance from each point to its nearest other point (null for a lone point).
 
     Round k searches radius r_k around the points still unresolved; a point with any other
@@ -151,20 +151,19 @@ def nearest_neighbor_distance(points: DataFrame, metric: Metric = euclidean, sta
         area = max(width, 1e-12) * max(height, 1e-12) if height else max(width, 1e-12) ** 2
         start_radius = max((area / stats["n"]) ** 0.5 / 8, 1e-9)
     radius = start_radius
-    found = []
+    found = None
     todo = pts
     while True:
         pairs = candidate_pairs(pts, todo, radius, metric, grid_dims).where(F.col("a_id") != F.col("b_id"))
         best = cut_lineage(pairs.groupBy(F.col("b_id").alias("point_id")).agg(F.min("distance").alias("distance")))
-        found.append(best)
-        todo = cut_lineage(todo.join(best, "point_id", "left_anti"))
+        found = best if found is None else found.unionByName(best)
+        # Unresolved points are derived from the checkpointed results, so each round
+        # materialises only its own answers.
+        todo = pts.join(found.select("point_id"), "point_id", "left_anti")
         if todo.isEmpty():
             break
         radius *= growth
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out
+    return found
 
 
 def bounding_box(points: DataFrame) -> DataFrame:
