@@ -73,8 +73,10 @@ def spread_for_python(df: DataFrame) -> DataFrame:
 
     Large inputs already have at least as many partitions as slots and are returned
     unchanged; only an input read as fewer partitions (a single small file) is
-    redistributed round-robin.
+    redistributed round-robin. Streams are returned unchanged.
     """
+    if df.isStreaming:
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)

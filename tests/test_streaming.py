@@ -333,3 +333,16 @@ def test_car_fanout_writes_both_sinks(spark, sf01, scratch):
         q.stop()
     assert len(queries) == 2
     assert spark.read.parquet(os.path.join(scratch, "speeds")).count() > 0
+
+
+def test_envelope_decoders_on_a_stream(spark, sf01, scratch):
+    from flowlens.sources import envelopes as E
+    env = read_table(spark, sf01, "envelopes")
+    stream = files_stream(spark, env, os.path.join(scratch, "env"))
+    decoded = E.json_to_documents(E.of_stream(stream, "activity")).select("document", "error").unionByName(
+        E.avro_to_documents(E.of_stream(stream, "users")).select("document", "error"))
+    run_memory(decoded, "env_stream", scratch)
+    want = E.json_to_documents(E.of_stream(env, "activity")).select("document", "error").unionByName(
+        E.avro_to_documents(E.of_stream(env, "users")).select("document", "error"))
+    from .compare import assert_same_bag, spark_rows
+    assert_same_bag(spark_rows(spark.table("env_stream")), spark_rows(want), label="envelopes")
