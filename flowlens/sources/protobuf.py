@@ -40,6 +40,15 @@ MESSAGES = {
     "CallEvent": [("event_time", 1, "uint64"), ("logged_event_time", 2, "uint64"), ("event_id", 3, "string"),
                   ("route_id", 4, "string"), ("event_type", 5, "CallEventType"),
                   ("signaling_event", 6, "SignalingEvent"), ("event_dimensions", 7, "Dimensions")],
+    "Stats": [("min", 1, "double"), ("p25", 2, "double"), ("median", 3, "double"), ("p75", 4, "double"),
+              ("p90", 5, "double"), ("p95", 6, "double"), ("p99", 7, "double"), ("max", 8, "double"),
+              ("mean", 9, "double"), ("sd", 10, "double"), ("variance", 11, "double")],
+    "Histogram": [("bin1", 1, "double"), ("bin2", 2, "double"), ("bin3", 3, "double"), ("bin4", 4, "double"),
+                  ("bin5", 5, "double"), ("bin6", 6, "double")],
+    "MetricAggregation": [("metric", 1, "string"), ("window_start", 2, "uint64"), ("window_end", 3, "uint64"),
+                          ("window_interval", 4, "string"), ("samples", 5, "uint32"), ("stats", 6, "Stats"),
+                          ("histogram", 7, "Histogram"), ("dimensions", 8, "Dimensions"),
+                          ("dimension_hash", 10, "string")],
 }
 
 CALL_EVENT_SCHEMA = StructType([
@@ -73,7 +82,9 @@ def _message_class(name: str = "CallEvent"):
         for number, value in enumerate(values):
             e.value.add(name=value, number=number)
     scalar = {"float": descriptor_pb2.FieldDescriptorProto.TYPE_FLOAT,
+              "double": descriptor_pb2.FieldDescriptorProto.TYPE_DOUBLE,
               "string": descriptor_pb2.FieldDescriptorProto.TYPE_STRING,
+              "uint32": descriptor_pb2.FieldDescriptorProto.TYPE_UINT32,
               "uint64": descriptor_pb2.FieldDescriptorProto.TYPE_UINT64}
     for msg_name, fields in MESSAGES.items():
         m = fd.message_type.add(name=msg_name)
@@ -302,3 +313,35 @@ def decode_call_events(records: DataFrame, payload: str = "payload") -> DataFram
         F.when(c("dims_present"), F.struct(c("country"), c("direction"), c("carrier"), c("route"))).alias("event_dimensions"),
         "error",
     )
+
+
+def encode_metric_aggregations(metrics: DataFrame, payload: str = "payload") -> DataFrame:
+    """``dimension_hash`` and ``payload``: each metric row (the ``call_metrics`` layout)
+    serialised as a ``MetricAggregation`` record for publishing; null when a dimension is
+    not a value of its enum."""
+    columns = [name for name, _, _ in MESSAGES["MetricAggregation"]]
+    out_schema = StructType([StructField("dimension_hash", StringType()), StructField(payload, BinaryType())])
+
+    def run(batches):
+        cls = _message_class("MetricAggregation")
+        for batch in batches:
+            rows = batch.select(columns).to_pylist()
+            payloads = []
+            for row in rows:
+                msg = cls()
+                try:
+                    _fill(msg, row)
+                    payloads.append(msg.SerializeToString())
+                except (ValueError, TypeError):
+                    payloads.append(None)
+            yield pa.RecordBatch.from_arrays([batch.column("dimension_hash"), pa.array(payloads, pa.binary())],
+                                             names=["dimension_hash", payload])
+
+    return metrics.select(*columns).mapInArrow(run, out_schema)
+
+
+def decode_metric_aggregation(data: bytes) -> dict:
+    """Parse one serialised ``MetricAggregation`` into a dict."""
+    msg = _message_class("MetricAggregation")()
+    msg.ParseFromString(data)
+    return _read(msg)

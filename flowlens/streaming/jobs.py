@@ -26,6 +26,7 @@ from ..operators import mail as M
 from ..operators import rides as R
 from ..operators import telemetry as T
 from ..sources.cars import decode_car_messages
+from ..sources.protobuf import encode_metric_aggregations
 from ..sources.trips import valid_trips
 from .ordered_state import process_in_event_time_order
 from .sinks import SinkSpec, to_topic_records, write_fanout, write_topic
@@ -156,9 +157,11 @@ def call_metrics_stream(events: DataFrame, window_minutes: int = 5, delay: str =
 
 
 def metrics_to_topic(metrics: DataFrame, checkpoint: str, topic: str = "metrics", **sink):
-    """Publish metrics keyed by dimension hash."""
-    payload = metrics.select("dimension_hash", F.to_json(F.struct("*")).alias("value"))
-    return write_topic(payload, topic, checkpoint, key="dimension_hash", value="value", output_mode="update", **sink)
+    """Publish metrics as protobuf ``MetricAggregation`` records keyed by dimension hash.
+    Kafka takes the updates as they change; the file fallback needs append mode."""
+    payload = encode_metric_aggregations(metrics)
+    mode = "update" if sink.get("bootstrap_servers") else "append"
+    return write_topic(payload, topic, checkpoint, key="dimension_hash", value="payload", output_mode=mode, **sink)
 
 
 def pair_rides_fares_stream(rides: DataFrame, fares: DataFrame, delay: str = RIDE_DISORDER) -> DataFrame:

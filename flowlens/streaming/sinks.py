@@ -30,11 +30,16 @@ def _start(writer, trigger: dict | None):
     return writer
 
 
+def _as_bytes(df: DataFrame, column: str):
+    if isinstance(df.schema[column].dataType, BinaryType):
+        return F.col(column)
+    return F.col(column).cast("string").cast("binary")
+
+
 def to_topic_records(df: DataFrame, topic: str, key: str | None, value: str) -> DataFrame:
-    """Project ``key`` and ``value`` columns (cast to bytes) plus ``topic``."""
-    key_col = F.col(key).cast("string").cast("binary") if key else F.lit(None).cast("binary")
-    return df.select(key_col.alias("key"), F.col(value).cast("string").cast("binary").alias("value"),
-                     F.lit(topic).alias("topic"))
+    """Project ``key`` and ``value`` columns as bytes (text is UTF-8 encoded) plus ``topic``."""
+    key_col = _as_bytes(df, key) if key else F.lit(None).cast("binary")
+    return df.select(key_col.alias("key"), _as_bytes(df, value).alias("value"), F.lit(topic).alias("topic"))
 
 
 def write_topic(df: DataFrame, topic: str, checkpoint: str, key: str | None = None, value: str = "value",

@@ -450,3 +450,15 @@ def test_grid_counts_on_a_dense_blob(spark):
     want = {p: sum(1 for _, d in pts if _euclid(c, d) <= eps) for p, c in pts}
     got = {r.point_id: r.n for r in SP.neighbor_counts(df, eps, dense_threshold=20).collect()}
     assert got == want
+
+
+def test_metric_records_round_trip(spark, sf01):
+    from flowlens.sources.protobuf import decode_metric_aggregation, encode_metric_aggregations
+    metrics = C.call_metrics(read_table(spark, sf01, "call_events"))
+    rows = {r.dimension_hash + str(r.window_start): r for r in metrics.collect()}
+    for rec in encode_metric_aggregations(metrics).collect():
+        back = decode_metric_aggregation(bytes(rec.payload))
+        row = rows[back["dimension_hash"] + str(back["window_start"])]
+        assert back["samples"] == row.samples and back["stats"]["p99"] == row.stats.p99
+        assert back["histogram"]["bin6"] == row.histogram.bin6
+        assert back["dimensions"]["route"] == row.dimensions.route

@@ -18,6 +18,8 @@ from flowlens.tables import read_table
 
 from .test_goldens import CALL_DDL, pdd_rows
 
+BASE_FAR = 1_900_000_000_000
+
 FAR = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -346,3 +348,20 @@ def test_envelope_decoders_on_a_stream(spark, sf01, scratch):
         E.avro_to_documents(E.of_stream(env, "users")).select("document", "error"))
     from .compare import assert_same_bag, spark_rows
     assert_same_bag(spark_rows(spark.table("env_stream")), spark_rows(want), label="envelopes")
+
+
+def test_metrics_published_as_records(spark, scratch):
+    from flowlens.sources.protobuf import decode_metric_aggregation
+    rows = pdd_rows()
+    # A made-up far-future event closes every earlier window.
+    rows.append((BASE_FAR, BASE_FAR, "pd-far", "r1", "signaling_event", ("probe", "pdd", (1.0,), None),
+                 ("us", "outbound", "telco_a", "r1")))
+    events = spark.createDataFrame(rows, CALL_DDL)
+    stream = files_stream(spark, events, os.path.join(scratch, "calls"))
+    out = os.path.join(scratch, "metrics")
+    q = SJ.metrics_to_topic(SJ.call_metrics_stream(stream), os.path.join(scratch, "ck-m"), folder=out)
+    q.processAllAvailable()
+    q.stop()
+    decoded = [decode_metric_aggregation(bytes(r.value)) for r in spark.read.parquet(out).collect()]
+    assert sorted(d["samples"] for d in decoded) == [1, 1, 1, 6, 12]
+    assert round(sum(d["stats"]["p99"] for d in decoded) / len(decoded), 2) == 6.54
