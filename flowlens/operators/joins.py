@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .prefix import DAY_MICROS, time_bucket
+from .prefix import MINUTE_MICROS, time_bucket
 
 RIDE_SIDE = ["start_lon", "start_lat", "end_lon", "end_lat", "passenger_cnt"]
 FARE_SIDE = ["payment_type", "tip", "tolls", "total_fare"]
@@ -49,7 +49,7 @@ def reconcile_rides_fares(rides: DataFrame, fares: DataFrame, tolerance_seconds:
 
 
 def asof_enrich(events: DataFrame, versions: DataFrame, key: str, ts: str, value: str, default: str,
-                out: str | None = None, bucket_micros: int = DAY_MICROS) -> DataFrame:
+                out: str | None = None, bucket_micros: int = MINUTE_MICROS) -> DataFrame:
     """Give each event the ``value`` of the latest version with the same ``key`` and a time at
     or before the event's, else ``default``.
 

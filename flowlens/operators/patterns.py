@@ -39,8 +39,8 @@ def rising_run_alerts(measures: DataFrame, priority: str, run_length: int, first
     event of each run.
 
     Events of an id are ordered by (event_time, data) after keeping only ``priority`` rows
-    and numbered per id with counts carried per (id, day), so a busy sensor is spread over
-    its days. Each event then meets the next ``run_length - 1`` events through a group of at
+    and numbered per id with counts carried per (id, minute), so a busy sensor is spread over
+    its minutes. Each event then meets the next ``run_length - 1`` events through a group of at
     most ``run_length`` rows keyed by (id, position). Overlapping candidate runs form small
     chains; in each chain runs are taken greedily in order, skipping any run that shares an
     event with the previous pick.

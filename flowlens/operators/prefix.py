@@ -1,8 +1,10 @@
 """Running totals per key that stay spread out when one key holds a large share of the rows.
 
 A plain running window partitioned by key puts every row of a hot key into one task. Here
-each key's timeline is cut into time buckets: totals per (key, bucket) are small and are
-prefixed per key, and the running window only spans one bucket of one key.
+each key's timeline is cut into time buckets (one minute by default): totals per
+(key, bucket) are prefixed per key, and the running window only spans one bucket of one
+key. A task therefore holds at most one key-minute of rows, and the carried table holds at
+most one row per key and minute of the time span.
 """
 
 from __future__ import annotations
@@ -10,15 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY_MICROS = 86_400_000_000
+MINUTE_MICROS = 60_000_000
 
 
-def time_bucket(ts: Column, bucket_micros: int = DAY_MICROS) -> Column:
+def time_bucket(ts: Column, bucket_micros: int = MINUTE_MICROS) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(bucket_micros))
 
 
 def cumulative_sum(df: DataFrame, keys: list[str], order: str, value: str, out: str,
-                   bucket_micros: int = DAY_MICROS) -> DataFrame:
+                   bucket_micros: int = MINUTE_MICROS) -> DataFrame:
     """Add ``out`` = sum of ``value`` over rows of the same key with ``order`` at or before this row's.
 
     Rows with equal ``order`` must be pre-aggregated (one row per key and order value).
@@ -34,7 +36,7 @@ def cumulative_sum(df: DataFrame, keys: list[str], order: str, value: str, out:
     return joined.withColumn(out, F.col("_carry") + F.col("_run")).drop(b, "_carry", "_run")
 
 
-def running_count(df: DataFrame, key: str, ts: str, bucket_micros: int = DAY_MICROS) -> DataFrame:
+def running_count(df: DataFrame, key: str, ts: str, bucket_micros: int = MINUTE_MICROS) -> DataFrame:
     """One row per distinct (key, ts): ``n`` = rows of that key at or before ``ts``.
 
     Rows with a null key or time are ignored. Rows are first counted per (key, ts), so only
@@ -56,7 +58,7 @@ def _combine(kind: str, carry: Column, run: Column) -> Column:
 
 
 def running_aggregates(df: DataFrame, keys: list[str], order: list[str], specs: list[tuple[str, str, str]],
-                       ts: str, bucket_micros: int = DAY_MICROS) -> DataFrame:
+                       ts: str, bucket_micros: int = MINUTE_MICROS) -> DataFrame:
     """Add running aggregates over rows of the same key up to and including each row in
     ``order``; ``specs`` are (output, kind, column) with kind 'sum', 'min' or 'max'.
 

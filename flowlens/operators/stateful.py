@@ -72,7 +72,7 @@ def travel_time_prediction(rides: DataFrame, grid: Grid = CITY_GRID) -> DataFram
     Rides are grouped by destination cell and 45-degree sector of the bearing from
     destination to origin. Each START is answered by least squares of minutes on distance
     over the group's rides that ended strictly before it; null until two distinct distances
-    are known. Running sums are carried per (group, day) so a busy group is not one task.
+    are known. Running sums are carried per (group, minute) so a busy group is not one task.
     """
     clean = rides.where(both_in_bounds(grid))
     feats = clean.select(

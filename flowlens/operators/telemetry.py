@@ -78,7 +78,7 @@ def driving_segments(events: DataFrame) -> DataFrame:
     Events of a car are ordered by (ts, speed, throttle); identical rows count once. Each
     run gets the number of stops before it as its id; a run is a segment when at least one
     stop precedes it and another follows. One stop can close one run and open the next.
-    The running stop count is carried per (car, day), so a busy car is not one task.
+    The running stop count is carried per (car, minute), so a busy car is not one task.
     """
     rows = events.dropDuplicates().select("car_id", "ts", "speed", "throttle")
     rows = rows.withColumn("_stop", (F.col("speed") == 0).cast("long"))
