@@ -103,16 +103,42 @@ def measure_warnings(measures: DataFrame) -> DataFrame:
     )
 
 
+def session_sum(rows: DataFrame, key: str, value: str, ts: str, gap: str, factor: float = 1.0) -> DataFrame:
+    """Sessions per key: an event starts a session when the key's previous event is ``gap`` or
+    more earlier; a session ends ``gap`` after its last event. Sums ``value * factor``.
+
+    The previous event time and the running session number are carried per (key, minute),
+    so a key with a large share of the events is split over its minutes rather than sorted
+    in one task as a session operator would.
+    """
+    gap_us = F.expr(f"INTERVAL {gap}")
+    base = rows.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(key, ts, value)
+    base = base.withColumn("_t", F.col(ts))
+    prev = running_aggregates(base, [key], [ts], [("_prev", "max", "_t")], ts, include_current=False)
+    starts = prev.withColumn("_start", F.when(F.col("_prev").isNull() | (F.col(ts) >= F.col("_prev") + gap_us), 1)
+                             .otherwise(0).cast("long"))
+    # Among events at one time the session start comes first.
+    starts = starts.withColumn("_later", 1 - F.col("_start"))
+    numbered = running_aggregates(starts, [key], [ts, "_later"], [("_session", "sum", "_start")], ts)
+    sums = numbered.groupBy(key, "_session").agg(
+        F.min(ts).alias("window_start"), F.max(ts).alias("_last"),
+        F.sum(F.col(value) * F.lit(factor)).alias("total"))
+    return sums.select(key, "window_start", (F.col("_last") + gap_us).alias("window_end"), "total")
+
+
 def keyed_window_sum(measures: DataFrame, kind: str = "tumbling", size: str = "1 minute", slide: str | None = None,
                      gap: str | None = None, factor: float = 2.0, key: str = "id", value: str = "data",
                      ts: str = "event_time") -> DataFrame:
     """Multiply values by ``factor`` and sum per key under a tumbling, sliding or session window."""
-    if kind == "tumbling":
+    if kind == "session":
+        if measures.isStreaming:
+            w = F.session_window(ts, gap or size)
+        else:
+            return session_sum(measures, key, value, ts, gap or size, factor)
+    elif kind == "tumbling":
         w = F.window(ts, size)
     elif kind == "sliding":
         w = F.window(ts, size, slide or size)
-    elif kind == "session":
-        w = F.session_window(ts, gap or size)
     else:
         raise ValueError(f"unknown window kind {kind!r}")
     sums = measures.groupBy(key, w.alias("w")).agg(F.sum(F.col(value) * F.lit(factor)).alias("total"))

@@ -58,9 +58,10 @@ def _combine(kind: str, carry: Column, run: Column) -> Column:
 
 
 def running_aggregates(df: DataFrame, keys: list[str], order: list[str], specs: list[tuple[str, str, str]],
-                       ts: str, bucket_micros: int = MINUTE_MICROS) -> DataFrame:
+                       ts: str, bucket_micros: int = MINUTE_MICROS, include_current: bool = True) -> DataFrame:
     """Add running aggregates over rows of the same key up to and including each row in
-    ``order``; ``specs`` are (output, kind, column) with kind 'sum', 'min' or 'max'.
+    ``order`` (only the rows before it with ``include_current=False``); ``specs`` are
+    (output, kind, column) with kind 'sum', 'min' or 'max'.
 
     ``ts`` (a timestamp that ``order`` starts with) cuts each key into time buckets; the
     running window spans one bucket and earlier buckets arrive through a carried total.
@@ -72,7 +73,8 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str], specs:
     earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*[F.col(k).alias(f"_ck_{k}") for k in keys], F.col(b).alias("_cb"),
                           *[_AGGS[k](f"_t_{o}").over(earlier).alias(f"_c_{o}") for o, k, _ in specs])
-    running = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = Window.currentRow if include_current else -1
+    running = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
     inside = with_bucket.select("*", *[_AGGS[k](c).over(running).alias(f"_r_{o}") for o, k, c in specs])
     cond = F.col(b).eqNullSafe(F.col("_cb"))
     for k in keys:

@@ -462,3 +462,24 @@ def test_metric_records_round_trip(spark, sf01):
         assert back["samples"] == row.samples and back["stats"]["p99"] == row.stats.p99
         assert back["histogram"]["bin6"] == row.histogram.bin6
         assert back["dimensions"]["route"] == row.dimensions.route
+
+
+def test_session_sums_equal_spark_session_windows(spark, data_dir):
+    m = read_table(spark, data_dir, "measures")
+    got = P.session_sum(m, "id", "data", "event_time", "5 seconds", 2.0)
+    spark_sessions = (m.where("id IS NOT NULL AND event_time IS NOT NULL")
+                      .groupBy("id", F.session_window("event_time", "5 seconds").alias("w"))
+                      .agg(F.sum(F.col("data") * 2.0).alias("total"))
+                      .select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total"))
+    from .compare import assert_same_bag, spark_rows
+    assert_same_bag(spark_rows(got), spark_rows(spark_sessions), rel=1e-9, abs_tol=1e-6, label="sessions")
+
+
+def test_session_gap_boundary(spark):
+    import datetime as dt
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(1, 1.0, t0 + dt.timedelta(seconds=s), "LOW") for s in (0, 5, 9, 13.9, 13.9)]
+    df = spark.createDataFrame(rows, "id long, data double, event_time timestamp, priority string")
+    got = sorted((r.total, (r.window_end - r.window_start).total_seconds())
+                 for r in P.session_sum(df, "id", "data", "event_time", "5 seconds").collect())
+    assert got == [(1.0, 5.0), (4.0, 13.9)]
