@@ -82,9 +82,3 @@ def neighbor_count_histogram(spark: SparkSession, data_dir: str, eps: float = EP
 def point_bounding_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum and maximum in every dimension."""
     return S.bounding_box(_points(spark, data_dir))
-
-
-def labelled_points_text(points: DataFrame, labels: DataFrame) -> DataFrame:
-    """Coordinates followed by the cluster id, the layout of the saved clustering."""
-    return points.join(labels.select("point_id", "cluster"), "point_id").select(
-        F.concat_ws(",", F.array_join(F.col("coords").cast("array<string>"), ","), F.col("cluster").cast("string")).alias("value"))

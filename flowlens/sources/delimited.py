@@ -23,3 +23,27 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "error
         else:
             parts.append(c.cast("string"))
     df.select(F.concat_ws(sep, *parts).alias("value")).write.mode(mode).text(path)
+
+
+def write_ordered(df: DataFrame, path: str, order: list[str], partitions: int | None = None,
+                  file_format: str = "parquet") -> None:
+    """Write ``df`` as files that, read in file-name order, give the rows sorted by ``order``.
+
+    Rows are range-partitioned on the sort key and sorted inside each partition, so every
+    file holds one contiguous key range and part numbers follow the key order.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = [F.col(c).asc_nulls_first() for c in order]
+    df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).write.mode("errorifexists").format(file_format).save(path)
+
+
+def save_clustering(points: DataFrame, labels: DataFrame, path: str, settings: dict) -> None:
+    """Save a clustering: ``labels/`` holds each point's coordinates followed by its cluster id
+    as comma-separated text, ``settings/`` one JSON record of the parameters used."""
+    text = points.join(labels.select("point_id", "cluster"), "point_id").select(
+        F.concat_ws(",", F.array_join(F.col("coords").cast("array<string>"), ","),
+                    F.col("cluster").cast("string")).alias("value"))
+    text.write.mode("errorifexists").text(f"{path}/labels")
+    spark = points.sparkSession
+    spark.createDataFrame([tuple(settings.values())], list(settings)).coalesce(1).write.mode("errorifexists").json(
+        f"{path}/settings")

@@ -365,3 +365,24 @@ def test_metrics_published_as_records(spark, scratch):
     decoded = [decode_metric_aggregation(bytes(r.value)) for r in spark.read.parquet(out).collect()]
     assert sorted(d["samples"] for d in decoded) == [1, 1, 1, 6, 12]
     assert round(sum(d["stats"]["p99"] for d in decoded) / len(decoded), 2) == 6.54
+
+
+def test_ordered_files_and_saved_clustering(spark, sf01, scratch):
+    import glob
+
+    from flowlens.operators import clustering as CL
+    from flowlens.sources.delimited import save_clustering, write_ordered
+    rides = read_table(spark, sf01, "ride_events").select("ride_id", "start_time")
+    out = os.path.join(scratch, "ordered")
+    write_ordered(rides, out, ["start_time", "ride_id"], partitions=4)
+    times = []
+    for f in sorted(glob.glob(os.path.join(out, "part-*"))):
+        times += [(r.start_time, r.ride_id) for r in spark.read.parquet(f).collect()]
+    assert len(times) == rides.count() and times == sorted(times)
+    pts = read_table(spark, sf01, "points").select("point_id", "coords")
+    labels = CL.dbscan(pts, 60.0, 5)
+    save_clustering(pts, labels, os.path.join(scratch, "model"), {"eps": 60.0, "min_pts": 5, "metric": "euclidean"})
+    lines = spark.read.text(os.path.join(scratch, "model", "labels")).collect()
+    assert len(lines) == pts.count() and all(len(r.value.split(",")) == 3 for r in lines)
+    settings = spark.read.json(os.path.join(scratch, "model", "settings")).first()
+    assert settings.eps == 60.0 and settings.min_pts == 5
