@@ -4,7 +4,6 @@ density-based clustering and its exploratory histograms."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.distance import manhattan
 from ..operators import clustering as C
