@@ -133,11 +133,13 @@ def nearest_neighbor_distance(points: DataFrame, metric: Metric = euclidean, sta
                               grid_dims: int = 2, growth: float = 3.0) -> DataFrame:
     """Exact distance from each point to its nearest other point (null for a lone point).
 
-    Round k searches radius r_k around the points still unresolved; a point with any other
-    point within r_k has its exact nearest neighbour among them. Unresolved points go to the
-    next round with a larger radius. The first radius is an eighth of the mean spacing of
-    the points' bounding box unless given, so points in dense clusters resolve early among
-    few candidates instead of meeting their whole cluster in one cell.
+    Points sharing their coordinates with another point are at distance 0 and are settled
+    by one aggregate over the coordinates, so a large group of copies never meets itself
+    pair by pair. The others search the distinct coordinates in rounds: round k looks within
+    radius r_k, and a point with any other coordinate within r_k has its exact nearest
+    neighbour among them; unresolved points go to the next round with a larger radius. The
+    first radius is an eighth of the mean spacing of the bounding box unless given, so points
+    in dense clusters resolve early among few candidates.
     """
     pts = points.select("point_id", "coords")
     stats = pts.select(F.count(F.lit(1)).alias("n"),
@@ -145,23 +147,26 @@ def nearest_neighbor_distance(points: DataFrame, metric: Metric = euclidean, sta
                        F.min(F.get("coords", 1)).alias("y0"), F.max(F.get("coords", 1)).alias("y1")).first()
     if stats["n"] <= 1:
         return pts.select("point_id", F.lit(None).cast("double").alias("distance"))
+    copies = pts.groupBy("coords").agg(F.count(F.lit(1)).alias("_m"), F.min("point_id").alias("_rep"))
+    copies = cut_lineage(copies)
+    distinct = copies.select(F.col("_rep").alias("point_id"), "coords")
+    shared = pts.join(copies.where(F.col("_m") > 1).select("coords"), "coords", "left_semi").select(
+        "point_id", F.lit(0.0).alias("distance"))
+    singles = pts.join(copies.where(F.col("_m") == 1).select("coords"), "coords", "left_semi")
     if start_radius is None:
         width = (stats["x1"] or 0.0) - (stats["x0"] or 0.0)
         height = (stats["y1"] or 0.0) - (stats["y0"] or 0.0)
         area = max(width, 1e-12) * max(height, 1e-12) if height else max(width, 1e-12) ** 2
         start_radius = max((area / stats["n"]) ** 0.5 / 8, 1e-9)
     radius = start_radius
-    found = None
-    todo = pts
-    while True:
-        pairs = candidate_pairs(pts, todo, radius, metric, grid_dims).where(F.col("a_id") != F.col("b_id"))
+    found = shared
+    todo = singles
+    # A single point's own coordinates appear once among the distinct ones, under its own id.
+    while not todo.isEmpty():
+        pairs = candidate_pairs(distinct, todo, radius, metric, grid_dims).where(F.col("a_id") != F.col("b_id"))
         best = cut_lineage(pairs.groupBy(F.col("b_id").alias("point_id")).agg(F.min("distance").alias("distance")))
-        found = best if found is None else found.unionByName(best)
-        # Unresolved points are derived from the checkpointed results, so each round
-        # materialises only its own answers.
-        todo = pts.join(found.select("point_id"), "point_id", "left_anti")
-        if todo.isEmpty():
-            break
+        found = found.unionByName(best)
+        todo = singles.join(found.select("point_id"), "point_id", "left_anti")
         radius *= growth
     return found
 

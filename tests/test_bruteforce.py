@@ -483,3 +483,19 @@ def test_session_gap_boundary(spark):
     got = sorted((r.total, (r.window_end - r.window_start).total_seconds())
                  for r in P.session_sum(df, "id", "data", "event_time", "5 seconds").collect())
     assert got == [(1.0, 5.0), (4.0, 13.9)]
+
+
+def test_nearest_neighbour_with_a_large_group_of_copies(spark):
+    import random
+    rnd = random.Random(5)
+    # Made-up points: 300 copies of one coordinate, a few near it, and scattered ones.
+    pts = [(i + 1, [5.0, 5.0]) for i in range(300)]
+    pts += [(1000 + i, [5.0 + rnd.uniform(-1, 1), 5.0 + rnd.uniform(-1, 1)]) for i in range(20)]
+    pts += [(2000 + i, [rnd.uniform(-100, 100), rnd.uniform(-100, 100)]) for i in range(40)]
+    df = spark.createDataFrame(pts, "point_id long, coords array<double>")
+    got = {r.point_id: r.distance for r in SP.nearest_neighbor_distance(df).collect()}
+    for p, c in pts:
+        want = min(_euclid(c, d) for q, d in pts if q != p)
+        assert got[p] == pytest.approx(want, abs=1e-9), p
+    lone = spark.createDataFrame([(1, [1.0, 2.0])], "point_id long, coords array<double>")
+    assert SP.nearest_neighbor_distance(lone).first().distance is None
