@@ -152,22 +152,25 @@ def nearest_neighbor_distance(points: DataFrame, metric: Metric = euclidean, sta
     distinct = copies.select(F.col("_rep").alias("point_id"), "coords")
     shared = pts.join(copies.where(F.col("_m") > 1).select("coords"), "coords", "left_semi").select(
         "point_id", F.lit(0.0).alias("distance"))
-    singles = pts.join(copies.where(F.col("_m") == 1).select("coords"), "coords", "left_semi")
+    singles = cut_lineage(pts.join(copies.where(F.col("_m") == 1).select("coords"), "coords", "left_semi"))
     if start_radius is None:
         width = (stats["x1"] or 0.0) - (stats["x0"] or 0.0)
         height = (stats["y1"] or 0.0) - (stats["y0"] or 0.0)
         area = max(width, 1e-12) * max(height, 1e-12) if height else max(width, 1e-12) ** 2
         start_radius = max((area / stats["n"]) ** 0.5 / 8, 1e-9)
     radius = start_radius
-    found = shared
+    answers = []
     todo = singles
     # A single point's own coordinates appear once among the distinct ones, under its own id.
     while not todo.isEmpty():
         pairs = candidate_pairs(distinct, todo, radius, metric, grid_dims).where(F.col("a_id") != F.col("b_id"))
         best = cut_lineage(pairs.groupBy(F.col("b_id").alias("point_id")).agg(F.min("distance").alias("distance")))
-        found = found.unionByName(best)
-        todo = singles.join(found.select("point_id"), "point_id", "left_anti")
+        answers.append(best)
+        todo = todo.join(best.select("point_id"), "point_id", "left_anti")
         radius *= growth
+    found = shared
+    for best in answers:
+        found = found.unionByName(best)
     return found
 
 
