@@ -18,7 +18,11 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_number", pa
     """Add ``name``: 1..N in the order given by ``order`` (Column sort expressions)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Rows equal in every sort column are interchangeable; a row id as the last key lets the
+    # range partitioner split a large group of them instead of sending it to one partition.
+    keyed = df.withColumn("_tie", F.monotonically_increasing_id())
+    full = [*order, F.col("_tie")]
+    ordered = keyed.repartitionByRange(n, *full).sortWithinPartitions(*full).drop("_tie")
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _PARTITION_BITS)
     )

@@ -34,7 +34,11 @@ def write_ordered(df: DataFrame, path: str, order: list[str], partitions: int |
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c).asc_nulls_first() for c in order]
-    df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).write.mode("errorifexists").format(file_format).save(path)
+    # A row id as the last key lets a large group of equal keys span several files.
+    keyed = df.withColumn("_tie", F.monotonically_increasing_id())
+    full = [*cols, F.col("_tie")]
+    (keyed.repartitionByRange(n, *full).sortWithinPartitions(*full).drop("_tie")
+     .write.mode("errorifexists").format(file_format).save(path))
 
 
 def save_clustering(points: DataFrame, labels: DataFrame, path: str, settings: dict) -> None:

@@ -499,3 +499,14 @@ def test_nearest_neighbour_with_a_large_group_of_copies(spark):
         assert got[p] == pytest.approx(want, abs=1e-9), p
     lone = spark.createDataFrame([(1, [1.0, 2.0])], "point_id long, coords array<double>")
     assert SP.nearest_neighbor_distance(lone).first().distance is None
+
+
+def test_numbering_spreads_identical_rows(spark):
+    # Made-up log: a third of the rows are copies of one row.
+    rows = [(1, "same")] * 300 + [(i, f"r{i}") for i in range(600)]
+    df = spark.createDataFrame(rows, "k long, v string")
+    numbered = number_rows(df, [F.col("k"), F.col("v")], "pos", partitions=6)
+    sizes = [r[1] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 300
+    got = [(r.k, r.v) for r in numbered.orderBy("pos").collect()]
+    assert got == sorted(rows) and numbered.agg(F.max("pos")).first()[0] == len(rows)
