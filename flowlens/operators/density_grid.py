@@ -148,7 +148,7 @@ def counts_within(probes: DataFrame, model: DataFrame, eps: float, metric, dims:
     """``probe_id, label, k``: how many model points (per label) lie within eps of each probe.
 
     Probes whose cell holds fewer than ``dense_threshold`` model points compare with the
-    model points of the cells around them. Probes in crowded cells work on occupied
+    model points around them through the eps-wide grid join. Probes in crowded cells work on occupied
     sub-cells instead: a sub-cell wholly within eps adds its count at once, one wholly
     beyond eps adds nothing, and only the points of sub-cells crossing the eps boundary are
     compared one by one. Crowded regions therefore cost per probe the number of nearby
@@ -178,8 +178,14 @@ def counts_within(probes: DataFrame, model: DataFrame, eps: float, metric, dims:
         x = rows.select("probe_id", "p_c", F.explode(around).alias("_o"), *g)
         return x.select("probe_id", "p_c", *[(F.col(n) + F.get(F.col("_o"), i)).alias(n) for i, n in enumerate(g)])
 
-    sparse = spread(p.where(~F.col("_dense"))).join(m, g).where(metric(F.col("p_c"), F.col("q_c")) <= F.lit(eps))
-    sparse_counts = sparse.groupBy("probe_id", "label").agg(F.count(F.lit(1)).alias("k"))
+    # Probes in uncrowded cells use the eps-wide grid join (3^d copies of each probe).
+    from .spatial import candidate_pairs
+
+    sparse_probes = p.where(~F.col("_dense")).select(F.col("probe_id").alias("point_id"), F.col("p_c").alias("coords"))
+    sparse = candidate_pairs(m.select(F.col("q").alias("point_id"), F.col("q_c").alias("coords")), sparse_probes,
+                             eps, metric, dims)
+    sparse = sparse.join(m.select(F.col("q").alias("a_id"), "label"), "a_id")
+    sparse_counts = sparse.groupBy(F.col("b_id").alias("probe_id"), "label").agg(F.count(F.lit(1)).alias("k"))
 
     boxes = m.groupBy(*g, *h, "label").agg(F.count(F.lit(1)).alias("_k"))
     dense = spread(p.where(F.col("_dense"))).join(boxes, g)
