@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm import hash_ring, mixing, near_duplicates, packing, phrase_index, pivot_search, pseudonyms, site_lines, toxicity
+from flowlens.llm import hash_ring, mixing, near_duplicates, packing, phrase_index, pivot_search, pseudonyms, site_lines, suffix_dedup, toxicity
 from flowlens.tables import read_table
 
 SHARDS = 16
@@ -95,3 +95,12 @@ def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates of every document."""
     return near_duplicates.label_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur more than once."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    left = suffix_dedup.remove_repeats(docs)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return left.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -275,3 +275,21 @@ def label_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     classes = named.where("NOT _null").groupBy("_class").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     found = named.where("NOT _null").join(classes, "_class").select("doc_id", "class_id", "class_size")
     return found.union(named.where("_null").select("doc_id", "doc_id", F.lit(1).cast("long")))
+
+
+def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
+    """``docs`` without the rows whose class has a smaller id. Rows that repeat both id and text are kept once.
+
+    Only ids and text hashes are joined; texts move only if there are such repeated rows or the list of
+    rows to drop is too long to broadcast.
+    """
+    groups = near_duplicate_groups(docs, text, threshold).withColumnRenamed("key", "_key")
+    rows = docs.where(F.col(text).isNotNull()).select(F.col(doc_id).alias("_id"), F.xxhash64(text).alias("_key"))
+    named = rows.join(groups, "_key", "left").select("_id", "_key", F.coalesce("component", "_key").alias("_class"))
+    first = named.groupBy("_class").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_key")).alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    own = F.struct(F.col("_id").isNull(), "_id", "_key")
+    placed = cut_lineage(named.join(first, "_class").select("_id", "_key", own.eqNullSafe(F.col("_first")).alias("_stays")))
+    dropped = bounded_lookup(placed.where("NOT _stays").select("_id", "_key").distinct(), BROADCAST_TEXTS)
+    kept = docs.join(dropped, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_key")), "left_anti")
+    repeats = placed.where("_stays").groupBy("_id", "_key").count().where("count > 1")
+    return kept if repeats.isEmpty() else kept.dropDuplicates([doc_id, text])
