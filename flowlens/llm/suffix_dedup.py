@@ -231,8 +231,8 @@ def repeated_windows(docs: DataFrame, text: str = "text", length: int = MIN_BYTE
     runs = marked.select("key", "copies", F.explode(F.arrays_zip("anchors", "starts", "ends")).alias("r")).select(
         "key", "copies", F.col("r.anchors").alias("anchor"), F.col("r.starts").alias("start"), F.col("r.ends").alias("end"))
     repeated = runs.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor")
-    wanted = _small(runs.join(repeated, "anchor").groupBy("key").agg(
-        F.first("copies").alias("copies"), F.collect_list(F.struct("anchor", "start", "end")).alias("wanted")), "wanted")
+    wanted = runs.join(repeated, "anchor").groupBy("key").agg(
+        F.first("copies").alias("copies"), F.collect_list(F.struct("anchor", "start", "end")).alias("wanted"))
 
     cut = F.substring("data", F.col("w.start") + 1, F.col("w.end") - F.col("w.start") + length - 1)
     pieces = cut_lineage(
