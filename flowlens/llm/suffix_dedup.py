@@ -179,9 +179,15 @@ def _runs(flags: np.ndarray) -> list[int]:
     return edges.tolist()
 
 
+FOUND = pa.schema([("anchor", pa.int64()), ("piece", pa.int64()), ("runs", pa.list_(pa.int32())), ("part", pa.int32()), ("windows", pa.binary())])
+FOUND_DDL = "anchor long, piece long, runs array<int>, part int, windows binary"
+
+
 def _sort_pieces(length: int):
-    """For each piece the runs ``[first, end)`` of starts whose window occurs again; for divided anchors also
-    the hashes of one window of each kind."""
+    """For each piece the runs ``[first, end)`` of starts whose window occurs again.
+
+    An anchor divided into n blocks also gets up to n rows per block without a piece: ``windows`` holds the
+    (hash, piece, start) of one window of each kind in the block, parted by hash."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -189,16 +195,22 @@ def _sort_pieces(length: int):
 
         def flush() -> pa.RecordBatch:
             offsets, classes = repeated_starts([h[4] for h in held], length)
-            rows = []
-            seen: set[int] = set()
+            rows, kinds = [], {}
             for (anchor, piece, several, blocks, data), at in zip(held, offsets):
                 own = classes[at: at + len(data) - length + 1]
-                row = {"anchor": anchor, "piece": piece, "runs": _runs((own > 0) | several), "windows": None}
+                rows.append({"anchor": anchor, "piece": piece, "runs": _runs((own > 0) | several)})
                 if blocks > 1:
-                    fresh = [i for i, c in enumerate(own.tolist()) if not c or (c not in seen and not seen.add(c))]
-                    row["windows"] = np.stack([window_hashes(np.frombuffer(data, np.uint8), length)[fresh].astype(np.int64), np.array(fresh, np.int64)], 1).ravel().tolist()
-                rows.append(row)
-            return pa.RecordBatch.from_pylist(rows, pa.schema([("anchor", pa.int64()), ("piece", pa.int64()), ("runs", pa.list_(pa.int32())), ("windows", pa.list_(pa.int64()))]))
+                    hashes = window_hashes(np.frombuffer(data, np.uint8), length).astype(np.int64)
+                    kinds.setdefault((anchor, blocks), []).append((np.stack([hashes, np.full(len(own), piece), np.arange(len(own))], 1), own))
+            for (anchor, blocks), parts in kinds.items():
+                windows, own = (np.concatenate(x) for x in zip(*parts))
+                firsts = np.unique(own, return_index=True)[1]
+                windows = np.concatenate([windows[own == 0], windows[firsts[own[firsts] > 0]]])
+                part = windows[:, 0] % blocks
+                order = np.argsort(part, kind="stable")
+                cuts = np.searchsorted(part[order], np.arange(blocks + 1))
+                rows += [{"anchor": anchor, "part": i, "windows": windows[order[cuts[i]: cuts[i + 1]]].tobytes()} for i in range(blocks)]
+            return pa.RecordBatch.from_pylist(rows, FOUND)
 
         for batch in batches:
             for row in zip(*(batch.column(n).to_pylist() for n in ("anchor", "piece", "several", "blocks", "data", "block"))):
@@ -214,6 +226,18 @@ def _sort_pieces(length: int):
     return sort
 
 
+def _match_blocks(table: pa.Table) -> pa.Table:
+    """Starts of one part of an anchor's windows that occur in several of its blocks."""
+    windows = np.frombuffer(b"".join(table["windows"].to_pylist()), np.int64).reshape(-1, 3)
+    _, kind, counts = np.unique(windows[:, 0], return_inverse=True, return_counts=True)
+    again = windows[counts[kind] > 1]
+    again = again[np.lexsort((again[:, 2], again[:, 1]))]
+    edges = np.flatnonzero(np.diff(again[:, 1])) + 1
+    rows = [{"anchor": table["anchor"][0].as_py(), "piece": int(w[0, 1]), "runs": [x for i in w[:, 2].tolist() for x in (i, i + 1)]}
+            for w in np.split(again, edges) if len(w)]
+    return pa.Table.from_pylist(rows, pa.schema([FOUND.field(i) for i in range(3)]))
+
+
 def _small(df: DataFrame, lists: str) -> DataFrame:
     """``df``, materialised, and marked for broadcasting if its lists are short enough in total."""
     kept = cut_lineage(df)
@@ -248,16 +272,16 @@ def repeated_windows(docs: DataFrame, text: str = "text", length: int = MIN_BYTE
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = cut_lineage(
         dealt.repartition(parts, "anchor", "block").sortWithinPartitions("anchor", "block")
-        .mapInArrow(_sort_pieces(length), "anchor long, piece long, runs array<int>, windows array<bigint>")
+        .mapInArrow(_sort_pieces(length), FOUND_DDL)
     )
-    pairs = lambda runs: F.transform(F.sequence(F.lit(0), F.size(runs) - 2, F.lit(2)), lambda i: F.struct(runs[i].alias("first"), runs[i + 1].alias("end")))
-    within = found.where(F.size("runs") > 0).select("anchor", "piece", F.explode(pairs(F.col("runs"))).alias("run"))
-    windows = found.where(F.size("windows") > 0).select("anchor", "piece", F.explode(pairs(F.col("windows"))).alias("w"))
-    again = windows.groupBy("anchor", F.col("w.first").alias("hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    across = windows.withColumn("hash", F.col("w.first")).join(again, ["anchor", "hash"]).select(
-        "anchor", "piece", F.struct(F.col("w.end").cast("int").alias("first"), (F.col("w.end") + 1).cast("int").alias("end")).alias("run"))
+    across = found.where("part IS NOT NULL").select("anchor", "part", "windows").groupBy("anchor", "part").applyInArrow(
+        _match_blocks, "anchor long, piece long, runs array<int>")
+    pairs = F.transform(F.sequence(F.lit(0), F.size("runs") - 2, F.lit(2)), lambda i: F.struct(
+        F.col("runs")[i].alias("first"), F.col("runs")[i + 1].alias("end")))
+    within = found.where("part IS NULL").select("anchor", "piece", "runs").union(across).where(F.size("runs") > 0).select(
+        "anchor", "piece", F.explode(pairs).alias("run"))
     starts = pieces.select("key", "anchor", "piece", "start").distinct()
-    return starts.join(within.union(across), ["anchor", "piece"]).groupBy("key").agg(
+    return starts.join(within, ["anchor", "piece"]).groupBy("key").agg(
         F.array_sort(F.collect_set(F.struct((F.col("start") + F.col("run.first")).alias("first"), (F.col("start") + F.col("run.end")).alias("end")))).alias("runs"))
 
 
