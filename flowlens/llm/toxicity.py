@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ BUCKET_BITS = 20
 #: Lengths of n-grams in bytes, word boundaries included.
 LENGTHS = (4, 5, 6)
 #: Most training texts of each label.
-MAX_TOXIC, MAX_CLEAN = 1000, 4000
+MAX_TOXIC, MAX_CLEAN = 1000, 2500
 #: Texts scored together; their letters are held in one array of about this many characters.
 CHUNK_CHARS = 2_000_000
 
@@ -74,7 +75,7 @@ def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
             buckets, counts = np.unique(subwords([text])[0], return_counts=True)
             yield pa.RecordBatch.from_pydict({
-                "label": pa.array([label], pa.int32()), "buckets": [buckets.astype(np.uint32).tobytes()], "counts": [counts.astype(np.float32).tobytes()],
+                "label": pa.array([label], pa.int32()), "buckets": [buckets.astype(np.uint32).tobytes()], "counts": [np.minimum(counts, 65535).astype(np.uint16).tobytes()],
             })
 
 
@@ -140,13 +141,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
         .mapInArrow(_count_subwords, "label int, buckets binary, counts binary")
         .collect()
     )
-    rows.sort(key=lambda r: (r["label"], bytes(r["buckets"])))  # the same order, and so the same model, in every run
+    # The same order, and so the same model, in every run.
+    rows.sort(key=lambda r: (r["label"], crc32(r["buckets"]), crc32(r["counts"])))
     target = np.array([r["label"] for r in rows], np.int64)
     if len(set(target)) < 2:
         share = float(target.mean()) if len(target) else 0.0
         empty = np.zeros(1 << BUCKET_BITS, np.float32)
         return ToxicityModel(empty, empty, 30.0 if share else -30.0, 1.0)
-    bags = [(np.frombuffer(r["buckets"], np.uint32), np.frombuffer(r["counts"], np.float32)) for r in rows]
+    bags = [(np.frombuffer(r["buckets"], np.uint32), np.frombuffer(r["counts"], np.uint16)) for r in rows]
     return train(bags, target, **settings)
 
 
