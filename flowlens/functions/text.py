@@ -40,11 +40,11 @@ def tokenize(text, stop_words=STOP_WORDS) -> Column:
     """
     tokens = F.split(F.lower(F.coalesce(_col(text), F.lit(""))), WHITESPACE, -1)
     stops = F.array(*[F.lit(w) for w in stop_words])
-    return F.filter(tokens, lambda t: t.rlike("^[a-z]+$") & ~F.array_contains(stops, t))
+    return F.filter(tokens, lambda t: t.rlike(r"^[a-z]+\z") & ~F.array_contains(stops, t))
 
 
 def split_on_spaces(line) -> Column:
     """Pieces of a line split on the single space character; trailing empty pieces are dropped,
-    inner ones kept as ''."""
+    inner ones kept as ''. An empty line, with nothing to split on, is one empty piece."""
     trimmed = F.regexp_replace(_col(line), r" +\z", "")
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, " ", -1))
+    return F.when(_col(line) == "", F.array(F.lit(""))).when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, " ", -1))

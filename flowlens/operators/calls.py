@@ -55,14 +55,17 @@ def dedupe_call_events(events: DataFrame, state_keys: Sequence[str] = ("event_id
     return kept.unionByName(events.where(~has_id).select(*CALL_COLUMNS))
 
 
-def pdd_samples(events: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Post-dial-delay samples: pdd events with a value, one per event id, flattened.
+def pdd_samples(events: DataFrame, extra: Sequence[str] = (), keep_without_id: bool = False) -> DataFrame:
+    """Post-dial-delay samples: pdd events with a value, one per event id, flattened. Events without an
+    id count as one, or with ``keep_without_id`` each.
 
     On a stream the caller deduplicates within the watermark instead (``extra`` passes the
     event-time column through)."""
     pdd = events.where((F.col("signaling_event.event_type") == "pdd") & F.col("signaling_event.pdd.pdd").isNotNull())
     if not events.isStreaming:
-        pdd = pdd.dropDuplicates(["event_id"])
+        without = pdd.where("event_id IS NULL")
+        pdd = (pdd.where("event_id IS NOT NULL") if keep_without_id else pdd).dropDuplicates(["event_id"])
+        pdd = pdd.union(without) if keep_without_id else pdd
     return pdd.select(
         "event_id", "event_time", "route_id", *extra,
         F.col("signaling_event.pdd.pdd").cast("double").alias("pdd"),
@@ -147,7 +150,7 @@ def call_metrics(events: DataFrame, window_minutes: int = 5, splits: Sequence[fl
         keys = [F.unix_millis(F.col("_w.start")).alias("window_start"), F.unix_millis(F.col("_w.end")).alias("window_end")]
         grouped = s.groupBy("_w", *DIMENSIONS)
     else:
-        s = pdd_samples(events)
+        s = pdd_samples(events, keep_without_id=True)
         start, end = event_window("event_time", window_minutes)
         s = s.withColumn("window_start", start).withColumn("window_end", end)
         keys = ["window_start", "window_end"]

@@ -79,7 +79,7 @@ def _is_star_forest(e: DataFrame) -> bool:
     return two_centres.union(centre_is_leaf).isEmpty()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` for every node on an edge; component is the smallest node of its
     connected component (edges taken as undirected).
 
@@ -92,12 +92,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     )
     nodes = pairs.select(F.col("p").alias("node")).union(pairs.select(F.col("q").alias("node"))).distinct()
     e = cut_lineage(_canonical(pairs))
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
-            break
+    while not _is_star_forest(e):
         e = cut_lineage(_small_star(_large_star(e)))
-    else:
-        raise RuntimeError("connected components did not converge")
     label = e.groupBy("u").agg(F.min("v").alias("component"))
     return nodes.join(label.withColumnRenamed("u", "node"), "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")

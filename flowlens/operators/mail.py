@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 from ..functions.text import STOP_WORDS, mail_month, sender_address, split_on_spaces, tokenize
 
 
+def distinct_mails(mails: DataFrame, *columns: str) -> DataFrame:
+    """One row per mail with the named columns only, so that bodies are neither read nor shuffled.
+    Rows of one ``message_id`` are copies."""
+    return mails.select("message_id", *columns).dropDuplicates()
+
+
 def month_sender(mails: DataFrame) -> DataFrame:
     """Month and bare address of every mail."""
     return mails.select("message_id", mail_month("sent").alias("month"), sender_address("sender").alias("address"))
@@ -21,7 +27,7 @@ def month_sender(mails: DataFrame) -> DataFrame:
 
 def mail_count(mails: DataFrame) -> DataFrame:
     """Mails per (month, address), bots included."""
-    return month_sender(mails.dropDuplicates()).groupBy("month", "address").agg(F.count(F.lit(1)).alias("n"))
+    return month_sender(distinct_mails(mails, "sent", "sender")).groupBy("month", "address").agg(F.count(F.lit(1)).alias("n"))
 
 
 def exclude_senders(df: DataFrame, addresses: Sequence[str], column: str = "address") -> DataFrame:
@@ -31,7 +37,7 @@ def exclude_senders(df: DataFrame, addresses: Sequence[str], column: str = "addr
 
 def reply_graph(mails: DataFrame, bots: Sequence[str] = ()) -> DataFrame:
     """Replies per directed pair (replier -> author), bot senders removed on both sides."""
-    distinct = mails.dropDuplicates()
+    distinct = distinct_mails(mails, "sender", "reply_to")
     originals = exclude_senders(
         distinct.select("message_id", sender_address("sender").alias("address")), bots
     ).select(F.col("message_id").alias("orig_id"), F.col("address").alias("author"))
@@ -46,7 +52,7 @@ def reply_graph(mails: DataFrame, bots: Sequence[str] = ()) -> DataFrame:
 
 def member_of_the_month(mails: DataFrame, bots: Sequence[str] = ()) -> DataFrame:
     """Each month's most active non-bot sender; all ties kept."""
-    counts = exclude_senders(month_sender(mails.dropDuplicates()), bots)
+    counts = exclude_senders(month_sender(distinct_mails(mails, "sent", "sender")), bots)
     counts = counts.where(F.col("month").isNotNull() & F.col("address").isNotNull())
     counts = counts.groupBy("month", "address").agg(F.count(F.lit(1)).alias("n"))
     best = counts.groupBy("month").agg(F.max("n").alias("n"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 _PARTITION_BITS = 33
 
 
@@ -26,6 +28,9 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_number", pa
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _PARTITION_BITS)
     )
+    # The range partitioner samples its bounds anew whenever it is planned, so the placed rows are
+    # kept: offsets counted from one placement wouldn't fit the rows of another.
+    tagged = cut_lineage(tagged)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -1,6 +1,6 @@
 -- PDD metrics per 5-minute window and dimension set.
 WITH pdd AS (
-  SELECT DISTINCT ON (event_id) event_id, event_time, route_id, CAST(signaling_event.pdd.pdd AS DOUBLE) AS pdd,
+  SELECT DISTINCT ON (event_id, CASE WHEN event_id IS NULL THEN uuid() END) event_id, event_time, route_id, CAST(signaling_event.pdd.pdd AS DOUBLE) AS pdd,
          event_dimensions.country AS country, event_dimensions.direction AS direction,
          event_dimensions.carrier AS carrier, event_dimensions.route AS route,
          DATE '1970-01-01' + CAST(floor(event_time / 86400000) AS INTEGER) AS day

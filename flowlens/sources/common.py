@@ -5,22 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# Patterns end in \z, since $ also matches before a final line break.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+NUMBER_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
-
-DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def utc_timestamp(text: Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` text as a UTC time, independent of the session time zone;
     null when it does not have exactly that form or is not a real date and time.
 
-    The form is checked with a regular expression and the value read as a zone-less
-    timestamp, which is much cheaper than a pattern formatter.
+    The form is checked with a regular expression and the value cast with its zone named,
+    which is much cheaper than a pattern formatter.
     """
-    wall = F.when(text.rlike(DATETIME_TEXT), text.try_cast("timestamp_ntz"))
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall).cast("timestamp")
+    return F.when(text.rlike(DATETIME_TEXT), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+
+
+def decimal_number(text: Column) -> Column:
+    """Text in decimal or scientific notation as a float; null for anything else, such as ``12.5d`` or ``NaN``."""
+    return F.when(text.rlike(NUMBER_TEXT), text.try_cast("float"))
 
 
 def first_error(*checks: tuple[Column, str]) -> Column:

@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 EDGE_SCHEMA = "src STRING, dst STRING, weight DOUBLE"
 
 
 def read_edges(spark: SparkSession, path: str, sep: str = "\t", schema: str = EDGE_SCHEMA) -> DataFrame:
-    """Tab-separated source, target, weight lines."""
-    return spark.read.schema(schema).option("sep", sep).option("mode", "FAILFAST").csv(path)
+    """Tab-separated source, target, weight lines. Text fields are taken as they stand, quotes and
+    empty ones included; a field that isn't of its column's type fails the job."""
+    parts = F.split("value", re.escape(sep), -1)
+    return spark.read.text(path).select(
+        *[F.get(parts, F.lit(i)).cast(f.dataType).alias(f.name) for i, f in enumerate(StructType.fromDDL(schema))])
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
-    """Write every row as one line of its columns' text joined by ``sep``; arrays are flattened."""
+    """Write every row as one line of its columns' text joined by ``sep``; arrays are flattened and nulls
+    are written as empty fields."""
     parts = []
     for field in df.schema.fields:
         c = F.col(field.name)
         if field.dataType.typeName() == "array":
-            parts.append(F.array_join(c.cast("array<string>"), sep))
+            parts.append(F.array_join(c.cast("array<string>"), sep, ""))
         else:
             parts.append(c.cast("string"))
-    df.select(F.concat_ws(sep, *parts).alias("value")).write.mode(mode).text(path)
+    df.select(F.concat_ws(sep, *[F.coalesce(p, F.lit("")) for p in parts]).alias("value")).write.mode(mode).text(path)
 
 
 def write_ordered(df: DataFrame, path: str, order: list[str], partitions: int | None = None,

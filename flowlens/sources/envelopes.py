@@ -120,9 +120,11 @@ def _json_problem(text: str | None) -> str | None:
         raise ValueError(f"{name} is not JSON")
 
     try:
-        json.loads(text, parse_constant=no_constants)
+        json.loads(text, parse_constant=no_constants, parse_int=str)  # integers may have any length
     except (ValueError, TypeError) as exc:
         return f"not JSON: {exc}"
+    except RecursionError:
+        return "not readable: nested too deeply"
     return None
 
 

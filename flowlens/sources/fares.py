@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import INTEGER_TEXT, first_error, nulls_on_error, utc_timestamp
+from .common import INTEGER_TEXT, decimal_number, first_error, nulls_on_error, utc_timestamp
 
 FARE_FIELDS = ["ride_id", "taxi_id", "driver_id", "start_time", "payment_type", "tip", "tolls", "total_fare"]
 
@@ -26,7 +26,7 @@ def parse_fare_lines(lines: DataFrame, column: str = "value") -> DataFrame:
         return F.when(fld(i).rlike(INTEGER_TEXT), fld(i).try_cast("long"))
 
     def amount(i):
-        return F.when(fld(i) == "", F.lit(0.0).cast("float")).otherwise(fld(i).try_cast("float"))
+        return F.when(fld(i) == "", F.lit(0.0).cast("float")).otherwise(decimal_number(fld(i)))
 
     typed = {
         "ride_id": ident(0),

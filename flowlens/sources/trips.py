@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import first_error, nulls_on_error, utc_timestamp
+from .common import decimal_number, first_error, nulls_on_error, utc_timestamp
 
 TRIP_FIELD_COUNT = 17
 
@@ -27,13 +27,13 @@ def _field(i: int) -> Column:
 
 
 def _number(i: int) -> Column:
-    return _field(i).try_cast("float")
+    return decimal_number(_field(i))
 
 
 def _amount(i: int) -> Column:
     """A money field: empty text reads as 0."""
     text = _field(i)
-    return F.when(text == "", F.lit(0.0).cast("float")).otherwise(text.try_cast("float"))
+    return F.when(text == "", F.lit(0.0).cast("float")).otherwise(decimal_number(text))
 
 
 def _typed(lines: DataFrame, line_col: str, keep) -> DataFrame:

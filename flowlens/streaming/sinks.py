@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 from collections.abc import Iterator, Sequence
@@ -117,6 +118,11 @@ def append_to_table(df: DataFrame, table: str, checkpoint: str | None = None, tr
     return _start(writer, trigger).toTable(table)
 
 
+def _writer_id(checkpoint: str) -> str:
+    """Tells queries that write to one table apart: batch ids start at 0 in each checkpoint folder."""
+    return hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+
+
 _BAD_PARTITION_TYPES = (BinaryType, ArrayType, MapType, StructType)
 
 
@@ -136,7 +142,7 @@ def append_partitioned(df: DataFrame, table: str, partition_cols: Sequence[str],
     """Append a stream to a table partitioned by ``partition_cols``; partitions appear on demand.
 
     The table is created when absent (``auto_create``). Each micro-batch is written once
-    (the batch id is recorded next to the checkpoint, so a replayed batch is skipped) in
+    (its id is recorded with that of the query, so a replayed batch is skipped) in
     files of at most ``max_rows_per_commit`` rows. With ``auto_create=False`` rows for
     partitions that do not exist yet are dropped.
     """
@@ -151,18 +157,19 @@ def append_partitioned(df: DataFrame, table: str, partition_cols: Sequence[str],
     else:
         check_columns(df, spark.table(table).columns)
     done_table = f"{table}_committed_batches"
+    writer_id = _writer_id(checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         if session.catalog.tableExists(done_table) and not session.table(done_table).where(
-                F.col("batch_id") == batch_id).isEmpty():
+                (F.col("writer") == writer_id) & (F.col("batch_id") == batch_id)).isEmpty():
             return
         rows = batch.select(*session.table(table).columns)
         if not auto_create:
             known = session.table(table).select(*partition_cols).distinct()
             rows = rows.join(known, list(partition_cols), "left_semi").select(*session.table(table).columns)
         rows.write.option("maxRecordsPerFile", max_rows_per_commit).insertInto(table)
-        session.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").saveAsTable(done_table)
+        session.createDataFrame([(writer_id, batch_id)], "writer string, batch_id long").write.mode("append").saveAsTable(done_table)
 
     writer = df.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(writer, trigger).start()
@@ -172,8 +179,8 @@ def write_olap_table(df: DataFrame, table: str, checkpoint: str, date_col: str =
                      index_cols: Sequence[str] = ("date", "id"), trigger: dict | None = None) -> StreamingQuery:
     """Insert each micro-batch into an analytic table with a derived UTC date column.
 
-    The table is created when absent, partitioned by ``batch_id`` and sorted by
-    ``index_cols`` inside each file. A batch overwrites only its own partition (dynamic
+    The table is created when absent, partitioned by ``writer`` (the query) and
+    ``batch_id``, and sorted by ``index_cols`` inside each file. A batch overwrites only its own partition (dynamic
     partition overwrite), so a replay after a failure replaces its rows instead of adding
     copies.
     """
@@ -182,14 +189,14 @@ def write_olap_table(df: DataFrame, table: str, checkpoint: str, date_col: str =
 
     def shaped(batch: DataFrame, batch_id: int) -> DataFrame:
         wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col(date_source).cast("timestamp_ntz"))
-        return (batch.withColumn(date_col, F.to_date(wall)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        return (batch.withColumn(date_col, F.to_date(wall)).withColumn("writer", F.lit(_writer_id(checkpoint))).withColumn("batch_id", F.lit(batch_id).cast("long"))
                 .sortWithinPartitions(*index_cols))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         rows = shaped(batch, batch_id)
         if not session.catalog.tableExists(table):
-            rows.limit(0).write.partitionBy("batch_id").saveAsTable(table)
+            rows.limit(0).write.partitionBy("writer", "batch_id").saveAsTable(table)
         rows.select(*session.table(table).columns).write.insertInto(table, overwrite=True)
 
     writer = df.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

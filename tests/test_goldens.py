@@ -127,31 +127,26 @@ def test_asof_enrichment_example(spark):
 CALL_DDL = ("event_time long, logged_event_time long, event_id string, route_id string, event_type string, "
             "signaling_event struct<name:string,event_type:string,pdd:struct<pdd:float>,call_state:struct<state:string>>, "
             "event_dimensions struct<country:string,direction:string,carrier:string,route:string>")
-BASE_MS = 1527966000972
-# Made-up post-dial delays as (seconds after BASE_MS, delay); the two events at 654 s are one redelivered event.
-PDD_EVENTS = [(284, 2.8), (285, 1.7), (285, 2.2), (285, 0.7), (286, 4.8), (287, 0.8), (288, 3.8), (289, 2.2),
-              (290, 2.7), (291, 10.1), (292, 1.1), (293, 2.1), (353, 1.1), (354, 1.3), (414, 1.8), (474, 3.9),
-              (534, 1.9), (594, 2.9), (654, 1.9), (654, 1.9), (1254, 5.9), (2454, 10.9)]
+BASE_MS = 1_772_409_600_000  # 2026-03-02 00:00 UTC
+# Invented delays as (event id, seconds after BASE_MS, delay). d4 is delivered twice, and events without id all count.
+PDD_EVENTS = [("d1", 10, 0.5), ("d2", 70, 1.5), ("d3", 130, 2.5), ("d4", 190, 3.5), ("d4", 190, 3.5), ("d5", 400, 9.25),
+              (None, 700, 4.0), (None, 700, 4.0)]
 
 
 def pdd_rows():
-    dims = ("us", "outbound", "telco_a", "r1")
-    rows = []
-    for i, (sec, pdd) in enumerate(PDD_EVENTS):
-        event_id = "pd-654" if sec == 654 else f"pd-{i}"
-        t = BASE_MS + sec * 1000
-        rows.append((t, t + 5, event_id, "r1", "signaling_event", ("probe", "pdd", (pdd,), None), dims))
-    return rows
+    dims = ("fr", "inbound", "telco_c", "r9")
+    return [(BASE_MS + sec * 1000, BASE_MS + sec * 1000 + 7, event_id, "r9", "signaling_event", ("gauge", "pdd", (pdd,), None), dims)
+            for event_id, sec, pdd in PDD_EVENTS]
 
 
-def test_call_metrics_batch_golden(spark):
-    df = spark.createDataFrame(pdd_rows(), CALL_DDL)
-    out = C.call_metrics(df).collect()
-    assert sorted(r.samples for r in out) == [1, 1, 1, 6, 12]
-    assert round(sum(r.stats.p99 for r in out) / len(out), 2) == 6.54
-    assert all(len(r.dimension_hash) == 22 for r in out)
-    first = min(out, key=lambda r: r.window_start)
-    assert (first.window_start, first.window_end, first.window_interval) == (1527966000000, 1527966300000, "5m")
+def test_call_metrics_of_hand_worked_windows(spark):
+    first, second, third = sorted(C.call_metrics(spark.createDataFrame(pdd_rows(), CALL_DDL)).collect(), key=lambda r: r.window_start)
+    assert [r.samples for r in (first, second, third)] == [4, 1, 2]
+    assert (first.window_start, first.window_end, first.window_interval) == (BASE_MS, BASE_MS + 300_000, "5m")
+    assert (first.stats.p99, first.stats.mean, first.stats.variance, first.stats.sd) == (3.5, 2.0, 1.67, 1.29)
+    assert (second.stats.p99, second.stats.variance) == (9.25, 0.0)
+    assert tuple(first.histogram) == (0, 0, 0, 1, 1, 2)
+    assert all(len(r.dimension_hash) == 22 for r in (first, second, third))
 
 
 def test_dedupe_keeps_state_transitions(spark):
@@ -187,10 +182,10 @@ def envelope(spark, rows):
 
 
 def test_csv_document_typed(spark):
-    df = envelope(spark, [({"stream": "employees"}, b"1,test,true,11.5"), ({"stream": "employees"}, b"x,test,true,1"),
+    df = envelope(spark, [({"stream": "employees"}, b"42,Zo\xc3\xab,false,0.25"), ({"stream": "employees"}, b"x,Ida,true,1"),
                           ({"stream": "employees"}, b"")])
     out = E.csv_to_documents(df).collect()
-    assert out[0].document == '{"id":1,"name":"test","currentEmployee":true,"leaves":11.5}'
+    assert out[0].document == '{"id":42,"name":"Zoë","currentEmployee":false,"leaves":0.25}'
     assert out[0].error is None
     assert out[1].document is None and out[1].error
     assert out[2].document is None and out[2].error
@@ -217,16 +212,14 @@ def _avro_user(name, gender, ident):
 
 
 def test_avro_users(spark):
-    # Three made-up user records in bare Avro binary, plus a truncated and a padded one.
-    users = [(1, "user1", "Male"), (2, "user2", "Female"), (3, "user3", None)]
+    # Invented user records in bare Avro binary, plus a truncated and a padded one.
+    users = [(70, "Ida", "x"), (None, "Bo Öz", None)]
     rows = [({"stream": "users"}, _avro_user(n, g, i)) for i, n, g in users]
-    rows.append(({"stream": "users"}, _avro_user("user4", "Male", 4)[:-1]))
-    rows.append(({"stream": "users"}, _avro_user("user5", "Male", 5) + b"\x00"))
+    rows.append(({"stream": "users"}, _avro_user("Kim", "y", 71)[:-1]))
+    rows.append(({"stream": "users"}, _avro_user("Ute", "z", 72) + b"\x00"))
     out = E.avro_to_documents(envelope(spark, rows)).collect()
-    assert [r.document for r in out[:3]] == ['{"name":"user1","gender":"Male","id":1}',
-                                            '{"name":"user2","gender":"Female","id":2}',
-                                            '{"name":"user3","gender":null,"id":3}']
-    assert out[3].error and out[4].error and out[3].document is None
+    assert [r.document for r in out[:2]] == ['{"name":"Ida","gender":"x","id":70}', '{"name":"Bo Öz","gender":null,"id":null}']
+    assert out[2].error and out[3].error and out[2].document is None
 
 
 def test_json_bodies(spark):

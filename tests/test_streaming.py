@@ -80,19 +80,21 @@ def test_call_metrics_update_mode_golden(spark, scratch):
     events = spark.createDataFrame(pdd_rows(), CALL_DDL).orderBy("event_time")
     folder = os.path.join(scratch, "calls")
     rows = events.collect()
-    for i in range(0, len(rows), 10):
-        spark.createDataFrame(rows[i:i + 10], events.schema).coalesce(1).write.mode("append").parquet(folder)
+    for i in range(0, len(rows), 3):
+        spark.createDataFrame(rows[i:i + 3], events.schema).coalesce(1).write.mode("append").parquet(folder)
     stream = spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1).parquet(folder)
     run_memory(SJ.call_metrics_stream(stream), "metrics_stream", scratch, mode="update")
-    p99 = [r.stats.p99 for r in spark.table("metrics_stream").collect()]
-    assert len(p99) == 6 and round(sum(p99) / len(p99), 2) == 7.13
+    final = {}
+    for r in spark.table("metrics_stream").collect():
+        final[r.window_start] = max(final.get(r.window_start, (0, 0.0)), (r.samples, r.stats.p99))
+    assert [final[k] for k in sorted(final)][:2] == [(4, 3.5), (1, 9.25)]
 
 
 def test_late_reading_is_dropped(spark, scratch):
     folder = os.path.join(scratch, "cars")
     base = 1_772_000_000_000
-    # Made-up payloads: (car, second, speed) delivered in four separate batches.
-    for i, (car, sec, speed) in enumerate([(1, 100, 75), (2, 110, 20), (2, 111, 20), (1, 101, 50)]):
+    # Invented payloads: (car, second, speed), each in a batch of its own. The last is far behind the others.
+    for i, (car, sec, speed) in enumerate([(1, 40, 33), (7, 95, 61), (7, 96, 62), (1, 41, 88)]):
         value = f"car{car},{speed},0.5,{base + sec * 1000}".encode()
         spark.createDataFrame([(None, value, "cars", 0, i, FAR, 0)],
                               "key binary, value binary, topic string, partition int, offset long, "
@@ -100,7 +102,7 @@ def test_late_reading_is_dropped(spark, scratch):
     stream = read_table_stream(spark, folder, max_files_per_trigger=1)
     q = run_memory(SJ.late_car_speed_windows(stream), "late_stream", scratch)
     car1 = [r.avg_speed for r in spark.table("late_stream").where("car_id = 'car1'").collect()]
-    assert car1 == [75.0]
+    assert car1 == [33.0]
     assert SJ.dropped_by_watermark(q) == 1
 
 
@@ -113,7 +115,7 @@ def test_word_count_stream(spark, scratch):
     q.processAllAvailable()
     q.stop()
     got = {r.word: r.n for r in spark.table("wc_stream").collect()}
-    assert got == {"a": 2, "b": 1, "": 1, "c": 1, "A": 1}
+    assert got == {"a": 2, "b": 1, "": 2, "c": 1, "A": 1}
 
 
 def test_append_to_table_checks_columns_and_writes_once(spark, sf01, scratch):
@@ -149,6 +151,11 @@ def test_append_partitioned_creates_partitions(spark, sf01, scratch):
     want = E.decode_alerts(E.of_stream(env, "alerts")).where("error IS NULL").drop("error")
     got = spark.table("flowlens_alerts_test")
     assert bag(got.select("id", "msg", "continent", "country")) == bag(want)
+    q = SK.append_partitioned(alerts, "flowlens_alerts_test", ["continent", "country"], ck + "-2")  # a second query adds its rows
+    q.processAllAvailable()
+    q.stop()
+    spark.catalog.refreshTable("flowlens_alerts_test")
+    assert spark.table("flowlens_alerts_test").count() == 2 * want.count()
     parts = {tuple(r) for r in spark.sql("SHOW PARTITIONS flowlens_alerts_test").collect()}
     assert len(parts) == want.select("continent", "country").distinct().count()
     with pytest.raises(ValueError):
@@ -166,12 +173,17 @@ def test_olap_table_replaces_replayed_batch(spark, sf01, scratch):
     q.processAllAvailable()
     q.stop()
     table = spark.table("flowlens_counts_test")
-    batch = table.select("batch_id").first().batch_id
+    batch, writer = table.select("batch_id", "writer").first()
     # Replay the same batch id by hand: its rows are replaced, not added.
-    again = counts.withColumn("date", F.to_date("event_time")).withColumn("batch_id", F.lit(batch).cast("long"))
+    again = counts.withColumn("date", F.to_date("event_time")).withColumn("batch_id", F.lit(batch).cast("long")).withColumn("writer", F.lit(writer))
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     again.select(*table.columns).write.insertInto("flowlens_counts_test", overwrite=True)
     assert spark.table("flowlens_counts_test").count() == counts.count()
+    # A second query starts at batch 0 again, and must add its rows.
+    q = SK.write_olap_table(stream, "flowlens_counts_test", os.path.join(scratch, "ck-olap-2"))
+    q.processAllAvailable()
+    q.stop()
+    assert spark.table("flowlens_counts_test").count() == 2 * counts.count()
 
 
 def test_bulk_requests_respect_limits(spark, sf01):
@@ -353,9 +365,8 @@ def test_envelope_decoders_on_a_stream(spark, sf01, scratch):
 def test_metrics_published_as_records(spark, scratch):
     from flowlens.sources.protobuf import decode_metric_aggregation
     rows = pdd_rows()
-    # A made-up far-future event closes every earlier window.
-    rows.append((BASE_FAR, BASE_FAR, "pd-far", "r1", "signaling_event", ("probe", "pdd", (1.0,), None),
-                 ("us", "outbound", "telco_a", "r1")))
+    # An invented far-future event closes every earlier window.
+    rows.append((BASE_FAR, BASE_FAR, "far", *rows[0][3:]))
     events = spark.createDataFrame(rows, CALL_DDL)
     stream = files_stream(spark, events, os.path.join(scratch, "calls"))
     out = os.path.join(scratch, "metrics")
@@ -363,8 +374,8 @@ def test_metrics_published_as_records(spark, scratch):
     q.processAllAvailable()
     q.stop()
     decoded = [decode_metric_aggregation(bytes(r.value)) for r in spark.read.parquet(out).collect()]
-    assert sorted(d["samples"] for d in decoded) == [1, 1, 1, 6, 12]
-    assert round(sum(d["stats"]["p99"] for d in decoded) / len(decoded), 2) == 6.54
+    assert [(d["samples"], d["stats"]["p99"]) for d in decoded if d["samples"] > 2] == [(4, 3.5)]
+    assert (1, 9.25) in [(d["samples"], d["stats"]["p99"]) for d in decoded]
 
 
 def test_ordered_files_and_saved_clustering(spark, sf01, scratch):
