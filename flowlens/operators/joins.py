@@ -24,9 +24,10 @@ def pair_rides_fares(rides: DataFrame, fares: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_rides_fares(rides: DataFrame, fares: DataFrame, tolerance_seconds: float = 0.0) -> DataFrame:
+def reconcile_rides_fares(rides: DataFrame, fares: DataFrame, tolerance_seconds: float = 0.0, both_times: bool = False) -> DataFrame:
     """Pair START events with fares (equal ride id, start times at most ``tolerance_seconds``
-    apart) and report the rest as 'ride_only' or 'fare_only'. One row per ride id and status."""
+    apart) and report the rest as 'ride_only' or 'fare_only'. One row per ride id and status; with ``both_times`` one per match or lone row,
+    ``start_time`` being the ride's own time and ``fare_time`` the fare's."""
     r = rides.where(F.col("is_start")).dropDuplicates().select(
         F.col("ride_id").alias("r_id"), F.col("taxi_id").alias("r_taxi"), F.col("driver_id").alias("r_driver"),
         F.col("start_time").alias("r_start"), *RIDE_SIDE)
@@ -42,10 +43,11 @@ def reconcile_rides_fares(rides: DataFrame, fares: DataFrame, tolerance_seconds:
         F.coalesce("r_id", "f_id").alias("ride_id"),
         F.coalesce("r_taxi", "f_taxi").alias("taxi_id"),
         F.coalesce("r_driver", "f_driver").alias("driver_id"),
-        F.coalesce("r_start", "f_start").alias("start_time"),
+        *([F.col("r_start").alias("start_time"), F.col("f_start").alias("fare_time")] if both_times
+          else [F.coalesce("r_start", "f_start").alias("start_time")]),
         *RIDE_SIDE, *FARE_SIDE, status.alias("status"),
     )
-    return out.dropDuplicates(["ride_id", "status"])
+    return out if both_times else out.dropDuplicates(["ride_id", "status"])
 
 
 def asof_enrich(events: DataFrame, versions: DataFrame, key: str, ts: str, value: str, default: str,

@@ -4,6 +4,7 @@ density-based clustering and its exploratory histograms."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.distance import manhattan
 from ..operators import clustering as C
@@ -81,3 +82,18 @@ def neighbor_count_histogram(spark: SparkSession, data_dir: str, eps: float = EP
 def point_bounding_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum and maximum in every dimension."""
     return S.bounding_box(_points(spark, data_dir))
+
+
+#: Radius and core size at which the crowds of a city's points stand out.
+CROWD_EPS, CROWD_MIN_PTS = 25.0, 30
+
+
+def crowd_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density clusters of the crowded point set, at a radius where real clusters form."""
+    return C.dbscan(read_table(spark, data_dir, "crowd_points"), CROWD_EPS, CROWD_MIN_PTS)
+
+
+def crowd_neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points of the crowded set within 25 m of every point, and whether it stands alone."""
+    counts = S.neighbor_counts(read_table(spark, data_dir, "crowd_points"), CROWD_EPS)
+    return counts.select("point_id", "n", (F.col("n") == 1).alias("isolated"))

@@ -22,6 +22,12 @@ def reconcile_rides_fares(spark: SparkSession, data_dir: str, tolerance_seconds:
                                    tolerance_seconds)
 
 
+def reconcile_metered_fares(spark: SparkSession, data_dir: str, tolerance_seconds: float = 10.0) -> DataFrame:
+    """Reconciliation with fares timed by the taxi meters' own clocks, which are a few seconds off."""
+    return J.reconcile_rides_fares(read_table(spark, data_dir, "ride_events"), read_table(spark, data_dir, "meter_fares"),
+                                   tolerance_seconds, both_times=True)
+
+
 def trade_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades with the customer information valid at trade time."""
     return J.trade_enrichment(read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "customer_updates"))

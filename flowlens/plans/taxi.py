@@ -167,6 +167,11 @@ def popular_places(spark: SparkSession, data_dir: str, threshold: int = 20) -> D
     return places.select("lon", "lat", "window_end", "is_start", "n")
 
 
+def places_with_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells with at least two departures or arrivals per sliding 15-minute window."""
+    return popular_places(spark, data_dir, threshold=2)
+
+
 def popular_places_to_index(spark: SparkSession, data_dir: str, threshold: int = 20) -> DataFrame:
     """Popular places as search documents for the places index."""
     return R.place_documents(R.popular_places(_rides(spark, data_dir), threshold))
