@@ -227,14 +227,12 @@ def sketch_by_group(df: DataFrame, keys: Sequence[str], column: str, k: int = 51
                                  F.kll_sketch_agg_double(F.col(column).cast("double"), F.lit(k)).alias("sketch"))
 
 
-def merge_sketches(sketches: DataFrame, keys: Sequence[str], quantiles=(("median", 0.5),)) -> DataFrame:
-    """Merge stored sketches to coarser groups and read quantiles from the merged sketch."""
-    merged = sketches.groupBy(*keys).agg(F.sum("samples").alias("samples"), F.kll_merge_agg_double("sketch").alias("_sk"))
-    return merged.select(*keys, "samples",
-                         *[F.kll_sketch_get_quantile_double("_sk", F.lit(q)).alias(n) for n, q in quantiles])
-
-
-def metric_summary(df: DataFrame, keys: Sequence[str], column: str, splits: Sequence[float] = SPLITS) -> DataFrame:
-    """Exact rounded quantiles, moments and split-point histogram of ``column`` per group."""
-    return df.groupBy(*keys).agg(F.count(column).alias("samples"), *quantile_columns(column),
-                                 *moment_columns(column), *split_histogram_columns(column, splits))
+def pdd_trends(events: DataFrame) -> DataFrame:
+    """How the delay of every dimension set changes from day to day: the least-squares slope, in
+    seconds a day, through the daily means. A set with samples on one day only has no slope."""
+    samples = with_day(pdd_samples(events.where(F.col("event_time").isNotNull()), keep_without_id=True))
+    days = samples.groupBy(*DIMENSIONS, "day").agg(F.count(F.lit(1)).alias("_n"), F.sum("pdd").alias("_sum"))
+    slope = F.regr_slope(F.col("_sum") / F.col("_n"), F.unix_date("day").cast("double"))
+    return days.groupBy(*DIMENSIONS).agg(
+        F.sum("_n").alias("samples"), F.count(F.lit(1)).alias("days"), F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+        (F.sum("_sum") / F.sum("_n")).alias("mean"), F.when(F.count(F.lit(1)) > 1, slope).alias("trend"))

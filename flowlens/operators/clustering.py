@@ -77,6 +77,21 @@ def split_noise(points: DataFrame, labelled: DataFrame) -> tuple[DataFrame, Data
             joined.where(F.col("cluster") != NOISE))
 
 
+def cluster_profiles(points: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Size, core points, centre, extent and radius of every cluster of ``labelled`` (see ``dbscan``); noise has none."""
+    members = cut_lineage(labelled.where(F.col("cluster") != NOISE).join(points.select("point_id", "coords"), "point_id"))
+    axes = members.select("cluster", "kind", F.posexplode("coords").alias("axis", "x")).groupBy("cluster", "axis").agg(
+        F.count(F.lit(1)).alias("points"), F.count_if(F.col("kind") == "core").alias("cores"),
+        F.avg("x").alias("center"), F.min("x").alias("low"), F.max("x").alias("high"))
+    # One row per axis and cluster, so the lists are as short as a point's coordinates.
+    listed = F.sort_array(F.collect_list(F.struct("axis", "center", "low", "high")))
+    boxes = axes.groupBy("cluster").agg(F.max("points").alias("points"), F.max("cores").alias("cores"), listed.alias("_axes")).select(
+        "cluster", "points", "cores", *[F.col(f"_axes.{c}").alias(c) for c in ("center", "low", "high")])
+    reach = members.join(boxes.select("cluster", "center"), "cluster").groupBy("cluster").agg(
+        F.max(euclidean(F.col("coords"), F.col("center"))).alias("radius"))
+    return boxes.join(reach, "cluster")
+
+
 def dbscan_predict(model: DataFrame, probes: DataFrame, eps: float = 1e-4, min_pts: int = 3,
                    metric: Metric = euclidean, borders: bool = True, dense_threshold: int = 256) -> DataFrame:
     """Assign probes to clusters of a labelled model ``(point_id, coords, cluster)``.

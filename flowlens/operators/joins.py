@@ -83,3 +83,36 @@ def trade_enrichment(trades: DataFrame, customers: DataFrame) -> DataFrame:
     """Each distinct trade with the customer information valid at its time."""
     return asof_enrich(trades.dropDuplicates(), customers.dropDuplicates(), "customer_id", "ts",
                        "customer_info", "No customer info available")
+
+
+TRIP_FIELDS = ["taxi_id", "driver_id", "start_time", "passenger_cnt", "start_lon", "start_lat", "end_lon", "end_lat"]
+FARE_FIELDS = ["taxi_id", "driver_id", "start_time", "payment_type", "tip", "tolls", "total_fare"]
+
+
+def ride_ledger(rides: DataFrame, fares: DataFrame) -> DataFrame:
+    """Every ride once, with its start, end, duration and fare, and flags for what is missing.
+
+    The earliest START row, END row and fare of a ride count. All three are picked by one
+    aggregate over both tables, so rows are reduced before the only shuffle. Trip details
+    come from the START row, else from the END row; taxi, driver and start time else from the fare.
+    """
+    def earliest(time: str, fields: list[str]):
+        return F.struct(F.col(time).isNull().alias("late"), F.col(time).alias("at"), F.struct(*fields).alias("row"))
+
+    events = rides.select("ride_id", F.when(F.col("is_start"), earliest("start_time", TRIP_FIELDS)).alias("_start"),
+                          F.when(~F.col("is_start"), earliest("end_time", TRIP_FIELDS)).alias("_end"))
+    paid = fares.select("ride_id", earliest("start_time", FARE_FIELDS).alias("_fare"))
+    found = events.unionByName(paid, allowMissingColumns=True).groupBy("ride_id").agg(
+        *[F.min(c).alias(c) for c in ("_start", "_end", "_fare")])
+    has = {c: F.col(f"_{c}").isNotNull() for c in ("start", "end", "fare")}
+
+    def detail(name: str):
+        value = F.when(has["start"], F.col(f"_start.row.{name}")).when(has["end"], F.col(f"_end.row.{name}"))
+        return (value.otherwise(F.col(f"_fare.row.{name}")) if name in FARE_FIELDS else value).alias(name)
+
+    rows = found.select("ride_id", *[detail(c) for c in TRIP_FIELDS], F.col("_end.at").alias("end_time"),
+                        *[F.col(f"_fare.row.{c}").alias(c) for c in FARE_FIELDS[3:]],
+                        *[flag.alias(f"has_{c}") for c, flag in has.items()])
+    minutes = (F.unix_micros("end_time") - F.unix_micros("start_time")) / F.lit(60_000_000.0)
+    return rows.select("ride_id", "taxi_id", "driver_id", "start_time", "end_time", minutes.alias("minutes"), *TRIP_FIELDS[4:],
+                       "passenger_cnt", *FARE_FIELDS[3:], "has_start", "has_end", "has_fare")

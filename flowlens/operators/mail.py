@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import STOP_WORDS, mail_month, sender_address, split_on_spaces, tokenize
+from .graph import connected_components
 
 
 def distinct_mails(mails: DataFrame, *columns: str) -> DataFrame:
@@ -50,6 +51,22 @@ def reply_graph(mails: DataFrame, bots: Sequence[str] = ()) -> DataFrame:
     return pairs.groupBy("replier", "author").agg(F.count(F.lit(1)).alias("n"))
 
 
+def mail_threads(mails: DataFrame) -> DataFrame:
+    """Discussion threads: mails joined by chains of replies, with the mail that opened each, its subject,
+    the numbers of mails and people, and the first and last time. Replies to unknown mails link nothing."""
+    rows = distinct_mails(mails, "sent", "sender", "subject", "reply_to").where(F.col("message_id").isNotNull())
+    replies = rows.where(F.col("reply_to").isNotNull() & ~F.col("reply_to").isin("null", "")).select(
+        F.col("message_id").alias("src"), F.col("reply_to").alias("dst"))
+    links = replies.join(rows.select(F.col("message_id").alias("dst")), "dst", "left_semi")
+    threads = connected_components(links).withColumnRenamed("node", "message_id")
+    placed = rows.join(threads, "message_id", "left").withColumn("_thread", F.coalesce("component", "message_id"))
+    first = F.min(F.struct(F.col("sent").isNull().alias("late"), "sent", "message_id", "subject"))
+    return placed.groupBy("_thread").agg(
+        first.alias("_first"), F.count_distinct("message_id").alias("mails"), F.count_distinct(sender_address("sender")).alias("people"),
+        F.min("sent").alias("first_sent"), F.max("sent").alias("last_sent"),
+    ).select(F.col("_first.message_id").alias("opener"), F.col("_first.subject").alias("subject"), "mails", "people", "first_sent", "last_sent")
+
+
 def member_of_the_month(mails: DataFrame, bots: Sequence[str] = ()) -> DataFrame:
     """Each month's most active non-bot sender; all ties kept."""
     counts = exclude_senders(month_sender(distinct_mails(mails, "sent", "sender")), bots)

@@ -23,6 +23,17 @@ def average_speed(cars: DataFrame) -> DataFrame:
     return cars.groupBy("car_id").agg(F.avg(F.col("speed").cast("double")).alias("avg_speed"), F.count(F.lit(1)).alias("n"))
 
 
+def car_board(cars: DataFrame) -> DataFrame:
+    """Per car the number of readings, top and mean speed, mean acceleration, and the newest reading
+    (ties: the fastest, then the largest acceleration). Neither order nor lateness matters."""
+    last = F.max(F.struct("ts", "speed", "acceleration"))
+    board = cars.groupBy("car_id").agg(
+        F.count(F.lit(1)).alias("readings"), F.max("speed").alias("max_speed"), F.avg("speed").alias("avg_speed"),
+        F.avg("acceleration").alias("avg_acceleration"), last.alias("_last"))
+    return board.select("car_id", "readings", "max_speed", "avg_speed", "avg_acceleration", F.col("_last.ts").alias("last_ts"),
+                        F.col("_last.speed").alias("last_speed"), F.col("_last.acceleration").alias("last_acceleration"))
+
+
 def fast_cars(cars: DataFrame, min_speed: float = 70) -> DataFrame:
     """Events strictly faster than ``min_speed``."""
     return cars.where(F.col("speed") > min_speed)

@@ -48,6 +48,11 @@ def merge_pdd_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.merge_pdd_sketches(C.pdd_sketches(_events(spark, data_dir)))
 
 
+def pdd_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rise or fall of the PDD of every dimension set from day to day."""
+    return C.pdd_trends(_events(spark, data_dir))
+
+
 def event_window_labels(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
     """Reporting window and label of every call event."""
     return C.event_window_labels(_events(spark, data_dir), minutes)

@@ -30,6 +30,11 @@ def average_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.average_speed(well_formed_cars(_messages(spark, data_dir)))
 
 
+def live_car_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fleet's board after all messages (see ``streaming.jobs.live_car_board`` for the running form)."""
+    return T.car_board(well_formed_cars(_messages(spark, data_dir)))
+
+
 def car_speed_windows(spark: SparkSession, data_dir: str, size: str = "4 seconds") -> DataFrame:
     """Mean speed per car over tumbling 4-second event-time windows."""
     return T.speed_windows(well_formed_cars(_messages(spark, data_dir)), size)

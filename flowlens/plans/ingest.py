@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import envelopes as E
+from ..sources.rejects import rejected_payloads
 from ..tables import read_table
 
 
@@ -33,6 +34,18 @@ def avro_envelopes_to_index(spark: SparkSession, data_dir: str, index: str = "us
     return E.index_documents(docs, index, doc_type)
 
 
+def ingest_feeds_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the search index holds after all document feeds: the newest version of each document."""
+    return E.newest_documents(_envelopes(spark, data_dir), {
+        "employees": (E.csv_to_documents, "employees", "doc"), "activity": (E.json_to_documents, "", ""),
+        "users": (E.avro_to_documents, "users", "doc")})
+
+
+def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payload that a decoder rejects, with its feed, origin and reason."""
+    return rejected_payloads(_envelopes(spark, data_dir), read_table(spark, data_dir, "car_messages"))
+
+
 def route_static(spark: SparkSession, data_dir: str, index: str | None = None, doc_type: str | None = None) -> DataFrame:
     """Every event to the configured index and type."""
     return E.route_static(_envelopes(spark, data_dir), index, doc_type)

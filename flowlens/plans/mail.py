@@ -37,6 +37,11 @@ def reply_graph(spark: SparkSession, data_dir: str, bots=REPLY_BOTS) -> DataFram
     return M.reply_graph(_mails(spark, data_dir), bots)
 
 
+def mail_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every discussion thread of the archive with its opener, span and size."""
+    return M.mail_threads(_mails(spark, data_dir))
+
+
 def member_of_the_month(spark: SparkSession, data_dir: str, bots=MEMBER_BOTS) -> DataFrame:
     """Most active non-bot sender per month, ties kept."""
     return M.member_of_the_month(_mails(spark, data_dir), bots)

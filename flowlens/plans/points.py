@@ -93,6 +93,11 @@ def crowd_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.dbscan(read_table(spark, data_dir, "crowd_points"), CROWD_EPS, CROWD_MIN_PTS)
 
 
+def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, centre, extent and radius of every density cluster of the crowded point set."""
+    return C.cluster_profiles(read_table(spark, data_dir, "crowd_points"), crowd_clusters(spark, data_dir))
+
+
 def crowd_neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points of the crowded set within 25 m of every point, and whether it stands alone."""
     counts = S.neighbor_counts(read_table(spark, data_dir, "crowd_points"), CROWD_EPS)

@@ -38,6 +38,16 @@ def working_time_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.working_time_monitor(valid_trips(read_table(spark, data_dir, "trip_lines")))
 
 
+def driver_shift_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A statement per driver shift: trips, driving time, takings and breaches of the working-time rule."""
+    return S.shift_statement(valid_trips(read_table(spark, data_dir, "trip_lines")))
+
+
+def ride_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rides of the event and fare tables, each once, with what is missing."""
+    return J.ride_ledger(read_table(spark, data_dir, "ride_events"), read_table(spark, data_dir, "ride_fares"))
+
+
 def travel_time_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted travel minutes of every cleansed ride at its start."""
     return S.travel_time_prediction(read_table(spark, data_dir, "ride_events"))

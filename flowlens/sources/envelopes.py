@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -219,9 +220,9 @@ def avro_to_documents(envelopes: DataFrame) -> DataFrame:
         "*", F.col("_u.document").alias("document"), F.col("_u.error").alias("error")).drop("_u")
 
 
-def decode_alerts(envelopes: DataFrame) -> DataFrame:
+def decode_alerts(envelopes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Alert lines of at least four comma-separated fields with an integer first field:
-    id, msg, continent, country (extra fields ignored); others get ``error``."""
+    id, msg, continent, country (extra fields ignored); others get ``error``. ``keep`` columns are copied."""
     parts = F.split(F.col("body").cast("string"), ",", -1)
     df = envelopes.withColumn("_f", parts)
     first = F.get(F.col("_f"), 0)
@@ -233,7 +234,7 @@ def decode_alerts(envelopes: DataFrame) -> DataFrame:
     df = df.withColumn("_e", first_error(*checks))
     ok = F.col("_e").isNull()
     return df.select(
-        F.when(ok, ident).alias("id"),
+        *keep, F.when(ok, ident).alias("id"),
         F.when(ok, F.get(F.col("_f"), 1)).alias("msg"),
         F.when(ok, F.get(F.col("_f"), 2)).alias("continent"),
         F.when(ok, F.get(F.col("_f"), 3)).alias("country"),
@@ -245,3 +246,27 @@ def index_documents(decoded: DataFrame, index: str | None, doc_type: str | None,
                     columns: Sequence[str] = ("index", "doc_type", "doc_id", "document", "error")) -> DataFrame:
     """Routing plus document and error, the shape the search sink takes."""
     return decoded.select(*routing_columns(index, doc_type), "document", "error").select(*columns)
+
+
+def accepted_by_index(index) -> Column:
+    """Whether a search index takes a document for the index of this name: not blank, no upper-case letter."""
+    return F.coalesce(index.rlike(r"\S") & ~index.rlike(r"\p{Lu}"), F.lit(False))
+
+
+def newest_documents(envelopes: DataFrame, feeds: dict[str, tuple]) -> DataFrame:
+    """``stream, index, doc_type, doc_id, sent_ms, document``: what an index holds after all ``feeds``.
+
+    ``feeds`` maps a stream name to its decoder and its default index and type. Of documents with
+    the same index, type and id the one sent last stays, a missing or malformed ``timestamp``
+    header counting as earliest; documents without an id are all kept.
+    """
+    sent = F.when(header("timestamp").rlike(INTEGER_TEXT), header("timestamp").try_cast("long"))
+    parts = [
+        decode(of_stream(envelopes, name)).select(F.lit(name).alias("stream"), *routing_columns(index, doc_type), sent.alias("sent_ms"), "document")
+        for name, (decode, index, doc_type) in feeds.items()
+    ]
+    docs = reduce(DataFrame.unionByName, parts).where(F.col("document").isNotNull() & accepted_by_index(F.col("index")))
+    newest = docs.where("doc_id IS NOT NULL").groupBy("index", "doc_type", "doc_id").agg(
+        F.max(F.struct("sent_ms", "stream", "document")).alias("_last"))
+    return newest.select("_last.stream", "index", "doc_type", "doc_id", "_last.sent_ms", "_last.document").unionByName(
+        docs.where("doc_id IS NULL"))

@@ -27,6 +27,7 @@ from ..operators import rides as R
 from ..operators import telemetry as T
 from ..sources.cars import decode_car_messages
 from ..sources.protobuf import encode_metric_aggregations
+from ..sources.rejects import rejected_payloads
 from ..sources.trips import valid_trips
 from .ordered_state import process_in_event_time_order
 from .sinks import SinkSpec, to_topic_records, write_fanout, write_topic
@@ -425,3 +426,32 @@ def travel_time_prediction_stream(rides: DataFrame, delay: str = RIDE_DISORDER)
 def topic_payloads(df: DataFrame, topic: str, key: str | None, value: str) -> DataFrame:
     """Key/value records for a topic (re-exported for callers composing their own sinks)."""
     return to_topic_records(df, topic, key, value)
+
+
+def live_car_board(messages: DataFrame, checkpoint: str, folder: str, trigger: dict | None = None):
+    """Keep the fleet's board: every batch adds the new rows of the cars it heard from to ``folder``.
+
+    Running figures live in checkpointed state, so a restart counts no message twice; a batch
+    written again repeats rows that ``read_board`` folds together.
+    """
+    cars = decode_car_messages(messages).where("error IS NULL")
+
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        changed.withColumn("revision", F.lit(batch_id).cast("long")).write.mode("append").parquet(folder)
+
+    writer = T.car_board(cars).writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def read_board(board: DataFrame, key: str = "car_id") -> DataFrame:
+    """The newest revision of every row of a board."""
+    columns = [c for c in board.columns if c not in (key, "revision")]
+    return board.groupBy(key).agg(F.max_by(F.struct(*columns), "revision").alias("_row")).select(key, "_row.*")
+
+
+def quarantine_rejects(envelopes: DataFrame, car_messages: DataFrame, checkpoint: str, folder: str, trigger: dict | None = None):
+    """Store every payload that a decoder rejects in ``folder``, by feed, while the feeds run on. The file
+    sink's log keeps a restart from adding rejects twice; count them with ``groupBy("feed").count()``."""
+    writer = rejected_payloads(envelopes, car_messages).writeStream.partitionBy("feed").format("parquet").option(
+        "path", folder).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()

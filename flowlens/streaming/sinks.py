@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, MapType, StringType, StructField, StructType
 
+from ..session import cut_lineage
 from .sources import TOPIC_RECORD_SCHEMA
 
 
@@ -141,10 +142,12 @@ def append_partitioned(df: DataFrame, table: str, partition_cols: Sequence[str],
                        trigger: dict | None = None) -> StreamingQuery:
     """Append a stream to a table partitioned by ``partition_cols``; partitions appear on demand.
 
-    The table is created when absent (``auto_create``). Each micro-batch is written once
-    (its id is recorded with that of the query, so a replayed batch is skipped) in
-    files of at most ``max_rows_per_commit`` rows. With ``auto_create=False`` rows for
-    partitions that do not exist yet are dropped.
+    The table is created when absent (``auto_create``). Its column ``written_by`` names the query
+    and micro-batch of each row; an existing table needs it too. Only the first batch after a
+    start can be a replay: of that one, just the rows that aren't in the table yet are added, so
+    a crash at any point neither loses nor repeats rows. Files hold at most
+    ``max_rows_per_commit`` rows. With ``auto_create=False`` rows for partitions that do not
+    exist yet go to the table ``<table>_rejects`` instead.
     """
     check_partition_columns(df, partition_cols)
     spark = df.sparkSession
@@ -152,24 +155,38 @@ def append_partitioned(df: DataFrame, table: str, partition_cols: Sequence[str],
     if not spark.catalog.tableExists(table):
         if not auto_create:
             raise ValueError(f"table {table} does not exist")
-        layout = StructType([df.schema[c] for c in (*data_cols, *partition_cols)])
+        layout = StructType([*(df.schema[c] for c in data_cols), StructField("written_by", StringType()),
+                             *(df.schema[c] for c in partition_cols)])
         spark.createDataFrame([], layout).write.partitionBy(*partition_cols).saveAsTable(table)
     else:
-        check_columns(df, spark.table(table).columns)
-    done_table = f"{table}_committed_batches"
+        check_columns(df.withColumn("written_by", F.lit("")), spark.table(table).columns)
     writer_id = _writer_id(checkpoint)
+    started = False
+
+    def add(rows: DataFrame, target: str) -> None:
+        session = rows.sparkSession
+        if not session.catalog.tableExists(target):
+            rows.limit(0).write.partitionBy(*partition_cols).saveAsTable(target)
+        session.catalog.refreshTable(target)
+        rows = rows.select(*session.table(target).columns)
+        if not started:
+            mark = rows.select("written_by").first()
+            if mark:
+                # Written out first: a table can't be read while rows are added to it.
+                rows = cut_lineage(rows.exceptAll(session.table(target).where(F.col("written_by") == mark[0])))
+        rows.write.option("maxRecordsPerFile", max_rows_per_commit).insertInto(target)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        if session.catalog.tableExists(done_table) and not session.table(done_table).where(
-                (F.col("writer") == writer_id) & (F.col("batch_id") == batch_id)).isEmpty():
-            return
-        rows = batch.select(*session.table(table).columns)
+        nonlocal started
+        rows = batch.withColumn("written_by", F.lit(f"{writer_id}/{batch_id}"))
         if not auto_create:
-            known = session.table(table).select(*partition_cols).distinct()
-            rows = rows.join(known, list(partition_cols), "left_semi").select(*session.table(table).columns)
-        rows.write.option("maxRecordsPerFile", max_rows_per_commit).insertInto(table)
-        session.createDataFrame([(writer_id, batch_id)], "writer string, batch_id long").write.mode("append").saveAsTable(done_table)
+            batch.sparkSession.catalog.refreshTable(table)
+            known = cut_lineage(batch.sparkSession.table(table).select(*partition_cols).distinct())
+            same = [rows[c].eqNullSafe(known[c]) for c in partition_cols]
+            add(rows.join(known, same, "left_anti"), f"{table}_rejects")
+            rows = rows.join(known, same, "left_semi")
+        add(rows, table)
+        started = True
 
     writer = df.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(writer, trigger).start()

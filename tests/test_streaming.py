@@ -162,6 +162,36 @@ def test_append_partitioned_creates_partitions(spark, sf01, scratch):
         SK.check_partition_columns(alerts.withColumn("tags", F.array("msg")), ["tags"])
 
 
+def test_append_partitioned_completes_a_batch_cut_short(spark, scratch):
+    # A crash is staged: the commit of the batch is taken back, and one of its rows was never written.
+    for name in ("flowlens_cut_test", "flowlens_cut_test_rejects"):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    folder, ck = os.path.join(scratch, "cut"), os.path.join(scratch, "ck-cut")
+    rows = [(1, "a"), (1, "a"), (2, "a"), (3, "b"), (4, None)]
+    spark.createDataFrame(rows, "id int, place string").coalesce(1).write.parquet(folder)
+    stream = read_table_stream(spark, folder)
+
+    def run(**options):
+        q = SK.append_partitioned(stream, "flowlens_cut_test", ["place"], options.pop("checkpoint", ck), **options)
+        q.processAllAvailable()
+        q.stop()
+        spark.catalog.refreshTable("flowlens_cut_test")
+        return sorted(tuple(r) for r in spark.table("flowlens_cut_test").select("id", F.coalesce("place", F.lit("-"))).collect())
+
+    want = sorted((i, p or "-") for i, p in rows)
+    assert run() == want
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(ck, "commits", name))
+    assert run() == want
+    spark.sql("ALTER TABLE flowlens_cut_test DROP PARTITION (place = 'b')")
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(ck, "commits", name))
+    assert run() == want
+    spark.sql("ALTER TABLE flowlens_cut_test DROP PARTITION (place = 'b')")
+    assert len(run(checkpoint=ck + "-2", auto_create=False)) == 2 * 4
+    assert [r.id for r in spark.table("flowlens_cut_test_rejects").collect()] == [3]
+
+
 def test_olap_table_replaces_replayed_batch(spark, sf01, scratch):
     spark.sql("DROP TABLE IF EXISTS flowlens_counts_test")
     m = read_table(spark, sf01, "measures")
