@@ -27,9 +27,6 @@ from flowlens.session import cut_lineage
 
 #: Texts at least this similar are linked.
 SIMILARITY = 0.8
-#: An estimate from 100 registers is off by 0.04 in the standard case; pairs this much below the
-#: threshold, three times that, aren't compared exactly.
-MARGIN = 0.12
 
 #: Consecutive words of a shingle.
 SHINGLE_WORDS = 5
@@ -156,18 +153,16 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, lis
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Band hashes and one byte per register; texts without words have none."""
+    """Band hashes; texts without words have none."""
     for keys, texts in _chunks(batches):
         found = signatures(*shingles(texts), len(texts))
         some = found.any(1)
         band = np.zeros((len(texts), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for row in range(ROWS):
             band = scramble(band * np.uint64(_BASE) + found[:, row::ROWS])
-        short = scramble(found).astype(np.uint8)
         yield pa.RecordBatch.from_arrays([
             pa.array(keys[some]), pa.array(list(band[some].astype(np.int64)), pa.list_(pa.int64())),
-            pa.array([row.tobytes() for row in short[some]], pa.binary()),
-        ], ["key", "bands", "signature"])
+        ], ["key", "bands"])
 
 
 def _collect_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,33 +185,38 @@ def _verify(threshold: float):
 
 
 def _link_groups(threshold: float):
-    """Links that join the groups of one block of a bucket, found most similar first."""
+    """Links that join the groups of one block of a bucket."""
 
     def link(table: pa.Table) -> pa.Table:
-        keys, groups = table["key"].to_numpy(), table["component"].to_numpy()
-        registers = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(len(keys), REGISTERS)
-        sets = table["shingles"].to_pylist()
-        parent = {g: g for g in groups.tolist()}
-
-        def root(g):
-            while parent[g] != g:
-                parent[g] = g = parent[parent[g]]
-            return g
-
-        # Texts that share several bands meet in several buckets; the first of these compares them.
-        band, pairs = table["band"][0].as_py(), []
-        for i in range(1, len(keys)):
-            equal = registers[:i] == registers[i]
-            alike = equal.mean(1)
-            near = np.flatnonzero((alike >= threshold - MARGIN) & (groups[:i] != groups[i]))
-            near = near[equal[near].reshape(-1, BANDS, ROWS).all(2).argmax(1) == band]
-            pairs += zip((-alike[near]).tolist(), near.tolist(), [i] * len(near))
-        links = []
-        for _, i, j in sorted(pairs):
-            a, b = root(groups[i]), root(groups[j])
-            if a != b and similarity(np.frombuffer(sets[i], np.uint64), np.frombuffer(sets[j], np.uint64)) >= threshold:
-                parent[a] = b
-                links.append((groups[i], groups[j]))
+        groups = table["component"].to_numpy()
+        # The largest group comes first: its members needn't be compared with each other.
+        _, number, members = np.unique(groups, return_inverse=True, return_counts=True)
+        table = table.take(pa.array(np.lexsort((number, -members[number]))))
+        groups, band = table["component"].to_numpy(), table["band"][0].as_py()
+        bands = np.array(table["bands"].to_pylist(), np.int64)
+        sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
+        ends = np.cumsum([len(x) for x in sets])
+        starts = ends - [len(x) for x in sets]
+        flat = np.concatenate(sets)
+        names, place = np.unique(flat >> np.uint64(COUNT_BITS), return_inverse=True)
+        weight = (flat & np.uint64((1 << COUNT_BITS) - 1)).astype(np.float64)
+        share = weight / np.repeat(np.add.reduceat(weight, starts), ends - starts)
+        own, root, links = np.zeros(len(names)), groups.copy(), []
+        for i in range(1, len(groups)):
+            other = np.flatnonzero(root[:i] != root[i])
+            # Texts that share several bands meet in several buckets; the first of these compares them.
+            other = other[(bands[other] == bands[i]).argmax(1) == band]
+            if not len(other):
+                continue
+            # Two texts are never more similar than the sum of the smaller shares of their common shingles.
+            mine = slice(starts[i], ends[i])
+            own[place[mine]] = share[mine]
+            most = np.add.reduceat(np.minimum(share[:starts[i]], own[place[:starts[i]]]), starts[:i])[other]
+            own[place[mine]] = 0
+            for j in other[np.argsort(-most)][: np.count_nonzero(most >= threshold - 1e-9)]:
+                if root[i] != root[j] and similarity(sets[i], sets[j]) >= threshold:
+                    links.append((groups[i], groups[j]))
+                    root[root == root[j]] = root[i]
         return pa.table({"src": pa.array([a for a, _ in links], pa.int64()), "dst": pa.array([b for _, b in links], pa.int64())})
 
     return link
@@ -225,8 +225,8 @@ def _link_groups(threshold: float):
 def near_duplicate_groups(docs: DataFrame, text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
     """``(key, component)`` for the texts that have near-duplicates; a text's key is ``xxhash64`` of it."""
     texts = docs.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("key"), F.col(text).cast("binary").alias("text"))
-    signed = texts.mapInArrow(_sign, "key long, bands array<bigint>, signature binary")
-    signed = cut_lineage(signed.groupBy("key").agg(F.first("bands").alias("bands"), F.first("signature").alias("signature")))
+    signed = texts.mapInArrow(_sign, "key long, bands array<bigint>")
+    signed = cut_lineage(signed.groupBy("key").agg(F.first("bands").alias("bands")))
     members = signed.select("key", F.posexplode("bands").alias("band", "bucket"))
     leaders = members.groupBy("bucket").agg(
         F.min(F.struct(F.xxhash64("key", "bucket").alias("draw"), "key"))["key"].alias("leader"), F.count(F.lit(1)).alias("size")
@@ -253,7 +253,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", threshold: float
         placed.join(several, "bucket").withColumn("_block", block)
         .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select("band", "bucket", F.least("_block", "_other").alias("_i"), F.greatest("_block", "_other").alias("_j"), "key", "component")
-        .join(signed.select("key", "signature"), "key").join(sets, "key")
+        .join(signed, "key").join(sets, "key")
     )
     more = apart.groupBy("bucket", "_i", "_j").applyInArrow(_link_groups(threshold), "src long, dst long")
     joined = connected_components(cut_lineage(more.distinct())).select(F.col("node").alias("_old"), F.col("component").alias("_new"))

@@ -267,6 +267,17 @@ def test_near_duplicate_classes(spark, odd_docs):
     assert near_duplicates.label_near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("seed, version", [(7340, 22), (11494, 21)])
+def test_similar_texts_meet_only_beside_a_stranger(spark, seed, version):
+    """The one bucket of the first two texts is led by the third, which is like neither."""
+    def variant(version, step):
+        return " ".join(f"w{seed}x{i}" + (f"v{version}" if step and i % step == step // 2 else "") for i in range(150))
+
+    docs = spark.createDataFrame([(1, variant(0, 0)), (2, variant(1, 16)), (3, variant(version, 9))], "doc_id int, text string")
+    classes = {r.doc_id: r.class_id for r in near_duplicates.label_near_duplicates(docs, threshold=0.5).collect()}
+    assert classes == {1: 1, 2: 1, 3: 3}
+
+
 def test_signatures_estimate_similarity():
     words = sentence(80, 400).split()
     texts = [" ".join(words).encode(), " ".join(words[:330] + sentence(81, 70).split()).encode(), b"na na na na na na na na"]
