@@ -20,8 +20,11 @@ DATE = r"(?<![\d.-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d
 IP_ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)"
 CARD = r"(?<![\dA-Za-z])\d(?:[ -]?\d){12,18}(?![\dA-Za-z])"
 SOCIAL = r"(?<![\dA-Za-z-])\d{3}-\d\d-\d{4}(?![\dA-Za-z-])"
-PHONE = r"(?<![\dA-Za-z])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\dA-Za-z])"
-ANY_VALUE = "|".join((EMAIL, DATE, IP_ADDRESS, CARD, SOCIAL, PHONE))
+LOCAL_PHONE = r"(?<![\dA-Za-z])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\dA-Za-z])"
+#: Values known by their form alone. No other number starts with one or runs into one.
+OWN_FORM = "|".join((DATE, IP_ADDRESS, SOCIAL, LOCAL_PHONE))
+#: Neighbouring digit groups, which can hold cards beside other numbers.
+DIGIT_RUN = rf"(?<![\dA-Za-z])\d(?:[ -]?(?!{OWN_FORM})\d){{12,}}+[A-Za-z]*+"
 #: Every value holds one of these, which are quicker to look for.
 HINT = r"@|\d[ .()-]{0,2}\d[ .()-]{0,2}\d"
 
@@ -90,6 +93,37 @@ def _put_back(written: Column, digits: Column) -> Column:
     ).otherwise(F.substring(written, i, F.lit(1)))), "")
 
 
+def _cards(text: Column) -> Column:
+    """The valid card numbers in ``text`` as they are written, longest first.
+
+    Any groups of digits can be a card if they are all that stands there. Part of a longer row of numbers is
+    one only if no group but the last has fewer than four digits, as chance makes every tenth number valid.
+    """
+    def within(run: Column) -> Column:
+        parts = F.concat(*(
+            F.regexp_extract_all(run, F.lit(rf"(?=((?<![\dA-Za-z])\d(?:[ -]?\d){{{n - 1}}}(?![\dA-Za-z])))"), 1) for n in range(19, 12, -1)
+        ))
+        return F.transform(F.array(F.regexp_extract_all(run, F.lit(f"({CARD})"), 1)), lambda whole: F.filter(
+            parts, lambda x: (~x.rlike(r"(?:^|[ -])\d{1,3}[ -]") | F.array_contains(whole, x)) & is_card(F.regexp_replace(x, "[^0-9]", ""))
+        ))[0]
+
+    runs = F.filter(F.regexp_extract_all(text, F.lit(f"{EMAIL}|{OWN_FORM}|({DIGIT_RUN})"), 1), lambda x: x != "")
+    found = F.array_distinct(F.flatten(F.transform(runs, within)))
+    return F.array_sort(found, lambda a, b: F.length(b) - F.length(a))
+
+
+def _any_value(checked: Column) -> Column:
+    """A pattern of all values in a text whose valid numbers are ``checked``."""
+    def pattern(known: str) -> str:
+        # Phone numbers, and numbers that only look like cards, end where a surer value starts.
+        digit = rf"(?!{known})\d"
+        phone = rf"(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ .-]?|\d{{2,4}}[ .-]){digit}\d{{2,3}}[ .-]{digit}\d{{2,3}}"
+        return rf"{EMAIL}|{known}|(?<![\dA-Za-z])(?:\d{{4}}(?:[ -]{digit}\d{{3}}){{3}}(?![\dA-Za-z])|{phone}(?![\dA-Za-z]))"
+
+    numbers = F.concat(F.lit(r"(?<![\dA-Za-z])(?:"), F.array_join(checked, "|"), F.lit(r")(?![\dA-Za-z])"))
+    return F.when(F.size(checked) > 0, F.replace(F.lit(pattern(f"{OWN_FORM}|<numbers>")), F.lit("<numbers>"), numbers)).otherwise(pattern(OWN_FORM))
+
+
 def _new_card(digits: Column, key: str) -> Column:
     body = permute_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
     return F.transform(F.array(body), lambda b: F.concat(b, ((10 - _luhn_sum(b, 1) % 10) % 10).cast("string")))[0]
@@ -143,7 +177,7 @@ def _new_mail(mail: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value found by ``ANY_VALUE``; a value that fails its checks stays."""
+    """The pseudonym of one value; a value that fails its checks stays."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     return (
         F.when(value.contains("@"), _new_mail(value, key))
@@ -161,10 +195,11 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     ``n_replaced`` is replaced. ``key`` decides the pseudonyms: keep it secret, and use the same one
     for all tables whose values should stay linked.
     """
-    found = F.when(F.col(text).rlike(HINT), F.regexp_extract_all(text, F.lit(f"({ANY_VALUE})"), 1))
-    rows = docs.drop("n_replaced").withColumn("_found", found)
+    rows = docs.drop("n_replaced").withColumn("_checked", F.when(F.col(text).rlike(HINT), _cards(F.col(text))))
+    rows = rows.withColumn("_values", F.when(F.col("_checked").isNotNull(), _any_value(F.col("_checked"))))
+    rows = rows.withColumn("_found", F.regexp_extract_all(text, "_values", F.lit(0)))
     rows = rows.withColumn("_new", F.when(F.size("_found") > 0, F.transform("_found", lambda v: pseudonym(v, key))))
-    gaps = F.split(text, ANY_VALUE, -1)
+    gaps = F.split(text, F.col("_values"), -1)
     # Text between the values and their pseudonyms, in turn.
     woven = F.array_join(F.flatten(F.zip_with(gaps, "_new", lambda gap, new: F.array(gap, F.coalesce(new, F.lit(""))))), "")
     changed = F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda x: x))

@@ -127,6 +127,24 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert (got[7].text, got[8].text, got[9].text) == (None, "", "year 1987, 12 eggs") and got[9].n_replaced == 0
 
 
+def test_pseudonyms_of_neighbouring_values(spark):
+    # Made-up numbers; each part in brackets is a personal value, the rest has to stay.
+    marked = [
+        "[123-45-6789] 2024", "[415-555-0100] [2024-01-15]", "[123-45-6789] [987-65-4321]", "[4539 5787 6362 1486] [10.0.0.1]",
+        "[4539578763621486] 2024", "2024 [4539 5787 6362 1486]", "2024 [415-555-0100]", "[4539 5787 6362 1486] [4539-5787-6362-1486]",
+        "[415-555-0100] [415-555-0101] [415 555 0102]", "[415-555-0100] [4539 5787 6362 1486]", "4539 5787 6362 1487",
+        "[+1 415-555-0100] [10.0.0.1]", "[4539 5787 6362 1486] [123-45-6789]", "1 2 3 [4539578763621486] 5 6",
+    ]
+    rows = [(i, re.sub(r"[][]", "", m)) for i, m in enumerate(marked)]
+    got = {r.id: r for r in pseudonyms.pseudonymize(spark.createDataFrame(rows, "id int, text string"), "key").collect()}
+    for i, m in enumerate(marked):
+        parts = re.split(r"\[(.*?)\]", m)
+        form = "".join(f"({re.sub('[0-9]+' if '.' in p else '[0-9]', lambda d: '[0-9]+' if '.' in p else '[0-9]', re.escape(p))})" if k % 2 else re.escape(p) for k, p in enumerate(parts))
+        new = re.fullmatch(form, got[i].text)
+        assert new and all(a != b for a, b in zip(new.groups(), parts[1::2])), (m, got[i].text)
+        assert got[i].n_replaced == len(parts) // 2, (m, got[i].text)
+
+
 def test_digit_and_date_pseudonyms_are_permutations(spark):
     for width in (1, 3, 4):
         numbers = spark.range(10**width).select(pseudonyms.permute_digits(F.lpad(F.col("id").cast("string"), width, "0"), "k").alias("p"))
