@@ -133,6 +133,9 @@ def nearest_neighbor_distance(points: DataFrame, metric: Metric = euclidean, sta
                               grid_dims: int = 2, growth: float = 3.0) -> DataFrame:
     """Exact distance from each point to its nearest other point (null for a lone point).
 
+    A point with a NaN coordinate is at distance NaN from all others, which therefore never
+    have it as their nearest.
+
     Points sharing their coordinates with another point are at distance 0 and are settled
     by one aggregate over the coordinates, so a large group of copies never meets itself
     pair by pair. The others search the distinct coordinates in rounds: round k looks within
@@ -141,12 +144,16 @@ def nearest_neighbor_distance(points: DataFrame, metric: Metric = euclidean, sta
     first radius is an eighth of the mean spacing of the bounding box unless given, so points
     in dense clusters resolve early among few candidates.
     """
-    pts = points.select("point_id", "coords")
+    everyone = points.select("point_id", "coords")
+    nowhere = F.coalesce(F.exists("coords", F.isnan), F.lit(False))
+    unplaced = everyone.where(nowhere).select("point_id", F.lit(float("nan")).alias("distance"))
+    pts = everyone.where(~nowhere)
     stats = pts.select(F.count(F.lit(1)).alias("n"),
                        F.min(F.get("coords", 0)).alias("x0"), F.max(F.get("coords", 0)).alias("x1"),
                        F.min(F.get("coords", 1)).alias("y0"), F.max(F.get("coords", 1)).alias("y1")).first()
     if stats["n"] <= 1:
-        return pts.select("point_id", F.lit(None).cast("double").alias("distance"))
+        alone = len(everyone.take(2)) < 2
+        return everyone.select("point_id", F.lit(None if alone else float("nan")).cast("double").alias("distance"))
     copies = pts.groupBy("coords").agg(F.count(F.lit(1)).alias("_m"), F.min("point_id").alias("_rep"))
     copies = cut_lineage(copies)
     distinct = copies.select(F.col("_rep").alias("point_id"), "coords")
@@ -168,7 +175,7 @@ def nearest_neighbor_distance(points: DataFrame, metric: Metric = euclidean, sta
         answers.append(best)
         todo = todo.join(best.select("point_id"), "point_id", "left_anti")
         radius *= growth
-    found = shared
+    found = shared.unionByName(unplaced)
     for best in answers:
         found = found.unionByName(best)
     return found

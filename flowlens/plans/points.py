@@ -70,8 +70,9 @@ def nearest_neighbor_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_neighbor_histogram(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
-    """Histogram of nearest-neighbour distances, for choosing eps."""
-    return equal_width_histogram(S.nearest_neighbor_distance(_points(spark, data_dir)), "distance", buckets)
+    """Histogram of nearest-neighbour distances, for choosing eps; points with NaN coordinates are left out."""
+    distances = S.nearest_neighbor_distance(_points(spark, data_dir))
+    return equal_width_histogram(distances.where(~F.isnan("distance")), "distance", buckets)
 
 
 def neighbor_count_histogram(spark: SparkSession, data_dir: str, eps: float = EPS, buckets: int = 16) -> DataFrame:

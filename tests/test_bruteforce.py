@@ -501,6 +501,17 @@ def test_nearest_neighbour_with_a_large_group_of_copies(spark):
     assert SP.nearest_neighbor_distance(lone).first().distance is None
 
 
+def test_nearest_neighbour_beside_nan_coordinates(spark):
+    nan = float("nan")
+    pts = [(1, [0.5, 0.5]), (2, [1.99, 1.99]), (3, [-1.1, 0.5]), (4, [-1.1, 0.4]), (5, [nan, 0.5]), (6, [nan, 0.5])]
+    df = spark.createDataFrame(pts, "point_id long, coords array<double>")
+    got = {r.point_id: r.distance for r in SP.nearest_neighbor_distance(df).collect()}
+    for p, c in pts[:4]:
+        assert got[p] == pytest.approx(min(_euclid(c, d) for q, d in pts[:4] if q != p)), p
+    assert len(got) == 6 and math.isnan(got[5]) and math.isnan(got[6])
+    assert all(math.isnan(r.distance) for r in SP.nearest_neighbor_distance(df.where("point_id IN (1, 5)")).collect())
+
+
 def test_numbering_spreads_identical_rows(spark):
     # Made-up log: a third of the rows are copies of one row.
     rows = [(1, "same")] * 300 + [(i, f"r{i}") for i in range(600)]
