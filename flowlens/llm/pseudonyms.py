@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal numbers, dates and addresses in text.
 
-A value that passes its checks (the check digit of a card number, the ranges of an IP address,
-a date of the calendar) is replaced by another valid value of the same format. The replacement
+A value that passes its checks (the check digits of a card number or IBAN, the ranges of an IP
+address, a date of the calendar) is replaced by another valid value of the same format. The replacement
 is a keyed Feistel permutation of the values of that format: equal values get equal pseudonyms
 in every document, different values stay different, and the key's holder can undo it. How a
 value is written doesn't matter: ``555-0100`` and ``555 0100`` keep their separators and share
@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
-DATE = r"(?<![\d.-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d|-\d)"
+_DAY = r"(?:0?[1-9]|[12]\d|3[01])"
+DATE = "|".join((
+    r"(?<![\d.-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d|-\d)",
+    *(rf"(?<![\dA-Za-z])(?<!\d[./-]){_DAY}{mark}{_DAY}{mark}(?:19|20)\d\d(?![\dA-Za-z]|[./-]\d)" for mark in (r"\.", "/", "-")),
+))
 IP_ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)"
 CARD = r"(?<![\dA-Za-z])\d(?:[ -]?\d){12,18}(?![\dA-Za-z])"
 SOCIAL = r"(?<![\dA-Za-z-])\d{3}-\d\d-\d{4}(?![\dA-Za-z-])"
@@ -25,6 +29,14 @@ LOCAL_PHONE = r"(?<![\dA-Za-z])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\dA-Za-z])"
 OWN_FORM = "|".join((DATE, IP_ADDRESS, SOCIAL, LOCAL_PHONE))
 #: Neighbouring digit groups, which can hold cards beside other numbers.
 DIGIT_RUN = rf"(?<![\dA-Za-z])\d(?:[ -]?(?!{OWN_FORM})\d){{12,}}+[A-Za-z]*+"
+IBAN = r"(?<![\dA-Za-z])(?=([A-Z]{2}\d\d(?: ?[\dA-Z]){11,30}[\dA-Za-z]*))"
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
 #: Every value holds one of these, which are quicker to look for.
 HINT = r"@|\d[ .()-]{0,2}\d[ .()-]{0,2}\d"
 
@@ -112,6 +124,41 @@ def _cards(text: Column) -> Column:
     return F.array_sort(found, lambda a, b: F.length(b) - F.length(a))
 
 
+def _rest_97(code: Column) -> Column:
+    """Remainder by 97 of an IBAN's characters, where letters count from A = 10."""
+    return F.aggregate(F.sequence(F.lit(1), F.length(code)), F.lit(0), lambda rest, i: F.transform(
+        F.array(F.substring(code, i, F.lit(1))),
+        lambda c: F.when(c.rlike("[0-9]"), (rest * 10 + F.ascii(c) - 48) % 97).otherwise((rest * 100 + F.ascii(c) - 55) % 97),
+    )[0])
+
+
+def is_iban(code: Column) -> Column:
+    """True if the check digits of an IBAN without spaces fit the rest."""
+    return _rest_97(F.concat(F.substring(code, 5, 40), F.substring(code, 1, 4))) == 1
+
+
+def _ibans(text: Column) -> Column:
+    """The valid IBANs in ``text`` as they are written."""
+    lengths = F.create_map(*(F.lit(x) for pair in IBAN_LENGTHS.items() for x in pair))
+
+    def whole(start: Column) -> Column:
+        size = F.element_at(lengths, F.substring(start, 1, 2))
+        form = F.concat(F.lit("^(?:[0-9A-Z] ?){"), (size - 1).cast("string"), F.lit("}[0-9A-Z](?![0-9A-Za-z])"))
+        return F.call_function("regexp_extract", start, form, F.lit(0))
+
+    return F.filter(F.transform(F.regexp_extract_all(text, F.lit(IBAN), 1), whole), lambda x: (x != "") & is_iban(F.replace(x, F.lit(" "), F.lit(""))))
+
+
+def _new_iban(written: Column, key: str) -> Column:
+    """Country and letters stay, the account's digits are permuted, and the check digits are set anew."""
+    code = F.replace(written, F.lit(" "), F.lit(""))
+    account = F.substring(code, 5, 40)
+    digits = permute_digits(F.regexp_replace(account, "[^0-9]", ""), key)
+    return F.transform(F.array(digits), lambda d: _put_back(written, F.concat(
+        F.lpad((98 - _rest_97(F.concat(_put_back(account, d), F.substring(code, 1, 2), F.lit("00")))).cast("string"), 2, "0"), d
+    )))[0]
+
+
 def _any_value(checked: Column) -> Column:
     """A pattern of all values in a text whose valid numbers are ``checked``."""
     def pattern(known: str) -> str:
@@ -129,16 +176,45 @@ def _new_card(digits: Column, key: str) -> Column:
     return F.transform(F.array(body), lambda b: F.concat(b, ((10 - _luhn_sum(b, 1) % 10) % 10).cast("string")))[0]
 
 
-def _new_date(date: Column, key: str) -> Column:
-    result = date
+def _new_day(date: Column, key: str) -> Column:
+    """Another day of the same century for a date written yyyy-mm-dd; null if there is no such day."""
+    result = F.lit(None).cast("string")
     for century, (first, a, b) in CENTURIES.items():
         day = F.datediff(F.try_to_date(date), F.lit(first).cast("date"))
         pair = _feistel(F.floor(day / b), day % b, a, b, key, f"days{century}")
         moved = F.transform(F.array(pair), lambda p: F.date_add(F.lit(first).cast("date"), (p["a"] * b + p["b"]).cast("int")))[0]
-        result = F.when(date.startswith(century), F.coalesce(moved.cast("string"), date)).otherwise(result)
+        result = F.when(date.startswith(century), moved.cast("string")).otherwise(result)
     return result
 
 
+def _new_date(date: Column, key: str) -> Column:
+    """The new day in the form of the old one.
+
+    Dates that end in the year have the day first after dots and the month first otherwise, unless
+    only the other order gives a date. Those get a day after the 12th again, so that they still can't
+    be read in the usual order and no two dates share a pseudonym.
+    """
+    mark = F.regexp_extract(date, "[./-]", 0)
+    parts = F.split(date, "[./-]")
+    usual = F.when(mark == ".", parts[1].cast("int") <= 12).otherwise(parts[0].cast("int") <= 12)
+    read = F.struct(mark.alias("mark"), usual.alias("usual"), ((mark == ".") == usual).alias("day_first"), parts.alias("parts"))
+
+    def moved(x: Column) -> Column:
+        day, month = (F.lpad(F.when(x["day_first"] == first, x["parts"][0]).otherwise(x["parts"][1]), 2, "0") for first in (True, False))
+        start = F.concat_ws("-", x["parts"][2], month, day)
+        # Two of five days are before the 13th, so 40 steps are always enough.
+        return F.aggregate(F.sequence(F.lit(1), F.when(x["usual"], 1).otherwise(40)), start, lambda d, i: F.when(
+            (i == 1) | (F.substring(d, 9, 2) <= "12"), _new_day(d, key)).otherwise(d))
+
+    def written(x: Column, new: Column) -> Column:
+        short = F.exists(x["parts"], lambda p: F.length(p) == 1)
+        day, month = (F.when(short, F.substring(new, at, 2).cast("int").cast("string")).otherwise(F.substring(new, at, 2)) for at in (9, 6))
+        return F.concat(F.when(x["day_first"], day).otherwise(month), x["mark"], F.when(x["day_first"], month).otherwise(day), x["mark"], F.substring(new, 1, 4))
+
+    year_last = F.transform(F.array(read), lambda x: F.transform(F.array(moved(x)), lambda new: written(x, new))[0])[0]
+    return F.coalesce(F.when(date.rlike("^[0-9]{4}"), _new_day(date, key)).otherwise(year_last), date)
+
+
 def _new_address(ip: Column, key: str) -> Column:
     parts = F.transform(F.split(ip, r"\."), lambda x: x.cast("int"))
     pair = _feistel(parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], 65536, 65536, key, "address")
@@ -181,6 +257,7 @@ def pseudonym(value: Column, key: str) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     return (
         F.when(value.contains("@"), _new_mail(value, key))
+        .when(value.rlike("^[A-Z]"), F.when(is_iban(F.replace(value, F.lit(" "), F.lit(""))), _new_iban(value, key)).otherwise(value))
         .when(value.rlike(rf"^(?:{DATE})$"), _new_date(value, key))
         .when(value.rlike(rf"^(?:{IP_ADDRESS})$"), _new_address(value, key))
         .when(value.rlike(rf"^(?:{CARD})$"), F.when(is_card(digits), _put_back(value, _new_card(digits, key))).otherwise(value))
@@ -195,7 +272,7 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     ``n_replaced`` is replaced. ``key`` decides the pseudonyms: keep it secret, and use the same one
     for all tables whose values should stay linked.
     """
-    rows = docs.drop("n_replaced").withColumn("_checked", F.when(F.col(text).rlike(HINT), _cards(F.col(text))))
+    rows = docs.drop("n_replaced").withColumn("_checked", F.when(F.col(text).rlike(HINT), F.concat(_ibans(F.col(text)), _cards(F.col(text)))))
     rows = rows.withColumn("_values", F.when(F.col("_checked").isNotNull(), _any_value(F.col("_checked"))))
     rows = rows.withColumn("_found", F.regexp_extract_all(text, "_values", F.lit(0)))
     rows = rows.withColumn("_new", F.when(F.size("_found") > 0, F.transform("_found", lambda v: pseudonym(v, key))))

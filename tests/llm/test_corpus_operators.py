@@ -145,6 +145,22 @@ def test_pseudonyms_of_neighbouring_values(spark):
         assert got[i].n_replaced == len(parts) // 2, (m, got[i].text)
 
 
+def test_pseudonyms_of_written_dates_and_ibans(spark):
+    # Made-up dates, and IBANs from public examples; the last IBAN has wrong check digits.
+    texts = ["born 14.03.1985, 03/14/1985 or 1985-03-14", "on 3/4/1985.", "31.02.1985", "to DE89 3704 0044 0532 0130 00 2024", "GB29NWBK60161331926819", "DE88370400440532013000"]
+    got = [r.text for r in pseudonyms.pseudonymize(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "key").orderBy("id").collect()]
+    day, month, year = re.match(r"born (\d\d)\.(\d\d)\.(19\d\d), ", got[0]).groups()
+    assert got[0] == f"born {day}.{month}.{year}, {month}/{day}/{year} or {year}-{month}-{day}" and got[0] != texts[0]
+    assert re.fullmatch(r"on \d\d?/\d\d?/19\d\d\.", got[1]) and got[1] != texts[1]
+    assert (got[2], got[5]) == (texts[2], texts[5])
+    for new, old, form in ((got[3], texts[3], r"to (DE\d\d(?: \d{4}){4} \d\d) 2024"), (got[4], texts[4], r"(GB\d\dNWBK\d{14})")):
+        code = re.fullmatch(form, new)[1].replace(" ", "")
+        assert new != old and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
+    days = spark.range(36524).select(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")).alias("d"))
+    both = days.select(F.date_format("d", "MM/dd/yyyy").alias("t")).union(days.where("day(d) > 12").select(F.date_format("d", "dd/MM/yyyy")))
+    assert both.select(pseudonyms.pseudonym(F.col("t"), "k").alias("p")).intersect(both).count() == both.count()
+
+
 def test_digit_and_date_pseudonyms_are_permutations(spark):
     for width in (1, 3, 4):
         numbers = spark.range(10**width).select(pseudonyms.permute_digits(F.lpad(F.col("id").cast("string"), width, "0"), "k").alias("p"))
