@@ -14,7 +14,8 @@ from flowlens.llm.shared import bounded_lookup
 
 #: A line on more than this share of a host's pages is boilerplate.
 MAX_RATIO = 0.1
-#: A line must also be on at least this many pages: on a site of three pages every line is frequent.
+#: A line must also be on at least this many pages, or on both pages of a site of two: on a site of
+#: three pages every line is frequent.
 MIN_PAGES = 3
 #: Most host rows that are sent to every executor; more are joined by a shuffle.
 BROADCAST_HOSTS = 10_000
@@ -47,11 +48,12 @@ def drop_site_boilerplate(pages: DataFrame, lines: str = "lines", host: str = "h
     counted = (
         rows.select(F.col(host).alias("_host"), F.explode(F.array_distinct(F.transform(lines, lambda x: F.xxhash64(x)))).alias("_key"))
         .groupBy("_host", "_key").agg(F.count(F.lit(1)).alias("_pages"))
-        .where(F.col("_pages") >= min_pages)
+        .where(F.col("_pages") >= min(min_pages, 2))
     )
     # A page has few lines, so few can be on more than the given share of a host's pages.
     frequent = (
         counted.join(totals, F.col("_host").eqNullSafe(F.col("_site")))
+        .where((F.col("_pages") >= min_pages) | (F.col("_all") == 2))
         .where(F.col("_pages") > F.col("_all") * F.lit(max_ratio))
         .groupBy("_host").agg(F.collect_list("_key").alias("_boilerplate"))
     )

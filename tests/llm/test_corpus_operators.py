@@ -100,6 +100,11 @@ def test_site_lines(spark):
     assert got[3] == (["story 3"], 3, 2) and got[90] == (["menu"], 1, 0) and got[91] == ([], 0, 0) and len(got) == 33
 
 
+def test_site_lines_of_two_pages(spark):
+    pages = spark.createDataFrame([(1, "x.example", ["one", "footer"]), (2, "x.example", ["two", "footer"]), (3, "y.example", ["only"])], "page_id int, host string, lines array<string>")
+    assert {r.page_id: r.lines for r in site_lines.drop_site_boilerplate(pages).collect()} == {1: ["one"], 2: ["two"], 3: ["only"]}
+
+
 def test_visible_lines_and_hosts(spark):
     html = "<html><script>if (a<b) x()</script><style>p{}</style><p>One </p><!-- no --><b>two</b>\nthree</html>"
     row = spark.range(1).select(site_lines.visible_lines(F.lit(html)).alias("l"), site_lines.host_of(F.lit("HTTP://me@A.Example:80/x?y")).alias("h"),
