@@ -59,7 +59,7 @@ def process_in_event_time_order(df: DataFrame, keys: Sequence[str], ts: str, del
             pdf = pdf[list(columns)].copy()
             for c in ts_cols:
                 pdf[c] = _micros(pdf[c])
-            buffer.extend(json.loads(pdf.to_json(orient="records")))
+            buffer.extend(pdf.astype(object).where(pdf.notna(), None).to_dict("records"))
         watermark_us = state.getCurrentWatermarkMs() * 1000
         buffer.sort(key=lambda r: tuple((r[c] is None, r[c]) for c in ordered))
         ready = [r for r in buffer if r[ts] <= watermark_us]

@@ -13,6 +13,7 @@ from flowlens.operators import telemetry as T
 from flowlens.operators.prefix import running_count
 from flowlens.streaming import jobs as SJ
 from flowlens.streaming import sinks as SK
+from flowlens.streaming.ordered_state import process_in_event_time_order
 from flowlens.streaming.sources import read_table_stream, read_text_stream
 from flowlens.tables import read_table
 
@@ -106,6 +107,20 @@ def test_late_reading_is_dropped(spark, scratch):
     assert SJ.dropped_by_watermark(q) == 1
 
 
+def test_buffered_doubles_stay_exact(spark, scratch):
+    def step(key, carry, rows, watermark_us):
+        return None, [(r["x"],) for r in rows]
+
+    folder = os.path.join(scratch, "doubles")
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    for row in [(1, start, 0.1234567890123456), (1, start, None), (2, FAR, 0.0)]:
+        spark.createDataFrame([row], "id long, ts timestamp, x double").coalesce(1).write.mode("append").parquet(folder)
+    stream = spark.readStream.schema("id long, ts timestamp, x double").option("maxFilesPerTrigger", 1).parquet(folder)
+    schema = spark.createDataFrame([], "x double").schema
+    run_memory(process_in_event_time_order(stream, ["id"], "ts", "1 second", ["ts", "x"], ["ts", "x"], step, None, schema), "exact_doubles", scratch)
+    assert {r.x for r in spark.table("exact_doubles").collect()} == {0.1234567890123456, None}
+
+
 def test_word_count_stream(spark, scratch):
     folder = os.path.join(scratch, "lines")
     os.makedirs(folder)
