@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm import hash_ring, mixing, near_duplicates, packing, phrase_index, pivot_search, pseudonyms, site_lines, suffix_dedup, toxicity
+from flowlens.llm import hash_ring, mixing, near_duplicates, packing, phrase_index, pivot_search, pseudonyms, sequences, site_lines, suffix_dedup, token_alignment, toxicity, vector_codes
+from flowlens.llm.shared import bounded_lookup
 from flowlens.tables import read_table
 
 SHARDS = 16
+#: Labels whose sums are sent to every executor; more are joined by a shuffle.
+MAX_LABELS = 100_000
 TOXIC_SCORE = 0.7
 #: Key of the pseudonyms when the session doesn't set ``flowlens.pseudonym.key``.
 DEFAULT_KEY = "flowlens"
@@ -77,6 +81,26 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 1,024 tokens."""
+    packed = sequences.pack_sequences(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenisers match in every document, and how usual its id pairs are in the corpus."""
+    aligned = token_alignment.align_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                           tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    weighed = token_alignment.weigh_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "links"))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages of ten words in every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -92,6 +116,15 @@ def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot_search.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
 
 
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as eight codes, with its error and that of all vectors of its label."""
+    codes, books = vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"), keep=("label",))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    labels = bounded_lookup(codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")), MAX_LABELS)
+    return codes.join(labels, codes["label"].eqNullSafe(labels["_label"])).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates of every document."""
     return near_duplicates.label_near_duplicates(read_table(spark, data_dir, "documents"))
