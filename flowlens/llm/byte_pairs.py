@@ -6,6 +6,8 @@ import base64
 import json
 import re
 
+import numpy as np
+
 #: How the byte-pair vocabularies of this kind split text into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Runs of white space that the split pattern, which looks back through them, can't take whole.
@@ -51,7 +53,7 @@ class Encoder:
         self.pieces = tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special or {})
         self.whole = tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Long runs of white space are encoded on their own. Of a run inside a text, the last character belongs
         to what follows, as the split pattern has it."""
         ids, at = [], 0
@@ -59,7 +61,7 @@ class Encoder:
             end = run.end() if run.end() == len(text) or self._special_at(text, run.end()) else run.end() - 1
             ids += self._encode(text[at: run.start()]) + self.whole.encode_ordinary(text[run.start(): end])
             at = end
-        return ids + self._encode(text[at:]) if at else self._encode(text)
+        return np.array(ids + self._encode(text[at:]) if at else self._encode(text), np.uint32)
 
     def _special_at(self, text: str, at: int) -> bool:
         return any(text.startswith(token, at) for token in self.special)

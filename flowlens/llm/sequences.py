@@ -149,7 +149,7 @@ def pack_sequences(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", tex
                 next_id = batch.column(2)[0].as_py()  # row numbers of a partition start at a multiple of 2^33
             for doc, one in zip(batch.column(0).to_pylist(), batch.column(1)):
                 doc_ids.append(doc)
-                tokens.append(np.array([*encoder.encode(one.as_py() or ""), END_ID], "<u4"))
+                tokens.append(np.append(encoder.encode(one.as_py() or ""), END_ID).astype("<u4"))
                 held += len(tokens[-1])
                 if held >= GROUP_TOKENS:
                     next_id += yield from flush(doc_ids, tokens, next_id)

@@ -33,15 +33,17 @@ def common_ranks(short: list[int], long: list[int]) -> tuple[list[int], list[int
     """Ranks, in both sorted lists, of the numbers they share."""
     in_short, in_long, at, size = [], [], 0, len(long)
     for rank, end in enumerate(short):
-        step = 1
-        while at + step < size and long[at + step] < end:
-            step *= 2
-        at = bisect_left(long, end, at + step // 2, min(size, at + step + 1))
+        if at < size and long[at] < end:
+            step = 1
+            while at + step < size and long[at + step] < end:
+                step *= 2
+            at = bisect_left(long, end, at + step // 2 + 1, min(size, at + step))
         if at == size:
             break
         if long[at] == end:
             in_short.append(rank)
             in_long.append(at)
+            at += 1
     return in_short, in_long
 
 
@@ -79,17 +81,18 @@ class Writer:
     """Writes groups as text, ``a1,a2|b1;a3|b2,b3``, from ready-made parts for each id."""
 
     def __init__(self, size_a: int, size_b: int):
-        parts = lambda size, last: np.array([f"{i}{mark}" for i in range(size) for mark in ("," + last)], object)
-        self.a, self.b = parts(size_a, "|"), parts(size_b, ";")
+        self.first_b = 2 * size_a
+        self.parts = np.array([f"{i}{mark}" for size, last in ((size_a, "|"), (size_b, ";")) for i in range(size) for mark in ("," + last)], object)
 
     def write(self, a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray) -> str:
-        out = np.empty(len(a) + len(b), object)
         end_a, end_b = np.cumsum(in_a), np.cumsum(in_b)
-        last_a, last_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
-        last_a[end_a - 1] = last_b[end_b - 1] = 1
-        out[np.arange(len(a)) + np.repeat(end_b - in_b, in_a)] = self.a[2 * a + last_a]
-        out[np.arange(len(b)) + np.repeat(end_a, in_b)] = self.b[2 * b + last_b]
-        return "".join(out.tolist())[:-1]
+        part_a, part_b = 2 * a, 2 * b + self.first_b
+        part_a[end_a - 1] += 1
+        part_b[end_b - 1] += 1
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.repeat(end_b - in_b, in_a)] = part_a
+        order[np.arange(len(b)) + np.repeat(end_a, in_b)] = part_b
+        return "".join(self.parts[order].tolist())[:-1]
 
 
 def piece_bytes(model) -> list[bytes]:
@@ -107,38 +110,37 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str, doc_id
     counts are 0, ``groups`` and ``links`` empty. Rows are taken one by one, repeated ones and those without id too.
     Only the two named columns are read. The driver reads both files and sends them to the executors.
     """
-    ranks, special = load_vocabulary(byte_vocabulary)
+    ranks, _ = load_vocabulary(byte_vocabulary)
     with open(piece_model, "rb") as file:
-        shared = docs.sparkSession.sparkContext.broadcast((ranks | {token.encode(): i for token, i in special.items()}, set(special.values()), file.read()))
+        shared = docs.sparkSession.sparkContext.broadcast((ranks, file.read()))
     kind = pa.list_(pa.struct([("pair", pa.int64()), ("times", pa.int64())]))
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import sentencepiece
 
-        ids, special_ids, proto = shared.value
-        encoder = Encoder({token: i for token, i in ids.items() if i not in special_ids})
+        ids, proto = shared.value
+        encoder = Encoder(ids)
         model = sentencepiece.SentencePieceProcessor(model_proto=proto)
-        spelled_a, spelled_b = [b""] * (max(ids.values()) + 1), piece_bytes(model)
+        spelled_b = piece_bytes(model)
+        length_a, length_b = np.zeros(max(ids.values()) + 1, np.int64), np.array(list(map(len, spelled_b)))
         for token, i in ids.items():
-            spelled_a[i] = token
-        length_a, length_b = np.array(list(map(len, spelled_a))), np.array(list(map(len, spelled_b)))
-        writer = Writer(len(spelled_a), len(spelled_b))
-
-        def one(text: str | None) -> tuple:
-            if text:
-                spaced = " " + text
-                a, b, whole = encoder.encode(spaced), model.encode(text), spaced.encode()
-                if b"".join([spelled_a[i] for i in a]) == whole == b"".join([spelled_b[i] for i in b]):
-                    a, b = np.array(a, np.int64), np.array(b, np.int64)
-                    in_a, in_b = cut_groups(np.cumsum(length_a[a]), np.cumsum(length_b[b]))
-                    return len(a), len(b), len(in_a), int(in_a @ in_b), writer.write(a, b, in_a, in_b), link_pairs(a, b, in_a, in_b)
+            length_a[i] = len(token)
+        writer = Writer(len(length_a), len(length_b))
+
+        def one(text: str, b: list[int]) -> tuple:
+            whole = f" {text}"
+            if text and b"".join([spelled_b[i] for i in b]) == whole.encode():  # a always spells its text
+                a, b = encoder.encode(whole).astype(np.int64), np.array(b, np.int64)
+                in_a, in_b = cut_groups(np.cumsum(length_a[a]), np.cumsum(length_b[b]))
+                return len(a), len(b), len(in_a), int(in_a @ in_b), writer.write(a, b, in_a, in_b), link_pairs(a, b, in_a, in_b)
             return 0, 0, 0, 0, "", (np.empty(0, np.int64),) * 2
 
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                columns = list(zip(*(one(text.as_py()) for text in part.column(1))))
+            for at in range(0, len(batch), 200):
+                part = batch.slice(at, 200)
+                texts = [text or "" for text in part.column(1).to_pylist()]
+                columns = list(zip(*map(one, texts, model.encode(texts, num_threads=1))))
                 found = columns.pop()
                 links = pa.StructArray.from_arrays([np.concatenate([f[i] for f in found]).astype(np.int64) for i in (0, 1)], ["pair", "times"])
                 offsets = np.cumsum([0, *(len(f[0]) for f in found)]).astype(np.int32)

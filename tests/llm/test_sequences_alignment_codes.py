@@ -49,7 +49,7 @@ def test_encoder_gives_the_ids_of_the_vocabulary(tokenizer, texts):
     encoder = byte_pairs.Encoder(ranks, special)
     blanks = "".join(random.Random(4).choice(" \n\t\r ") for _ in range(30_000))
     for text in [t for _, t in texts if t] + [f"a{blanks}b", blanks, f"{blanks}<|endoftext|>{blanks} c"]:
-        assert encoder.encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_first_fit_takes_the_first_sequence_with_room():
