@@ -9,7 +9,6 @@ No document is shuffled: each task packs the documents it reads, chunk by chunk.
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: How the byte-pair vocabularies of this kind split text into pieces.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from flowlens.llm.byte_pairs import Encoder, load_ranks
+
 ROW_TOKENS = 2048
 #: Tokens that a task gathers before it packs them; bounds its memory.
 CHUNK_TOKENS = 4_000_000
@@ -99,12 +98,6 @@ def pack_documents(docs: list[tuple[int | None, np.ndarray]], row_tokens: int, p
         }
 
 
-def load_ranks(path: str) -> dict[bytes, int]:
-    """The vocabulary of a rank file: one base64 token and its id per line."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
-
-
 def pack_tokens(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text", row_tokens: int = ROW_TOKENS) -> DataFrame:
     """Tokenise whole texts with the rank file ``vocabulary`` and pack them.
 
@@ -132,13 +125,11 @@ def pack_tokens(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        encoder = Encoder(shared.value)
         held, tokens = [], 0
         for batch in batches:
             for doc, one in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoding.encode_ordinary(one.as_py() or ""), end], np.uint32)
+                ids = np.append(encoder.encode(one.as_py() or ""), np.uint32(end))
                 held.append((doc, ids))
                 tokens += len(ids)
                 if tokens >= CHUNK_TOKENS:

@@ -80,12 +80,13 @@ def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, dimensions: int = 8, steps: int = 900,
-          rate: float = 20.0, scale: float = 50.0, padding: float = 100.0, seed: int = 0) -> ToxicityModel:
+          rate: float = 20.0, scale: float = 50.0, padding: float = 0.1, seed: int = 0) -> ToxicityModel:
     """Fit vectors and softmax by stochastic gradient descent.
 
     Rare n-grams would only memorise single texts, so those in under 0.4 % of the training texts
-    (and under 4 texts) take no part. Common ones count less in the average. ``padding`` neutral
-    n-grams are added to each average, so that a few words don't decide a short text.
+    (and under 4 texts) take no part. Common ones count less in the average. Neutral n-grams are added to
+    each average, as many as make up the share ``padding`` of a usual training text, so that a few words don't
+    decide a short text.
     """
     share = np.zeros(1 << BUCKET_BITS, np.float32)
     for buckets, _ in bags:
@@ -95,6 +96,7 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, dimensi
     weight[known] = 0.1 / (0.1 + share[known] / max(1, len(bags)))
     column = np.full(1 << BUCKET_BITS, -1, np.int32)
     column[known] = np.arange(len(known))
+    padding *= max(1.0, float(np.median([counts @ weight[buckets] for buckets, counts in bags])))
     rows = []
     for buckets, counts in bags:
         x = counts * weight[buckets]

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlens.llm import hash_ring, mixing, near_duplicates, packing, phrase_index, pivot_search, pseudonyms, site_lines, suffix_dedup, toxicity
+from flowlens.llm.jobs import tokenizer_file
 
 WORDS = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnrs"]
 
@@ -363,3 +364,13 @@ def test_toxicity_without_labels(spark, odd_docs):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     scored = toxicity.score_toxicity(odd_docs, toxicity.fit_toxicity(odd_docs, labels))
     assert scored.count() == 11 and scored.agg(F.max("score")).first()[0] < 0.01
+
+
+def test_very_long_runs_finish(spark):
+    # Made-up texts: a million blanks, line breaks and letters, and an address after them.
+    runs = [" " * 1_000_000, "a" + "\n" * 1_000_000 + "b", "Qx7" * 300_000]
+    docs = spark.createDataFrame([(i, f"{run} anna@mail.example 10.1.2.3") for i, run in enumerate(runs)], "doc_id long, text string")
+    rows = packing.pack_tokens(docs, tokenizer_file("byte_bpe_50k.tiktoken")).collect()
+    assert {doc for r in rows for doc in r.doc_ids} == {0, 1, 2}
+    replaced = {r.doc_id: r.text for r in pseudonyms.pseudonymize(docs, "k").collect()}
+    assert all(replaced[i].startswith(run) and "anna" not in replaced[i] for i, run in enumerate(runs))
