@@ -36,9 +36,7 @@ def avro_envelopes_to_index(spark: SparkSession, data_dir: str, index: str = "us
 
 def ingest_feeds_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the search index holds after all document feeds: the newest version of each document."""
-    return E.newest_documents(_envelopes(spark, data_dir), {
-        "employees": (E.csv_to_documents, "employees", "doc"), "activity": (E.json_to_documents, "", ""),
-        "users": (E.avro_to_documents, "users", "doc")})
+    return E.newest_documents(_envelopes(spark, data_dir), E.DOCUMENT_FEEDS)
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

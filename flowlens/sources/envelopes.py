@@ -253,19 +253,28 @@ def accepted_by_index(index) -> Column:
     return F.coalesce(index.rlike(r"\S") & ~index.rlike(r"\p{Lu}"), F.lit(False))
 
 
+def feed_documents(envelopes: DataFrame, feeds: dict[str, tuple], *columns) -> DataFrame:
+    """``stream``, the routing, ``document`` and ``error`` of every envelope of ``feeds``, and further ``columns``.
+
+    ``feeds`` maps a stream name to its decoder and its default index and type.
+    """
+    return reduce(DataFrame.unionByName, (
+        decode(of_stream(envelopes, name)).select(F.lit(name).alias("stream"), *routing_columns(index, doc_type), "document", "error", *columns)
+        for name, (decode, index, doc_type) in feeds.items()
+    ))
+
+
+DOCUMENT_FEEDS = {"employees": (csv_to_documents, "employees", "doc"), "activity": (json_to_documents, "", ""), "users": (avro_to_documents, "users", "doc")}
+
+
 def newest_documents(envelopes: DataFrame, feeds: dict[str, tuple]) -> DataFrame:
     """``stream, index, doc_type, doc_id, sent_ms, document``: what an index holds after all ``feeds``.
 
-    ``feeds`` maps a stream name to its decoder and its default index and type. Of documents with
-    the same index, type and id the one sent last stays, a missing or malformed ``timestamp``
+    Of documents with the same index, type and id the one sent last stays, a missing or malformed ``timestamp``
     header counting as earliest; documents without an id are all kept.
     """
     sent = F.when(header("timestamp").rlike(INTEGER_TEXT), header("timestamp").try_cast("long"))
-    parts = [
-        decode(of_stream(envelopes, name)).select(F.lit(name).alias("stream"), *routing_columns(index, doc_type), sent.alias("sent_ms"), "document")
-        for name, (decode, index, doc_type) in feeds.items()
-    ]
-    docs = reduce(DataFrame.unionByName, parts).where(F.col("document").isNotNull() & accepted_by_index(F.col("index")))
+    docs = feed_documents(envelopes, feeds, sent.alias("sent_ms")).drop("error").where(F.col("document").isNotNull() & accepted_by_index(F.col("index")))
     newest = docs.where("doc_id IS NOT NULL").groupBy("index", "doc_type", "doc_id").agg(
         F.max(F.struct("sent_ms", "stream", "document")).alias("_last"))
     return newest.select("_last.stream", "index", "doc_type", "doc_id", "_last.sent_ms", "_last.document").unionByName(

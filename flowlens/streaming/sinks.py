@@ -11,8 +11,6 @@
 from __future__ import annotations
 
 import hashlib
-import json
-import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -23,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, MapType, StringType, StructField, StructType
 
 from ..session import cut_lineage
+from .search_delivery import MAX_ACTIONS, MAX_BYTES, action_lines
 from .sources import TOPIC_RECORD_SCHEMA
 
 
@@ -229,14 +228,7 @@ BULK_SCHEMA = StructType([
 ])
 
 
-def _action_lines(index, doc_type, doc_id, document) -> str:
-    meta = {"_index": index, "_type": doc_type}
-    if doc_id:
-        meta["_id"] = doc_id
-    return json.dumps({"index": meta}, separators=(",", ":")) + "\n" + document + "\n"
-
-
-def bulk_requests(docs: DataFrame, max_actions: int = 1000, max_bytes: int = 5 * 1024 * 1024) -> DataFrame:
+def bulk_requests(docs: DataFrame, max_actions: int = MAX_ACTIONS, max_bytes: int = MAX_BYTES) -> DataFrame:
     """Group documents ``(index, doc_type, doc_id, document)`` into bulk request bodies.
 
     Inside each partition documents are taken in order and a request is closed when it
@@ -252,7 +244,7 @@ def bulk_requests(docs: DataFrame, max_actions: int = 1000, max_bytes: int = 5 *
         for pdf in batches:
             for idx, typ, did, doc, p in zip(pdf["index"], pdf["doc_type"], pdf["doc_id"], pdf["document"], pdf["_pid"]):
                 pid = int(p)
-                text = _action_lines(idx, typ, did, doc)
+                text = action_lines(idx, typ, did, doc)
                 n = len(text.encode("utf-8"))
                 if lines and (len(lines) >= max_actions or size + n > max_bytes):
                     out.append((pid, request, len(lines), size, "".join(lines)))
@@ -266,46 +258,18 @@ def bulk_requests(docs: DataFrame, max_actions: int = 1000, max_bytes: int = 5 *
     return indexed.mapInPandas(pack, BULK_SCHEMA)
 
 
-def post_bulk(url: str, body: str, retries: int = 8, backoff_seconds: float = 0.5) -> None:
-    """POST one bulk body to a search endpoint, retrying failed requests with backoff."""
-    import urllib.error
-    import urllib.request
-
-    for attempt in range(retries + 1):
-        try:
-            req = urllib.request.Request(url.rstrip("/") + "/_bulk", data=body.encode("utf-8"),
-                                         headers={"Content-Type": "application/x-ndjson"}, method="POST")
-            with urllib.request.urlopen(req, timeout=60) as resp:
-                reply = json.loads(resp.read() or b"{}")
-            if not reply.get("errors"):
-                return
-        except (urllib.error.URLError, OSError, ValueError):
-            pass
-        if attempt < retries:
-            time.sleep(backoff_seconds * (2**attempt))
-    raise RuntimeError("bulk request failed after retries")
-
-
-def write_search_index(docs: DataFrame, checkpoint: str, folder: str | None = None, url: str | None = None,
-                       max_actions: int = 1000, max_bytes: int = 5 * 1024 * 1024, retries: int = 8,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """Bulk-index a stream of documents.
+def write_search_index(docs: DataFrame, checkpoint: str, folder: str, max_actions: int = MAX_ACTIONS,
+                       max_bytes: int = MAX_BYTES, trigger: dict | None = None) -> StreamingQuery:
+    """Write a stream of documents as bulk requests, for a loader that sends them later.
 
-    Each micro-batch becomes bulk requests of at most ``max_actions`` actions or
-    ``max_bytes``; with ``url`` they are posted from the executors with retries, otherwise
-    written as NDJSON request files under ``folder/batch=<id>`` (overwritten on replay).
+    Each micro-batch becomes NDJSON files under ``folder/batch=<id>``, overwritten on replay, whose requests hold
+    at most ``max_actions`` actions or ``max_bytes``. ``search_delivery.deliver_stream`` sends documents to an index itself.
     """
-    if (folder is None) == (url is None):
-        raise ValueError("give exactly one of folder or url")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        requests = bulk_requests(batch, max_actions, max_bytes)
-        if url:
-            requests.foreach(lambda row: post_bulk(url, row["body"], retries))
-        else:
-            # Bodies end with a newline and the text writer ends every row with one too.
-            body = F.expr("substring(body, 1, length(body) - 1)")
-            requests.select(body.alias("value")).write.mode("overwrite").text(f"{folder}/batch={batch_id}")
+        # Bodies end with a newline and the text writer ends every row with one too.
+        body = F.expr("substring(body, 1, length(body) - 1)")
+        bulk_requests(batch, max_actions, max_bytes).select(body.alias("value")).write.mode("overwrite").text(f"{folder}/batch={batch_id}")
 
     writer = docs.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(writer, trigger).start()
