@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
@@ -25,12 +26,14 @@ from ..operators import calls as C
 from ..operators import mail as M
 from ..operators import rides as R
 from ..operators import telemetry as T
+from ..operators.joins import FARE_SIDE, RIDE_SIDE
 from ..sources.cars import decode_car_messages
 from ..sources.protobuf import encode_metric_aggregations
 from ..sources.rejects import rejected_payloads
 from ..sources.trips import valid_trips
 from .ordered_state import process_in_event_time_order
-from .sinks import SinkSpec, to_topic_records, write_fanout, write_topic
+from .sinks import SinkSpec, write_fanout, write_topic
+from .timed_state import monitor_shifts, pair_streams
 
 RIDE_DISORDER = "60 seconds"
 
@@ -126,17 +129,40 @@ def hourly_top_driver_stream(fares: DataFrame) -> DataFrame:
 
 def late_car_speed_windows(messages: DataFrame, size: str = "4 seconds", delay: str = "3 seconds") -> DataFrame:
     """Windowed mean speed that leaves out readings behind the watermark. Count them with
-    ``dropped_by_watermark(query)``."""
+    a ``LateRowLog``."""
     return T.speed_windows(decoded_cars(messages), size, watermark=delay)
 
 
-def dropped_by_watermark(query) -> int:
-    """Rows the stateful operators of a query dropped as late, over its recent progress."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []):
-            total += int(op.get("numRowsDroppedByWatermark", 0))
-    return total
+class LateRowLog(StreamingQueryListener):
+    """Writes down how many rows each batch of the session's queries dropped as late.
+
+    Add it with ``spark.streams.addListener``. Every batch with such rows has a folder of its own below ``folder``, so a
+    batch that is run again after a restart counts once.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        if late:
+            self.spark.range(1).select(F.lit(late).cast("long").alias("late")).write.mode("overwrite").parquet(
+                f"{self.folder}/query={progress.id}/batch={progress.batchId}")
+
+
+def late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """``query, late``: the rows that each query dropped as late, over all its runs."""
+    return spark.read.schema("late long, query string, batch long").parquet(folder).groupBy("query").agg(F.sum("late").alias("late"))
 
 
 def dedupe_call_events_stream(events: DataFrame, delay: str = "10 minutes", keep_time: bool = False) -> DataFrame:
@@ -165,16 +191,11 @@ def metrics_to_topic(metrics: DataFrame, checkpoint: str, topic: str = "metrics"
     return write_topic(payload, topic, checkpoint, key="dimension_hash", value="payload", output_mode=mode, **sink)
 
 
-def pair_rides_fares_stream(rides: DataFrame, fares: DataFrame, delay: str = RIDE_DISORDER) -> DataFrame:
-    """Stream-stream inner join of START events and fares on ride id; a waiting row stays in
-    state until its partner arrives. Copies are dropped within the disorder bound first."""
-    starts = (rides.where("is_start").withWatermark("start_time", delay)
-              .dropDuplicatesWithinWatermark(["ride_id"]))
-    paid = (fares.withWatermark("start_time", delay).dropDuplicatesWithinWatermark(["ride_id"])
-            .select(F.col("ride_id").alias("f_id"), F.col("start_time").alias("f_start"), *R.FARE_COLUMNS[4:]))
-    joined = starts.join(paid, F.col("ride_id") == F.col("f_id"))
-    return joined.select("ride_id", "taxi_id", "driver_id", "start_time", "start_lon", "start_lat", "end_lon",
-                         "end_lat", "passenger_cnt", *R.FARE_COLUMNS[4:])
+def pair_rides_fares_stream(rides: DataFrame, fares: DataFrame) -> DataFrame:
+    """START events with their fares on ride id. A row waits until its partner arrives, however late, and the
+    match uses up its state; copies of a paired row are dropped for an hour."""
+    starts = rides.where("is_start").select("ride_id", "taxi_id", "driver_id", "start_time", *RIDE_SIDE)
+    return pair_streams(starts, fares.select("ride_id", *FARE_SIDE), "ride_id")
 
 
 def reconcile_rides_fares_stream(rides: DataFrame, fares: DataFrame, tolerance_seconds: float = 0.0,
@@ -346,35 +367,10 @@ def trade_enrichment_stream(trades: DataFrame, customers: DataFrame, delay: str
                                        ["ts", "tag", "info"], _enrich_step, None, ENRICHED_SCHEMA)
 
 
-SHIFT_SCHEMA = StructType([StructField("license_id", StringType()), StructField("pickup_time", TimestampType()),
-                           StructField("dropoff_time", TimestampType()), StructField("status", StringType()),
-                           StructField("shift_start", TimestampType()), StructField("shift_end", TimestampType())])
-_HOUR_US = 3_600_000_000
-
-
-def _shift_step(key, carry, rows, watermark_us):
-    start = carry
-    out = []
-    for r in rows:
-        p = r["pickup_time"]
-        if start is None or p - start > 20 * _HOUR_US:
-            start = p
-            out.append((key[0], p, r["dropoff_time"], "new_shift", start, start + 12 * _HOUR_US))
-        elif p - start > 12 * _HOUR_US:
-            out.append((key[0], p, r["dropoff_time"], "violation", start, start + 12 * _HOUR_US))
-    if start is not None and watermark_us > start + 28 * _HOUR_US:
-        start = None
-    return start, out
-
-
 def working_time_monitor_stream(trip_lines: DataFrame, delay: str = "0 seconds") -> DataFrame:
-    """The work-time monitor on a stream of trip lines in drop-off order; a licence's state
-    is cleared 28 hours after its shift start."""
-    trips = valid_trips(trip_lines).select("license_id", "pickup_time", "dropoff_time", "file", "line_no")
-    return process_in_event_time_order(trips, ["license_id"], "dropoff_time", delay,
-                                       ["pickup_time", "dropoff_time", "file", "line_no"],
-                                       ["dropoff_time", "pickup_time", "file", "line_no"], _shift_step, None,
-                                       SHIFT_SCHEMA, timestamp_columns=("pickup_time",))
+    """The work-time monitor on a stream of trip lines in drop-off order. A timer clears a licence's state
+    28 hours after its shift start, whether or not it is heard from again."""
+    return monitor_shifts(valid_trips(trip_lines).select("license_id", "pickup_time", "dropoff_time", "file", "line_no"), delay)
 
 
 PREDICTION_SCHEMA = StructType([StructField("ride_id", LongType()), StructField("predicted_minutes", IntegerType())])
@@ -423,11 +419,6 @@ def travel_time_prediction_stream(rides: DataFrame, delay: str = RIDE_DISORDER)
                                        timestamp_columns=("start_time", "end_time"), dedupe=["ride_id", "kind"])
 
 
-def topic_payloads(df: DataFrame, topic: str, key: str | None, value: str) -> DataFrame:
-    """Key/value records for a topic (re-exported for callers composing their own sinks)."""
-    return to_topic_records(df, topic, key, value)
-
-
 def live_car_board(messages: DataFrame, checkpoint: str, folder: str, trigger: dict | None = None):
     """Keep the fleet's board: every batch adds the new rows of the cars it heard from to ``folder``.
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from flowlens.streaming import jobs as SJ
 from flowlens.streaming import sinks as SK
 from flowlens.streaming.ordered_state import process_in_event_time_order
 from flowlens.streaming.sources import read_table_stream, read_text_stream
+from flowlens.streaming.timed_state import monitor_shifts, pair_streams
 from flowlens.tables import read_table
 
 from .test_goldens import CALL_DDL, pdd_rows
@@ -91,20 +93,65 @@ def test_call_metrics_update_mode_golden(spark, scratch):
     assert [final[k] for k in sorted(final)][:2] == [(4, 3.5), (1, 9.25)]
 
 
-def test_late_reading_is_dropped(spark, scratch):
-    folder = os.path.join(scratch, "cars")
+def test_late_readings_are_dropped_and_counted_across_restarts(spark, scratch):
+    folder, log = os.path.join(scratch, "cars"), os.path.join(scratch, "late")
     base = 1_772_000_000_000
-    # Invented payloads: (car, second, speed), each in a batch of its own. The last is far behind the others.
-    for i, (car, sec, speed) in enumerate([(1, 40, 33), (7, 95, 61), (7, 96, 62), (1, 41, 88)]):
-        value = f"car{car},{speed},0.5,{base + sec * 1000}".encode()
-        spark.createDataFrame([(None, value, "cars", 0, i, FAR, 0)],
-                              "key binary, value binary, topic string, partition int, offset long, "
-                              "timestamp timestamp, timestampType int").write.mode("append").parquet(folder)
-    stream = read_table_stream(spark, folder, max_files_per_trigger=1)
-    q = run_memory(SJ.late_car_speed_windows(stream), "late_stream", scratch)
-    car1 = [r.avg_speed for r in spark.table("late_stream").where("car_id = 'car1'").collect()]
-    assert car1 == [33.0]
-    assert SJ.dropped_by_watermark(q) == 1
+    listener = SJ.LateRowLog(spark, log)
+    spark.streams.addListener(listener)
+    # Invented payloads: (car, second, speed), each in a batch of its own. The last of each run is far behind the others.
+    for run in ([(1, 40, 33), (7, 95, 61), (7, 96, 62), (1, 41, 88)], [(7, 99, 63), (1, 42, 89)]):
+        for i, (car, sec, speed) in enumerate(run):
+            value = f"car{car},{speed},0.5,{base + sec * 1000}".encode()
+            spark.createDataFrame([(None, value, "cars", 0, i, FAR, 0)],
+                                  "key binary, value binary, topic string, partition int, offset long, "
+                                  "timestamp timestamp, timestampType int").coalesce(1).write.mode("append").parquet(folder)
+        stream = read_table_stream(spark, folder, max_files_per_trigger=1)
+        query = SJ.late_car_speed_windows(stream).writeStream.format("parquet").option("path", os.path.join(scratch, "out")).option(
+            "checkpointLocation", os.path.join(scratch, "ck")).start()
+        query.processAllAvailable()
+        query.stop()
+    out = spark.read.parquet(os.path.join(scratch, "out"))
+    assert [r.avg_speed for r in out.where("car_id = 'car1'").collect()] == [33.0]
+    for _ in range(60):  # progress reports arrive a little later
+        if os.path.isdir(log) and [r.late for r in SJ.late_rows(spark, log).collect()] == [2]:
+            break
+        time.sleep(0.5)
+    spark.streams.removeListener(listener)
+    assert [(r.query, r.late) for r in SJ.late_rows(spark, log).collect()] == [(query.id, 2)]
+
+
+def test_pairs_form_however_late_the_partner_is(spark, scratch):
+    # Invented rides and fares, one file per batch: copies on both sides, and a fare long after its ride.
+    rides = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c"), (3, "d")], "id long, place string")
+    folders = [os.path.join(scratch, name) for name in ("rides", "fares")]
+    rides.coalesce(1).write.parquet(folders[0])
+    fares = [[(9, 1.0)], [(2, 5.0), (2, 5.0)], [(1, 7.5)], [(1, 7.5), (None, 3.0)]]
+    for run in (fares[:2], fares[2:]):
+        for rows in run:
+            spark.createDataFrame(rows, "id long, tip double").coalesce(1).write.mode("append").parquet(folders[1])
+        left = spark.readStream.schema("id long, place string").parquet(folders[0])
+        right = spark.readStream.schema("id long, tip double").option("maxFilesPerTrigger", 1).parquet(folders[1])
+        query = pair_streams(left, right, "id").writeStream.format("parquet").option("path", os.path.join(scratch, "out")).option(
+            "checkpointLocation", os.path.join(scratch, "ck")).start()
+        query.processAllAvailable()
+        query.stop()
+    assert bag(spark.read.parquet(os.path.join(scratch, "out"))) == [(1, "a", 7.5), (2, "b", 5.0)]
+
+
+def test_idle_licences_leave_no_state(spark, scratch):
+    folder = os.path.join(scratch, "trips")
+    hour = lambda h: dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc) + dt.timedelta(hours=h)
+    trips = [[("A", 0, 1), ("B", 2, 3), ("A", 13, 14)], [("B", 27, 28)], [("C", 60, 61)]]  # licence, pick-up and drop-off hour
+    schema = "license_id string, pickup_time timestamp, dropoff_time timestamp, file string, line_no long"
+    for rows in trips:
+        spark.createDataFrame([(lic, hour(p), hour(d), "f", i) for i, (lic, p, d) in enumerate(rows)], schema).coalesce(1).write.mode("append").parquet(folder)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("latestFirst", "false").parquet(folder)
+    query = run_memory(monitor_shifts(stream, "0 seconds"), "idle_shifts", scratch)
+    got = [(r.license_id, r.status, r.shift_start) for r in spark.table("idle_shifts").orderBy("dropoff_time").collect()]
+    naive = lambda h: hour(h).astimezone().replace(tzinfo=None)
+    assert got == [("A", "new_shift", naive(0)), ("B", "new_shift", naive(2)), ("A", "violation", naive(0)), ("B", "new_shift", naive(27))]
+    last = [o for p in query.recentProgress for o in p["stateOperators"]][-1]
+    assert last["numRowsTotal"] <= 3  # only what the waiting trip of C needs
 
 
 def test_buffered_doubles_stay_exact(spark, scratch):
