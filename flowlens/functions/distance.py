@@ -1,6 +1,6 @@
 """Distance measures between coordinate arrays, as Column expressions (higher-order SQL
-functions, no Python). Any callable ``(Column, Column) -> Column`` works as a metric; the
-grid search needs every metric to be at least the largest coordinate difference."""
+functions, no Python). Any callable ``(Column, Column) -> Column`` that obeys the triangle inequality
+works as a metric."""
 
 from __future__ import annotations
 

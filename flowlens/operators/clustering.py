@@ -8,14 +8,16 @@ such cluster; everything else is noise (cluster 0). Point ids must be positive.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.distance import euclidean, manhattan
+from ..functions.distance import euclidean
 from ..session import cut_lineage
 from .density_grid import counts_within, dbscan_grid
 from .graph import connected_components
-from .spatial import Metric, candidate_pairs, counts_from_pairs, radius_self_join, uniform_dims
+from .spatial import Metric, by_dimensions, candidate_pairs, counts_from_pairs, is_placed, measures_coordinates, pivot_place, radius_self_join
 
 NOISE = 0
 
@@ -26,19 +28,23 @@ def dbscan(points: DataFrame, eps: float = 1e-4, min_pts: int = 3, metric: Metri
 
     For Euclidean or Manhattan distance over one to three coordinates the grid method of
     ``density_grid`` is used, which never forms all pairs of a dense cluster; any other
-    measure falls back to ``dbscan_pairs``.
+    true metric falls back to ``dbscan_pairs``. Points with different numbers of coordinates are never neighbours, and
+    points with a null, NaN or infinite one have none.
     """
     pts = points.select("point_id", "coords")
-    if eps > 0 and (metric is euclidean or metric is manhattan):
-        dims = uniform_dims(pts)
-        if dims is not None and 1 <= dims <= 3:
-            return dbscan_grid(pts, eps, min_pts, metric, dims, borders)
-    return dbscan_pairs(points, eps, min_pts, metric, borders, grid_dims)
+    lonely = "core" if min_pts <= 1 else "noise"
+    cluster = F.col("point_id") if min_pts <= 1 else F.lit(NOISE)
+    labels = [pts.where(~is_placed(F.col("coords"))).select("point_id", cluster.cast("long").alias("cluster"), F.lit(lonely).alias("kind"))]
+    on_grid = eps > 0 and measures_coordinates(metric)
+    for dims, part in by_dimensions(pts):
+        labels.append(dbscan_grid(part, eps, min_pts, metric, dims, borders) if on_grid and dims <= 3
+                      else dbscan_pairs(part, eps, min_pts, metric, borders, min(dims, grid_dims)))
+    return reduce(DataFrame.unionByName, labels)
 
 
 def dbscan_pairs(points: DataFrame, eps: float = 1e-4, min_pts: int = 3, metric: Metric = euclidean,
                  borders: bool = True, grid_dims: int = 2) -> DataFrame:
-    """DBSCAN for any distance measure through the neighbour pairs, computed once and kept
+    """DBSCAN for any true metric through the neighbour pairs, computed once and kept
     in the checkpoint folder; cores are merged by connected components over core-to-core
     pairs, borders take the minimum cluster among their core neighbours."""
     pts = points.select("point_id", "coords")
@@ -102,17 +108,22 @@ def dbscan_predict(model: DataFrame, probes: DataFrame, eps: float = 1e-4, min_p
     neighbours; else 0. Among eligible clusters the one with most neighbours wins, ties to
     the lowest id.
     """
-    per = None
-    if eps > 0 and (metric is euclidean or metric is manhattan):
-        dims = uniform_dims(model.select("point_id", "coords").unionByName(probes.select("point_id", "coords")))
-        if dims is not None and 1 <= dims <= 3:
-            counts = counts_within(probes.select("point_id", "coords"), model.select("point_id", "coords", "cluster"),
-                                   eps, metric, dims, label="cluster", dense_threshold=dense_threshold)
-            per = counts.select(F.col("probe_id").alias("a_id"), F.col("label").alias("cluster"), "k")
-    if per is None:
-        pairs = candidate_pairs(probes.select("point_id", "coords"), model.select("point_id", "coords"), eps, metric)
-        labelled = pairs.join(model.select(F.col("point_id").alias("b_id"), "cluster"), "b_id")
-        per = labelled.groupBy("a_id", "cluster").agg(F.count(F.lit(1)).alias("k"))
+    on_grid = eps > 0 and measures_coordinates(metric)
+    counts = []
+    for dims, part in by_dimensions(probes.select("point_id", "coords")):
+        known = model.select("point_id", "coords", "cluster").where(is_placed(F.col("coords")) & (F.size("coords") == dims))
+        if on_grid and dims <= 3:
+            near = counts_within(part, known, eps, metric, dims, label="cluster", dense_threshold=dense_threshold)
+            counts.append(near.select(F.col("probe_id").alias("a_id"), F.col("label").alias("cluster"), "k"))
+        else:
+            place = F.col("coords") if measures_coordinates(metric) else pivot_place(known, metric)
+            pairs = candidate_pairs(part.withColumn("place", place), known.withColumn("place", place), eps, metric,
+                                    min(dims, 2) if measures_coordinates(metric) else 3, "place")
+            labelled = pairs.join(known.select(F.col("point_id").alias("b_id"), "cluster"), "b_id")
+            counts.append(labelled.groupBy("a_id", "cluster").agg(F.count(F.lit(1)).alias("k")))
+    if not counts:
+        return probes.select("point_id", F.lit(0).cast("long").alias("predicted"))
+    per = reduce(DataFrame.unionByName, counts)
     need = min_pts - 1
     clustered = F.col("cluster") != NOISE
     rank = F.struct((-F.col("k")).alias("neg_k"), F.col("cluster").alias("cluster"))

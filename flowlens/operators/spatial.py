@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,40 @@ from ..session import cut_lineage
 Metric = Callable[[Column, Column], Column]
 
 
+def is_placed(coords: Column) -> Column:
+    """Whether a point has coordinates and all of them are finite numbers; others are near nothing."""
+    finite = F.forall(coords, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    return F.coalesce((F.size(coords) > 0) & finite, F.lit(False))
+
+
+def by_dimensions(points: DataFrame) -> list[tuple[int, DataFrame]]:
+    """``(number of coordinates, points that have it)``; only those can be near each other. Unplaced points are left out."""
+    placed = points.where(is_placed(F.col("coords")))
+    sizes = sorted(row[0] for row in placed.select(F.size("coords")).distinct().collect())
+    return [(size, placed.where(F.size("coords") == size)) for size in sizes]
+
+
+def pivot_place(points: DataFrame, metric: Metric, pivots: int = 3) -> Column:
+    """Distances of ``coords`` to a few of the points, which lie far apart.
+
+    By the triangle inequality two points differ in none of them by more than their distance. So they can stand in
+    for the coordinates on a grid under any true metric, also one that is smaller than a coordinate's difference.
+    """
+    chosen: list[Column] = []
+    for _ in range(pivots):
+        away = F.array_min(F.array(*(metric(F.col("coords"), pivot) for pivot in chosen))) if chosen else F.lit(0.0)
+        row = points.agg(F.max_by("coords", F.struct(away, "point_id"))).first()
+        if row[0] is None:
+            return F.array(*[F.lit(0.0)] * pivots)
+        chosen.append(F.array(*map(F.lit, row[0])))
+    return F.array(*(metric(F.col("coords"), pivot) for pivot in chosen))
+
+
+def measures_coordinates(metric: Metric) -> bool:
+    """Whether a metric is known to be at least the largest coordinate difference."""
+    return metric is euclidean or metric is manhattan
+
+
 def _cells(coords: Column, side: float, dims: int) -> list[Column]:
     return [F.floor(F.coalesce(F.get(coords, i), F.lit(0.0)) / F.lit(side)).alias(f"_g{i}") for i in range(dims)]
 
@@ -31,15 +66,17 @@ def _side(eps: float) -> float:
 
 
 def candidate_pairs(home: DataFrame, spread: DataFrame, eps: float, metric: Metric = euclidean,
-                    grid_dims: int = 2) -> DataFrame:
+                    grid_dims: int = 2, place: str = "coords") -> DataFrame:
     """All (a from ``home``, b from ``spread``) with ``metric(a, b) <= eps``, including a == b
-    when both tables hold the same point. Returns ``a_id, b_id, distance``."""
+    when both tables hold the same point. Returns ``a_id, b_id, distance``.
+
+    Cells are cut from ``place``, in no element of which two points may differ by more than their distance."""
     side = _side(eps)
-    h = home.select(F.col("point_id").alias("a_id"), F.col("coords").alias("a_c"), *_cells(F.col("coords"), side, grid_dims))
+    h = home.select(F.col("point_id").alias("a_id"), F.col("coords").alias("a_c"), *_cells(F.col(place), side, grid_dims))
     offsets = F.array(*[F.array(*[F.lit(o) for o in combo])
                         for combo in itertools.product((-1, 0, 1), repeat=grid_dims)])
     s = spread.select(F.col("point_id").alias("b_id"), F.col("coords").alias("b_c"),
-                      *_cells(F.col("coords"), side, grid_dims), F.explode(offsets).alias("_o"))
+                      *_cells(F.col(place), side, grid_dims), F.explode(offsets).alias("_o"))
     s = s.select("b_id", "b_c", *[(F.col(f"_g{i}") + F.get(F.col("_o"), i)).alias(f"_g{i}") for i in range(grid_dims)])
     keys = [f"_g{i}" for i in range(grid_dims)]
     joined = h.join(s, keys)
@@ -56,16 +93,16 @@ def _forward_offsets(dims: int) -> list[tuple[int, ...]]:
     return out
 
 
-def self_pairs(points: DataFrame, eps: float, metric: Metric = euclidean, grid_dims: int = 2) -> DataFrame:
+def self_pairs(points: DataFrame, eps: float, metric: Metric = euclidean, grid_dims: int = 2, place: str = "coords") -> DataFrame:
     """Neighbour pairs of one table, each cross-cell pair found once: ``a_id, b_id, distance,
     same_cell``. Points are copied to their own cell and half of the neighbouring cells
     ((3^g + 1) / 2 copies instead of 3^g); pairs inside one cell appear in both orders and
-    every point pairs with itself once."""
+    every point pairs with itself once. Cells are cut from ``place``; see ``pivot_place``."""
     side = _side(eps)
-    h = points.select(F.col("point_id").alias("a_id"), F.col("coords").alias("a_c"), *_cells(F.col("coords"), side, grid_dims))
+    h = points.select(F.col("point_id").alias("a_id"), F.col("coords").alias("a_c"), *_cells(F.col(place), side, grid_dims))
     offsets = F.array(*[F.array(*[F.lit(o) for o in combo]) for combo in _forward_offsets(grid_dims)])
     s = points.select(F.col("point_id").alias("b_id"), F.col("coords").alias("b_c"),
-                      *_cells(F.col("coords"), side, grid_dims), F.explode(offsets).alias("_o"))
+                      *_cells(F.col(place), side, grid_dims), F.explode(offsets).alias("_o"))
     same = F.forall(F.col("_o"), lambda o: o == 0)
     s = s.select("b_id", "b_c", same.alias("same_cell"),
                  *[(F.col(f"_g{i}") + F.get(F.col("_o"), i)).alias(f"_g{i}") for i in range(grid_dims)])
@@ -81,39 +118,45 @@ def radius_lookup(points: DataFrame, probes: DataFrame, eps: float, metric: Metr
     return pairs.select(F.col("a_id").alias("probe_id"), F.col("b_id").alias("point_id"), "distance")
 
 
+def metric_pairs(points: DataFrame, eps: float, metric: Metric = euclidean, grid_dims: int = 2) -> DataFrame:
+    """``self_pairs`` of placed points under any true metric: measures other than the built-in ones use a grid over the
+    distances to pivots."""
+    placed = points.select("point_id", "coords").where(is_placed(F.col("coords")))
+    if measures_coordinates(metric):
+        return self_pairs(placed, eps, metric, grid_dims)
+    return self_pairs(placed.withColumn("place", pivot_place(placed, metric)), eps, metric, 3, "place")
+
+
 def radius_self_join(points: DataFrame, eps: float = 1e-4, metric: Metric = euclidean, grid_dims: int = 2) -> DataFrame:
-    """Every unordered pair of different points within ``eps``, written with a_id < b_id."""
-    pairs = self_pairs(points, eps, metric, grid_dims)
+    """Every unordered pair of different points within ``eps``, written with a_id < b_id. ``metric`` may be any true metric."""
+    pairs = metric_pairs(points, eps, metric, grid_dims)
     keep = F.when(F.col("same_cell"), F.col("a_id") < F.col("b_id")).otherwise(F.col("a_id") != F.col("b_id"))
     return pairs.where(keep).select(F.least("a_id", "b_id").alias("a_id"), F.greatest("a_id", "b_id").alias("b_id"),
                                     "distance")
 
 
-def uniform_dims(points: DataFrame) -> int | None:
-    """The common number of coordinates, or None when points differ in it."""
-    row = points.select(F.min(F.size("coords")).alias("lo"), F.max(F.size("coords")).alias("hi")).first()
-    return row["lo"] if row["lo"] is not None and row["lo"] == row["hi"] else None
-
-
 def neighbor_counts(points: DataFrame, eps: float = 1e-4, metric: Metric = euclidean, grid_dims: int = 2,
                     dense_threshold: int = 256) -> DataFrame:
     """Points within ``eps`` of each point, itself included (so at least 1).
 
     Euclidean and Manhattan distance over one to three coordinates count crowded regions
-    by sub-cells (``density_grid.counts_within``); other measures count neighbour pairs.
+    by sub-cells (``density_grid.counts_within``); other measures count neighbour pairs. Points with a null, NaN or
+    infinite coordinate have no neighbours, and points with different numbers of coordinates aren't neighbours.
     """
     from .density_grid import counts_within
 
-    if eps > 0 and (metric is euclidean or metric is manhattan):
-        dims = uniform_dims(points)
-        if dims is not None and 1 <= dims <= 3:
-            pts = points.select("point_id", "coords")
-            counts = counts_within(pts, pts, eps, metric, dims, dense_threshold=dense_threshold)
-            return counts.groupBy(F.col("probe_id").alias("point_id")).agg(F.sum("k").alias("n"))
-    pairs = self_pairs(points, eps, metric, grid_dims)
-    ends = pairs.select(F.col("a_id").alias("point_id")).union(
-        pairs.where(~F.col("same_cell")).select(F.col("b_id").alias("point_id")))
-    return ends.groupBy("point_id").agg(F.count(F.lit(1)).alias("n"))
+    everyone = points.select("point_id", "coords")
+    counts = [everyone.where(~is_placed(F.col("coords"))).select("point_id", F.lit(1).cast("long").alias("n"))]
+    on_grid = eps > 0 and measures_coordinates(metric)
+    for dims, part in by_dimensions(everyone):
+        if on_grid and dims <= 3:
+            found = counts_within(part, part, eps, metric, dims, dense_threshold=dense_threshold)
+            counts.append(found.groupBy(F.col("probe_id").alias("point_id")).agg(F.sum("k").alias("n")))
+        else:
+            pairs = metric_pairs(part, eps, metric, min(dims, grid_dims))
+            ends = pairs.select(F.col("a_id").alias("point_id")).union(pairs.where(~F.col("same_cell")).select(F.col("b_id").alias("point_id")))
+            counts.append(ends.groupBy("point_id").agg(F.count(F.lit(1)).alias("n")))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def isolated_points(points: DataFrame, eps: float = 1e-4, metric: Metric = euclidean, grid_dims: int = 2) -> DataFrame:
@@ -129,56 +172,69 @@ def counts_from_pairs(points: DataFrame, pairs: DataFrame) -> DataFrame:
         "point_id", (F.coalesce("_k", F.lit(0)) + 1).alias("n"))
 
 
+#: Points whose neighbours are sought among all others directly, once no more are left.
+LAST_POINTS = 200
+
+
 def nearest_neighbor_distance(points: DataFrame, metric: Metric = euclidean, start_radius: float | None = None,
                               grid_dims: int = 2, growth: float = 3.0) -> DataFrame:
-    """Exact distance from each point to its nearest other point (null for a lone point).
+    """Exact distance from each point to its nearest other point with as many coordinates; null if there is none.
 
-    A point with a NaN coordinate is at distance NaN from all others, which therefore never
-    have it as their nearest.
+    Points with a null, NaN or infinite coordinate are at distance NaN from all others, which therefore never
+    have them as their nearest.
+    """
+    everyone = points.select("point_id", "coords")
+    if len(everyone.take(2)) < 2:
+        return everyone.select("point_id", F.lit(None).cast("double").alias("distance"))
+    nan = F.lit(float("nan"))
+    unplaced = everyone.where(~is_placed(F.col("coords")))
+    beside = {row[0] for row in unplaced.select(F.size("coords")).distinct().collect()}
+    unplaced = unplaced.select("point_id", nan.alias("distance"))
+    found = []
+    for dims, part in by_dimensions(everyone):
+        nearest = _nearest_in_space(part, dims, metric, start_radius, min(dims, grid_dims), growth)
+        found.append(nearest.fillna(float("nan"), ["distance"]) if dims in beside else nearest)
+    return reduce(DataFrame.unionByName, found, unplaced)
+
+
+def _usual_spacing(points: DataFrame, dims: int) -> float:
+    """About how far apart points would lie if the middle nine tenths of them were spread evenly. Outliers don't count."""
+    row = points.agg(F.count(F.lit(1)), *(F.percentile_approx(F.get("coords", i), [0.05, 0.95], 1000) for i in range(min(dims, 2)))).first()
+    widths = [high - low for low, high in row[1:]]
+    widest = max(widths)
+    if widest == 0:
+        return 1e-9
+    area = widest * max(*widths, 1e-12) if len(widths) == 1 else max(widths[0], 1e-12) * max(widths[1], 1e-12)
+    return max((area / row[0]) ** 0.5, 1e-9)
+
+
+def _nearest_in_space(pts: DataFrame, dims: int, metric: Metric, start_radius: float | None, grid_dims: int, growth: float) -> DataFrame:
+    """Nearest-neighbour distances of placed points with ``dims`` coordinates each.
 
     Points sharing their coordinates with another point are at distance 0 and are settled
     by one aggregate over the coordinates, so a large group of copies never meets itself
     pair by pair. The others search the distinct coordinates in rounds: round k looks within
     radius r_k, and a point with any other coordinate within r_k has its exact nearest
-    neighbour among them; unresolved points go to the next round with a larger radius. The
-    first radius is an eighth of the mean spacing of the bounding box unless given, so points
-    in dense clusters resolve early among few candidates.
+    neighbour among them; unresolved points go to the next round with a larger radius. The first radius is an
+    eighth of the usual spacing unless given, so points in dense clusters resolve early among few candidates. The last
+    ``LAST_POINTS``, which may lie far out, are compared with all others in one pass.
     """
-    everyone = points.select("point_id", "coords")
-    nowhere = F.coalesce(F.exists("coords", F.isnan), F.lit(False))
-    unplaced = everyone.where(nowhere).select("point_id", F.lit(float("nan")).alias("distance"))
-    pts = everyone.where(~nowhere)
-    stats = pts.select(F.count(F.lit(1)).alias("n"),
-                       F.min(F.get("coords", 0)).alias("x0"), F.max(F.get("coords", 0)).alias("x1"),
-                       F.min(F.get("coords", 1)).alias("y0"), F.max(F.get("coords", 1)).alias("y1")).first()
-    if stats["n"] <= 1:
-        alone = len(everyone.take(2)) < 2
-        return everyone.select("point_id", F.lit(None if alone else float("nan")).cast("double").alias("distance"))
-    copies = pts.groupBy("coords").agg(F.count(F.lit(1)).alias("_m"), F.min("point_id").alias("_rep"))
-    copies = cut_lineage(copies)
+    copies = cut_lineage(pts.groupBy("coords").agg(F.count(F.lit(1)).alias("_m"), F.min("point_id").alias("_rep")))
     distinct = copies.select(F.col("_rep").alias("point_id"), "coords")
-    shared = pts.join(copies.where(F.col("_m") > 1).select("coords"), "coords", "left_semi").select(
-        "point_id", F.lit(0.0).alias("distance"))
-    singles = cut_lineage(pts.join(copies.where(F.col("_m") == 1).select("coords"), "coords", "left_semi"))
-    if start_radius is None:
-        width = (stats["x1"] or 0.0) - (stats["x0"] or 0.0)
-        height = (stats["y1"] or 0.0) - (stats["y0"] or 0.0)
-        area = max(width, 1e-12) * max(height, 1e-12) if height else max(width, 1e-12) ** 2
-        start_radius = max((area / stats["n"]) ** 0.5 / 8, 1e-9)
-    radius = start_radius
-    answers = []
-    todo = singles
+    found = pts.join(copies.where(F.col("_m") > 1).select("coords"), "coords", "left_semi").select("point_id", F.lit(0.0).alias("distance"))
+    todo = cut_lineage(pts.join(copies.where(F.col("_m") == 1).select("coords"), "coords", "left_semi").select("point_id", "coords"))
+    radius = start_radius or _usual_spacing(distinct, dims) / 8 if todo.take(1) else 0.0
     # A single point's own coordinates appear once among the distinct ones, under its own id.
-    while not todo.isEmpty():
+    while len(todo.take(LAST_POINTS + 1)) > LAST_POINTS:
         pairs = candidate_pairs(distinct, todo, radius, metric, grid_dims).where(F.col("a_id") != F.col("b_id"))
         best = cut_lineage(pairs.groupBy(F.col("b_id").alias("point_id")).agg(F.min("distance").alias("distance")))
-        answers.append(best)
-        todo = todo.join(best.select("point_id"), "point_id", "left_anti")
-        radius *= growth
-    found = shared.unionByName(unplaced)
-    for best in answers:
         found = found.unionByName(best)
-    return found
+        todo = cut_lineage(todo.join(best.select("point_id"), "point_id", "left_anti"))
+        radius *= growth
+    left = F.broadcast(todo.select(F.col("point_id").alias("b_id"), F.col("coords").alias("b_c")))
+    away = F.when(F.col("point_id") != F.col("b_id"), metric(F.col("coords"), F.col("b_c")))
+    last = distinct.join(left).groupBy(F.col("b_id").alias("point_id")).agg(F.min(away).alias("distance"))
+    return found.unionByName(last)
 
 
 def bounding_box(points: DataFrame) -> DataFrame:
