@@ -7,12 +7,14 @@ chosen greedily in time order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .prefix import running_aggregates
 
 PRIORITIES = ("LOW", "NORMAL", "HIGH")
+#: Events of one id whose runs are picked in one pass.
+STRETCH = 1024
 MEASURE_COLUMNS = ["id", "data", "priority", "event_time"]
 
 
@@ -41,9 +43,8 @@ def rising_run_alerts(measures: DataFrame, priority: str, run_length: int, first
     Events of an id are ordered by (event_time, data) after keeping only ``priority`` rows
     and numbered per id with counts carried per (id, minute), so a busy sensor is spread over
     its minutes. Each event then meets the next ``run_length - 1`` events through a group of at
-    most ``run_length`` rows keyed by (id, position). Overlapping candidate runs form small
-    chains; in each chain runs are taken greedily in order, skipping any run that shares an
-    event with the previous pick.
+    most ``run_length`` rows keyed by (id, position). Of runs that share events, ``first_disjoint_runs`` takes
+    the first.
     """
     rows = measures.dropDuplicates().where(F.col("priority") == priority).select("id", "data", "event_time")
     rows = rows.withColumn("_one", F.lit(1))
@@ -63,24 +64,40 @@ def rising_run_alerts(measures: DataFrame, priority: str, run_length: int, first
     cands = runs.where(F.coalesce(cond, F.lit(False))).select(
         "id", F.col("_anchor").alias("idx"), ev[0].getField("t").alias("_t0"),
         ev[-1].getField("data").alias("data"), ev[-1].getField("t").alias("event_time"))
-    # A candidate opens a chain unless a candidate starts fewer than run_length positions before it.
-    before = cands.select("id", F.explode(F.array(*[F.col("idx") + k for k in range(1, run_length)])).alias("idx")).distinct()
-    flagged = cands.join(before.withColumn("_overlap", F.lit(1)), ["id", "idx"], "left").withColumn(
-        "_start", F.when(F.col("_overlap").isNull(), 1).otherwise(0).cast("long"))
-    chained = running_aggregates(flagged, ["id"], ["_t0", "idx"], [("_chain", "sum", "_start")], "_t0")
-    chains = chained.groupBy("id", "_chain").agg(
-        F.sort_array(F.collect_list(F.struct("idx", "data", "event_time"))).alias("_runs"))
-    start = F.struct(F.lit(-(2**62)).cast("long").alias("last"),
-                     F.array().cast(chains.schema["_runs"].dataType).alias("picks"))
-
-    def step(acc, run):
-        take = run.getField("idx") >= acc.getField("last") + F.lit(run_length)
-        return F.when(take, F.struct(run.getField("idx").alias("last"),
-                                     F.array_append(acc.getField("picks"), run).alias("picks"))).otherwise(acc)
-
-    picks = chains.select("id", F.explode(F.aggregate("_runs", start, step).getField("picks")).alias("r"))
-    return picks.select("id", F.col("r.data").alias("data"), F.lit(priority).alias("priority"),
-                        F.col("r.event_time").alias("event_time"))
+    picks = first_disjoint_runs(cands, run_length)
+    return picks.select("id", "data", F.lit(priority).alias("priority"), "event_time")
+
+
+def first_disjoint_runs(runs: DataFrame, length: int) -> DataFrame:
+    """Runs ``(id, idx, data, event_time)`` of ``length`` events, taken greedily per id in the order of their first
+    event's number ``idx``: those that share an event with an earlier pick are left out.
+
+    Numbers are cut into stretches of ``STRETCH``. What a stretch hands on is only how many of the next events are
+    taken, which depends on how many of its own were taken before: a short table per stretch. Chaining these tables
+    tells where each stretch begins, and all stretches then pick their runs side by side.
+    """
+    taken = lambda items, start: F.aggregate(items, start, lambda free, run: F.when(run["at"] >= free, run["at"] + length).otherwise(free))
+    at = F.pmod("idx", F.lit(STRETCH)).cast("int").alias("at")
+    stretches = runs.groupBy("id", F.floor(F.col("idx") / STRETCH).alias("stretch")).agg(
+        F.sort_array(F.collect_list(F.struct(at, "data", "event_time"))).alias("runs"))
+    hands_on = F.array(*(F.greatest(taken("runs", F.lit(start)) - STRETCH, F.lit(0)) for start in range(length)))
+    tables = stretches.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("stretch", hands_on.alias("next")))).alias("tables"))
+
+    def follow(done: Column, table: Column) -> Column:
+        start = F.when(table["stretch"] == done["stretch"] + 1, done["next"]).otherwise(F.lit(0))
+        return F.struct(table["stretch"].alias("stretch"), F.get(table["next"], start).alias("next"),
+                        F.array_append(done["starts"], F.struct(table["stretch"].alias("stretch"), start.alias("start"))).alias("starts"))
+
+    begin = F.struct(F.lit(-2).cast("long").alias("stretch"), F.lit(0).alias("next"), F.array().cast("array<struct<stretch:bigint,start:int>>").alias("starts"))
+    starts = tables.select(F.col("id").alias("_id"), F.inline(F.aggregate("tables", begin, follow)["starts"])).withColumnRenamed("stretch", "_stretch")
+    placed = stretches.join(starts, F.col("id").eqNullSafe(F.col("_id")) & (F.col("stretch") == F.col("_stretch")))
+
+    def pick(done: Column, run: Column) -> Column:
+        return F.when(run["at"] >= done["free"], F.struct((run["at"] + length).alias("free"), F.array_append(done["picks"], run).alias("picks"))).otherwise(done)
+
+    none = F.struct(F.col("start").alias("free"), F.array().cast(stretches.schema["runs"].dataType).alias("picks"))
+    return placed.select("id", "stretch", F.inline(F.aggregate("runs", none, pick)["picks"])).select(
+        "id", (F.col("stretch") * STRETCH + F.col("at")).alias("idx"), "data", "event_time")
 
 
 def rising_pair_alerts(measures: DataFrame, first_min: float = 55.0, within_seconds: float = 10.0) -> DataFrame:
