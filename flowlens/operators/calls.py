@@ -236,3 +236,23 @@ def pdd_trends(events: DataFrame) -> DataFrame:
     return days.groupBy(*DIMENSIONS).agg(
         F.sum("_n").alias("samples"), F.count(F.lit(1)).alias("days"), F.min("day").alias("first_day"), F.max("day").alias("last_day"),
         (F.sum("_sum") / F.sum("_n")).alias("mean"), F.when(F.count(F.lit(1)) > 1, slope).alias("trend"))
+
+
+def call_records(events: DataFrame) -> DataFrame:
+    """One record per call from its state events: dimensions, start and end, states in order, outcome, ringing and talking time.
+
+    Copies that agree in time and state count once. Dimensions are those of the call's earliest event.
+    """
+    state = F.col("signaling_event.call_state.state")
+    states = events.where((F.col("signaling_event.event_type") == "call_state") & F.col("event_id").isNotNull() & F.col("event_time").isNotNull() & state.isNotNull())
+    dims = [F.col(f"event_dimensions.{d}") for d in DIMENSIONS]
+    # A flag before each dimension puts nulls last among events of the same time.
+    ranked = [part for d, name in zip(dims, DIMENSIONS) for part in (d.isNull().alias(f"no_{name}"), d.alias(name))]
+    calls = states.groupBy("event_id").agg(
+        F.min(F.struct("event_time", *ranked)).alias("_first"), F.max("event_time").alias("ended"),
+        F.sort_array(F.collect_set(F.struct("event_time", state.alias("state")))).alias("_states"),
+        F.min(F.when(state == "answered", F.col("event_time"))).alias("_answered"))
+    return calls.select(
+        "event_id", *(F.col(f"_first.{d}").alias(d) for d in DIMENSIONS), F.col("_first.event_time").alias("started"), "ended",
+        F.col("_states.state").alias("states"), F.element_at("_states.state", -1).alias("outcome"),
+        (F.col("_answered") - F.col("_first.event_time")).alias("ring_ms"), (F.col("ended") - F.col("_answered")).alias("talk_ms"))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import calls as C
+from ..operators import lateness, sketch_table
+from ..session import scratch_path
 from ..sources.protobuf import decode_call_events, encode_call_events
 from ..tables import read_table
 
@@ -76,3 +79,22 @@ def call_events_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_events_protobuf_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call events encoded as protobuf records and decoded back, with encode/decode errors."""
     return decode_call_events(encode_call_events(_events(spark, data_dir)))
+
+
+def call_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per call: where it went, how long it rang and lasted, and how it ended."""
+    return C.call_records(_events(spark, data_dir))
+
+
+def watermark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that watermark delays of 3 s, 60 s and 10 min would lose, per day."""
+    return lateness.watermark_losses(_events(spark, data_dir))
+
+
+def pdd_against_last_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's PDD per country and carrier beside the seven days before, from a stored table of sketches."""
+    keys, folder = ["country", "carrier"], scratch_path(spark, "pdd-sketches")
+    events = C.dedupe_call_events(_events(spark, data_dir))
+    samples = C.with_day(C.pdd_samples(events, keep_without_id=True)).where(F.col("day").isNotNull() & ~F.isnan("pdd"))
+    sketch_table.add_samples(samples, folder, 0, ["day", *keys], "pdd")
+    return sketch_table.against_days_before(sketch_table.read_sketches(spark, folder, ["day", *keys]), keys)

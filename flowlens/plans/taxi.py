@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.geo import register_geo_functions
+from ..operators import hotspots
 from ..operators import rides as R
 from ..operators.histogram import equal_width_histogram
 from ..operators.numbering import number_rows
@@ -217,3 +218,8 @@ def order_ride_events(spark: SparkSession, data_dir: str) -> DataFrame:
     order = [F.col(c).asc_nulls_first() for c in ["event_time"] + R.RIDE_COLUMNS]
     numbered = number_rows(rides, order, "position")
     return numbered.select("position", "event_time", *R.RIDE_COLUMNS)
+
+
+def ride_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spots where at least 30 rides start, or end, within 25 m."""
+    return hotspots.ride_hotspots(_rides(spark, data_dir))
