@@ -23,7 +23,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.distance import euclidean, manhattan
+from ..functions.distance import euclidean, for_length, manhattan
 from ..session import cut_lineage
 from .graph import connected_components
 
@@ -50,9 +50,15 @@ def _gaps_metric(metric, gaps: list[Column]) -> Column:
     return metric(F.array(*gaps), zeros)
 
 
-def dbscan_grid(points: DataFrame, eps: float, min_pts: int, metric, dims: int, borders: bool = True) -> DataFrame:
-    """``point_id, cluster, kind`` for every point; see the module description."""
-    side = cell_side(eps, dims, metric)
+def dbscan_grid(points: DataFrame, eps: float, min_pts: int, metric, dims: int, borders: bool = True, extra_dims: int = 0,
+                stretch: float = 0.0) -> DataFrame:
+    """``point_id, cluster, kind`` for every point; see the module description.
+
+    The grid is cut from the first ``dims`` coordinates. There may be ``extra_dims`` more if they add little: ``stretch``
+    is the share by which the distance over all of them can exceed that over the first.
+    """
+    exact = for_length(metric, dims + extra_dims)
+    side = cell_side(eps / (1 + stretch), dims, metric)
     if side is None or not 1 <= dims <= 3 or eps <= 0:
         raise ValueError("grid DBSCAN needs Euclidean or Manhattan distance, 1-3 dimensions and eps > 0")
     reach = int(math.floor(eps / side)) + 1
@@ -70,7 +76,7 @@ def dbscan_grid(points: DataFrame, eps: float, min_pts: int, metric, dims: int,
         F.explode(offsets).alias("_o"), *g)
     probes = probes.select("p", "p_c", "p_cell", "cell_n", *[(F.col(n) + F.get(F.col("_o"), i)).alias(n) for i, n in enumerate(g)])
     others = pts.select(F.col("point_id").alias("q"), F.col("coords").alias("q_c"), F.col("cell").alias("q_cell"), *g)
-    near = probes.join(others, g).where(metric(F.col("p_c"), F.col("q_c")) <= F.lit(eps)).select("p", "p_cell", "q", "q_cell")
+    near = probes.join(others, g).where(exact(F.col("p_c"), F.col("q_c")) <= F.lit(eps)).select("p", "p_cell", "q", "q_cell")
     near = cut_lineage(near)
 
     cross = near.groupBy("p").agg(F.count(F.lit(1)).alias("_x"))
@@ -87,7 +93,7 @@ def dbscan_grid(points: DataFrame, eps: float, min_pts: int, metric, dims: int,
                     .join(core_ids.withColumnRenamed("_id", "q"), "q", "left_semi")
                     .select(F.col("p_cell").alias("src"), F.col("q_cell").alias("dst")))
 
-    dense_links = _dense_links(labelled.where("dense"), eps, metric, side, dims, reach, g)
+    dense_links = _dense_links(labelled.where("dense"), eps, metric, side, dims, reach, g, exact, stretch)
     edges = sparse_links.union(dense_links).where(F.col("src") != F.col("dst")).distinct()
     comps = connected_components(edges).select(F.col("node").alias("cell"), "component")
     cell_comp = core_cells.join(comps, "cell", "left").select(
@@ -110,7 +116,7 @@ def dbscan_grid(points: DataFrame, eps: float, min_pts: int, metric, dims: int,
     return out.unionByName(rest.select("point_id", F.lit(0).cast("long").alias("cluster"), F.lit("noise").alias("kind")))
 
 
-def _dense_links(dense: DataFrame, eps: float, metric, side: float, dims: int, reach: int, g: list[str]) -> DataFrame:
+def _dense_links(dense: DataFrame, eps: float, metric, side: float, dims: int, reach: int, g: list[str], exact, stretch: float) -> DataFrame:
     """Links between neighbouring dense cells, decided on occupied sub-cells first."""
     sub = side / SUB_DIVISIONS
     h = [f"h{i}" for i in range(dims)]
@@ -133,13 +139,13 @@ def _dense_links(dense: DataFrame, eps: float, metric, side: float, dims: int, r
                          _gaps_metric(metric, near_gap).alias("_near"), _gaps_metric(metric, far_gap).alias("_far"))
     pairs = cut_lineage(pairs.where(F.col("_near") <= F.lit(eps)))
     # A small margin keeps rounding of the sub-cell boxes from claiming a link that is not there.
-    surely = F.col("_far") <= F.lit(eps * (1 - 1e-9))
+    surely = F.col("_far") <= F.lit(eps / (1 + stretch) * (1 - 1e-9))
     sure = pairs.where(surely).select("src", "dst").distinct()
     unsure = pairs.where(~surely).join(sure, ["src", "dst"], "left_anti")
     a_pts = pts.select(F.col("cell").alias("src"), *[F.col(n).alias("a_" + n) for n in h], F.col("coords").alias("a_c"))
     b_pts = pts.select(F.col("cell").alias("dst"), *[F.col(n).alias("b_" + n) for n in h], F.col("coords").alias("b_c"))
     checked = (unsure.join(a_pts, ["src", *["a_" + n for n in h]]).join(b_pts, ["dst", *["b_" + n for n in h]])
-               .where(metric(F.col("a_c"), F.col("b_c")) <= F.lit(eps)).select("src", "dst").distinct())
+               .where(exact(F.col("a_c"), F.col("b_c")) <= F.lit(eps)).select("src", "dst").distinct())
     return sure.union(checked)
 
 
@@ -157,6 +163,7 @@ def counts_within(probes: DataFrame, model: DataFrame, eps: float, metric, dims:
     side = cell_side(eps, dims, metric)
     if side is None or not 1 <= dims <= 3 or eps <= 0:
         raise ValueError("grid counting needs Euclidean or Manhattan distance, 1-3 dimensions and eps > 0")
+    exact = for_length(metric, dims)
     sub = side / SUB_DIVISIONS
     reach = int(math.floor(eps / side)) + 1
     g = [f"g{i}" for i in range(dims)]
@@ -183,7 +190,7 @@ def counts_within(probes: DataFrame, model: DataFrame, eps: float, metric, dims:
 
     sparse_probes = p.where(~F.col("_dense")).select(F.col("probe_id").alias("point_id"), F.col("p_c").alias("coords"))
     sparse = candidate_pairs(m.select(F.col("q").alias("point_id"), F.col("q_c").alias("coords")), sparse_probes,
-                             eps, metric, dims)
+                             eps, exact, dims)
     sparse = sparse.join(m.select(F.col("q").alias("a_id"), "label"), "a_id")
     sparse_counts = sparse.groupBy(F.col("b_id").alias("probe_id"), "label").agg(F.count(F.lit(1)).alias("k"))
 
@@ -202,6 +209,6 @@ def counts_within(probes: DataFrame, model: DataFrame, eps: float, metric, dims:
     surely = F.col("_far") <= F.lit(eps * (1 - 1e-9))
     bulk = dense.where(surely).select("probe_id", "label", "_k")
     edge = (dense.where(~surely).select("probe_id", "p_c", *g, *h, "label").join(m, [*g, *h, "label"])
-            .where(metric(F.col("p_c"), F.col("q_c")) <= F.lit(eps)).select("probe_id", "label", F.lit(1).cast("long").alias("_k")))
+            .where(exact(F.col("p_c"), F.col("q_c")) <= F.lit(eps)).select("probe_id", "label", F.lit(1).cast("long").alias("_k")))
     dense_counts = bulk.union(edge).groupBy("probe_id", "label").agg(F.sum("_k").alias("k"))
     return sparse_counts.unionByName(dense_counts)

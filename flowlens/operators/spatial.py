@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.distance import euclidean, manhattan
+from ..functions.distance import euclidean, for_length, manhattan
 from ..session import cut_lineage
 
 Metric = Callable[[Column, Column], Column]
@@ -226,7 +226,7 @@ def _nearest_in_space(pts: DataFrame, dims: int, metric: Metric, start_radius: f
     radius = start_radius or _usual_spacing(distinct, dims) / 8 if todo.take(1) else 0.0
     # A single point's own coordinates appear once among the distinct ones, under its own id.
     while len(todo.take(LAST_POINTS + 1)) > LAST_POINTS:
-        pairs = candidate_pairs(distinct, todo, radius, metric, grid_dims).where(F.col("a_id") != F.col("b_id"))
+        pairs = candidate_pairs(distinct, todo, radius, for_length(metric, dims), grid_dims).where(F.col("a_id") != F.col("b_id"))
         best = cut_lineage(pairs.groupBy(F.col("b_id").alias("point_id")).agg(F.min("distance").alias("distance")))
         found = found.unionByName(best)
         todo = cut_lineage(todo.join(best.select("point_id"), "point_id", "left_anti"))

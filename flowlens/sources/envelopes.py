@@ -8,6 +8,7 @@ Every decoder returns one row per envelope with an ``error`` column; rejected bo
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -125,10 +126,41 @@ def _json_problem(text: str | None) -> str | None:
     except (ValueError, TypeError) as exc:
         return f"not JSON: {exc}"
     except RecursionError:
-        return "not readable: nested too deeply"
+        return deep_json_problem(text)
     return None
 
 
+_JSON_TOKEN = re.compile(
+    r'[ \t\n\r]*(?:([][{},:])|("(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*")|(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null))')
+
+
+def deep_json_problem(text: str) -> str | None:
+    """Why a text is not exactly one JSON value, found with a list of open brackets, so it can be nested to any depth."""
+    at, closers, expected = 0, [], {"value"}
+    end = len(text.rstrip(" \t\n\r"))
+    while at < end:
+        token = _JSON_TOKEN.match(text, at)
+        mark, string, _ = token.groups() if token else ("", None, None)
+        if mark and closers and mark == closers[-1] and "close" in expected:
+            closers.pop()
+            expected = {"comma", "close"}
+        elif mark and mark in "[{" and "value" in expected:
+            closers.append("]" if mark == "[" else "}")
+            expected = {"value", "close"} if mark == "[" else {"key", "close"}
+        elif mark == "," and "comma" in expected and closers:
+            expected = {"value"} if closers[-1] == "]" else {"key"}
+        elif mark == ":" and "colon" in expected:
+            expected = {"value"}
+        elif mark is None and string and "key" in expected:
+            expected = {"colon"}
+        elif mark is None and "value" in expected:
+            expected = {"comma", "close"}
+        else:
+            return f"not JSON: unexpected text at character {at}"
+        at = token.end()
+    return None if expected == {"comma", "close"} and not closers else "not JSON: unexpected end"
+
+
 @pandas_udf(StringType())
 def json_problem(texts: pd.Series) -> pd.Series:
     """Why a text is not exactly one JSON value, or null."""

@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from flowlens.sources.envelopes import _json_problem as json_problem_of
+from flowlens.sources.envelopes import deep_json_problem
 from flowlens.functions.text import tokenize
 from flowlens.operators.mail import mail_count
 from flowlens.operators.numbering import number_rows
@@ -60,9 +62,18 @@ def test_deep_and_long_json(spark):
     bodies = [b"[" * 100_000 + b"]" * 100_000, b"1" * 5000]
     rows = json_to_documents(spark.createDataFrame([({}, b) for b in bodies], "headers map<string,string>, body binary")).collect()
     long, deep = sorted(rows, key=lambda r: len(r.body))
-    assert deep.document is None and deep.error and long.error is None and len(long.document) == 5000
+    assert deep.error is None and len(deep.document) == 200_000 and long.error is None and len(long.document) == 5000
 
 
 def test_mail_count_reads_no_bodies(spark, sf01):
     plan = mail_count(spark.read.parquet(f"{sf01}/mails.parquet"))._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in plan and "body" not in plan
+
+
+def test_json_of_any_depth_is_accepted():
+    deep = "[" * 50_000 + '{"a": ' * 50_000 + "1" + "}" * 50_000 + "]" * 50_000
+    assert json_problem_of(deep) is None and json_problem_of(deep[:-1]) and json_problem_of(deep + "]")
+    texts = ['{"a": [1, -2.5e3, "x\\n\\u00e9", true, null], "b": {}}', "[]", " [ ] ", "1", '"a"', "", " ", "[1,]", "[,1]", '{"a"}', '{"a":}', '{"a":1,}', '{1:2}', "[1 2]",
+             "01", "1.", "+1", "tru", "[}", "{]", '"a\nb"', '"\\x"', "1 2", "]", ",", '{"a":1 "b":2}', "-", "[[1],[2]]", "NaN", '{"a":{"b":[{}]}}']
+    for text in texts:
+        assert (deep_json_problem(text) is None) == (json_problem_of(text) is None), text
