@@ -22,6 +22,8 @@ from ..functions.metrics import (
     round_metric,
 )
 from ..functions.timeutil import utc_date_of_millis
+from ..session import cut_lineage
+from .quantiles import exact_quantiles
 
 CALL_COLUMNS = ["event_time", "logged_event_time", "event_id", "route_id", "event_type", "signaling_event", "event_dimensions"]
 QUANTILES = (("min", 0.0), ("p25", 0.25), ("median", 0.5), ("p75", 0.75), ("p90", 0.9), ("p95", 0.95), ("p99", 0.99), ("max", 1.0))
@@ -116,10 +118,21 @@ def with_day(samples: DataFrame) -> DataFrame:
     return samples.withColumn("day", utc_date_of_millis("event_time"))
 
 
+def with_quantiles(stats: DataFrame, samples: DataFrame, keys: Sequence[str], column: str = "pdd") -> DataFrame:
+    """Add the rounded quantiles of ``column`` in ``samples`` to ``stats``, which has one row per ``keys``."""
+    found = exact_quantiles(samples, keys, column, QUANTILES).select(
+        *[F.col(k).alias(f"_q_{k}") for k in keys], *[round_metric(name).alias(name) for name, _ in QUANTILES])
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_q_{k}"))
+    return stats.join(found, same).drop(*[f"_q_{k}" for k in keys])
+
+
 def pdd_quantiles(events: DataFrame) -> DataFrame:
     """Exact rounded quantiles of PDD per route and UTC day."""
-    s = with_day(pdd_samples(events))
-    return s.groupBy("route_id", "day").agg(F.count(F.lit(1)).alias("samples"), *quantile_columns())
+    s = cut_lineage(with_day(pdd_samples(events)).select("route_id", "day", "pdd"))
+    counts = s.groupBy("route_id", "day").agg(F.count(F.lit(1)).alias("samples"))
+    return with_quantiles(counts, s, ["route_id", "day"])
 
 
 def pdd_moments(events: DataFrame) -> DataFrame:
@@ -140,31 +153,25 @@ def call_metrics(events: DataFrame, window_minutes: int = 5, splits: Sequence[fl
     """PDD metrics per reporting window and dimension set: sample count, rounded quantiles
     and moments, split-point histogram, dimensions and their hash key.
 
-    On a stream pass ``event_ts``, a watermarked timestamp column: windows are then grouped
-    as event-time windows so their state is dropped once the watermark passes them (the
-    hour-restarting windows equal epoch-aligned ones when the interval divides an hour).
+    On a stream pass ``event_ts``, a watermarked timestamp column: the state of a window is dropped once
+    the watermark passes it, or the end of its hour if the interval doesn't divide one.
     """
-    if event_ts and (60 % window_minutes == 0 or window_minutes % 60 == 0):
-        s = pdd_samples(events, extra=(event_ts,))
-        s = s.withColumn("_w", F.window(event_ts, f"{window_minutes} minutes"))
-        keys = [F.unix_millis(F.col("_w.start")).alias("window_start"), F.unix_millis(F.col("_w.end")).alias("window_end")]
-        grouped = s.groupBy("_w", *DIMENSIONS)
+    start, end = event_window("event_time", window_minutes)
+    keys = ["window_start", "window_end", *DIMENSIONS]
+    others = [F.count(F.lit(1)).cast("int").alias("samples"), *moment_columns(), *split_histogram_columns("pdd", splits)]
+    if event_ts:
+        s = pdd_samples(events, extra=(event_ts,)).withColumn("window_start", start).withColumn("window_end", end)
+        span = window_minutes if window_minutes > 60 or 60 % window_minutes == 0 else 60
+        agg = s.groupBy(F.window(event_ts, f"{span} minutes"), *keys).agg(*quantile_columns(), *others)
     else:
-        s = pdd_samples(events, keep_without_id=True)
-        start, end = event_window("event_time", window_minutes)
-        s = s.withColumn("window_start", start).withColumn("window_end", end)
-        keys = ["window_start", "window_end"]
-        grouped = s.groupBy("window_start", "window_end", *DIMENSIONS)
-    agg = grouped.agg(
-        F.count(F.lit(1)).cast("int").alias("samples"),
-        *quantile_columns(),
-        *moment_columns(),
-        *split_histogram_columns("pdd", splits),
-    )
+        s = pdd_samples(events, keep_without_id=True).withColumn("window_start", start).withColumn("window_end", end)
+        s = cut_lineage(s.select(*keys, "pdd"))
+        agg = with_quantiles(s.groupBy(*keys).agg(*others), s, keys)
     stat_names = [n for n, _ in QUANTILES] + ["mean", "sd", "variance"]
     return agg.select(
         F.lit("pdd").alias("metric"),
-        *keys,
+        "window_start",
+        "window_end",
         F.lit(interval_label(window_minutes)).alias("window_interval"),
         "samples",
         F.struct(*stat_names).alias("stats"),

@@ -65,6 +65,12 @@ def area_hourly_average_stream(trip_lines: DataFrame) -> DataFrame:
     return R.area_hourly_average(valid_trips(trip_lines), watermark="0 seconds")
 
 
+def area_hour_of_day_average_stream(trip_lines: DataFrame) -> DataFrame:
+    """Mean total per drop-off cell and hour of day on a stream of trip lines, for update mode: every
+    trigger returns the means that it changed. State is bounded by the number of cells times 24."""
+    return R.area_hour_of_day_average(valid_trips(trip_lines))
+
+
 def word_count_query(lines: DataFrame, query_name: str, mode: str = "complete"):
     """Running word counts of a text stream into an in-memory table, complete or update mode."""
     counts = M.word_count(lines, "value")
@@ -77,6 +83,17 @@ def decoded_cars(messages: DataFrame) -> DataFrame:
     return decoded.where(F.col("error").isNull())
 
 
+def fast_vehicles_stream(messages: DataFrame, speed: float = 70, acceleration: float = 10) -> DataFrame:
+    """Cars whose top speed and mean acceleration so far are above the limits, for complete mode: every
+    trigger returns the whole list, so a car leaves it once its mean drops."""
+    return T.fast_vehicles(decoded_cars(messages), speed, acceleration)
+
+
+def average_speed_stream(messages: DataFrame) -> DataFrame:
+    """Running mean speed per car, for update mode: every trigger returns the cars heard of since the last one."""
+    return T.average_speed(decoded_cars(messages))
+
+
 def fast_cars_to_topic(messages: DataFrame, checkpoint: str, topic: str = "fast-cars", min_speed: float = 70,
                        continuous: str | None = "1 second", **sink):
     """Low-latency filter: records faster than ``min_speed`` go to a topic keyed by car id.
