@@ -184,13 +184,13 @@ def late_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_call_events_stream(events: DataFrame, delay: str = "10 minutes", keep_time: bool = False) -> DataFrame:
     """Redelivered call events dropped while their key is within the watermark delay
-    (call-state events keyed by id and time, others by id). ``keep_time`` keeps the
-    watermarked ``_ts`` column for later stateful steps."""
+    (call-state events keyed by id and time, others by id). Events without an id are all kept.
+    ``keep_time`` keeps the watermarked ``_ts`` column for later stateful steps."""
     is_state = F.coalesce(F.col("signaling_event.event_type") == "call_state", F.lit(False))
     keyed = events.withColumn("_ts", F.timestamp_millis("event_time")).withColumn(
-        "_key_time", F.when(is_state, F.col("event_time")))
-    deduped = keyed.withWatermark("_ts", delay).dropDuplicatesWithinWatermark(["event_id", "_key_time"])
-    return deduped.drop("_key_time") if keep_time else deduped.drop("_ts", "_key_time")
+        "_key_time", F.when(is_state, F.col("event_time"))).withColumn("_own_key", F.when(F.col("event_id").isNull(), F.uuid()))
+    deduped = keyed.withWatermark("_ts", delay).dropDuplicatesWithinWatermark(["event_id", "_key_time", "_own_key"])
+    return deduped.drop("_key_time", "_own_key") if keep_time else deduped.drop("_ts", "_key_time", "_own_key")
 
 
 def call_metrics_stream(events: DataFrame, window_minutes: int = 5, delay: str = "10 minutes") -> DataFrame:
