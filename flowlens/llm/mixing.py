@@ -2,7 +2,9 @@
 
 Words are summed per source, the mix's size is shared out by source weights, and a source's
 repetition rate is its target over its size. Each document is then taken floor(rate) times,
-plus once more with a probability equal to the fraction, drawn from a hash of its id.
+plus once more with a probability equal to the fraction, drawn from a hash of its id. Several
+such draws are totalled in one pass, and every source uses the one closest to its target: in a
+source of few documents, a single draw can be far off.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.llm.shared import bounded_lookup, unit_hash, word_count
+from flowlens.session import cut_lineage
 
 #: Weights given to the sources in order of their names, over and over.
 WEIGHTS = (5, 2, 1)
@@ -18,6 +21,8 @@ WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 #: Most times that a document may be taken.
 MAX_REPEATS = 2
+#: Draws that each source chooses from.
+DRAWS = 16
 #: Most source rows that are sent to every executor; more are joined by a shuffle.
 BROADCAST_SOURCES = 100_000
 
@@ -55,37 +60,51 @@ def source_targets(sized: DataFrame, source: str = "source", size: str = "size",
     )
 
 
-def copies(rate: Column, *key: Column, seed: int = 0) -> Column:
+def copies(rate: Column, *key: Column) -> Column:
     """How many times to take a row: floor(rate), and one more with the fraction's probability."""
     whole = F.floor(rate)
-    return (whole + (unit_hash(F.lit(seed), *key) < rate - whole).cast("int")).cast("int")
+    return (whole + (unit_hash(*key) < rate - whole).cast("int")).cast("int")
 
 
-def plan_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", seed: int = 0,
-             **shares) -> DataFrame:
+def closest_draws(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """``targets`` with the number of the ``draw`` whose words come closest to each source's target.
+
+    ``sized`` holds ``(doc_id, _source, size)``. Ties go to the lower number.
+    """
+    named = targets.select(F.col("source").alias("_from"), F.col("rate").alias("_rate"), F.col("target").alias("_target"))
+    tried = [F.sum(F.col("size") * copies(F.col("_rate"), F.lit(i), F.col("doc_id"))) for i in range(DRAWS)]
+    misses = F.array(*[F.struct(F.abs(total - F.first("_target")).alias("off"), F.lit(i).alias("draw")) for i, total in enumerate(tried)])
+    best = sized.join(named, F.col("_source").eqNullSafe(F.col("_from"))).groupBy("_from").agg(F.array_min(misses)["draw"].alias("draw"))
+    return targets.join(best, F.col("source").eqNullSafe(F.col("_from"))).drop("_from")
+
+
+def _plan(docs: DataFrame, doc_id: str, text: str, source: str, shares: dict) -> tuple[DataFrame, DataFrame]:
+    """The sizes of all documents, and the target, rate and draw of all sources."""
+    # Texts are read once; later passes need only their sizes.
+    sized = cut_lineage(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("_source"), word_count(F.col(text)).alias("size")))
+    targets = bounded_lookup(source_targets(sized, "_source", **shares), BROADCAST_SOURCES)
+    return sized, bounded_lookup(closest_draws(sized, targets), BROADCAST_SOURCES)
+
+
+def plan_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **shares) -> DataFrame:
     """``(doc_id, size, source_size, target, copies)``: how often the mix takes each document.
 
     Null and empty texts have size 0. Rows that repeat an id are taken equally often. An empty
     table gives an empty plan. Only the three named columns are read, so others may have any name.
     """
-    sized = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("_source"), word_count(F.col(text)).alias("size"))
-    targets = bounded_lookup(source_targets(sized, "_source", **shares), BROADCAST_SOURCES)
-    return sized.join(targets, F.col("_source").eqNullSafe(F.col("source"))).select(
-        "doc_id", "size", "source_size", "target", copies(F.col("rate"), F.col("doc_id"), seed=seed).alias("copies")
+    sized, sources = _plan(docs, doc_id, text, source, shares)
+    return sized.join(sources, F.col("_source").eqNullSafe(F.col("source"))).select(
+        "doc_id", "size", "source_size", "target", copies(F.col("rate"), F.col("draw"), F.col("doc_id")).alias("copies")
     )
 
 
-def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", seed: int = 0,
-        **shares) -> DataFrame:
+def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **shares) -> DataFrame:
     """The mixed corpus: the rows of ``docs``, each as often as the mix takes it."""
-    sized = docs.select(F.col(source).alias("_source"), word_count(F.col(text)).alias("size"))
-    targets = bounded_lookup(
-        source_targets(sized, "_source", **shares).select(F.col("source").alias("_from"), F.col("rate").alias("_rate")),
-        BROADCAST_SOURCES,
-    )
-    taken = copies(F.col("_rate"), F.col(doc_id), seed=seed)
+    _, sources = _plan(docs, doc_id, text, source, shares)
+    named = sources.select(F.col("source").alias("_from"), F.col("rate").alias("_rate"), F.col("draw").alias("_draw"))
+    taken = copies(F.col("_rate"), F.col("_draw"), F.col(doc_id))
     return (
-        docs.join(targets, F.col(source).eqNullSafe(F.col("_from")))
+        docs.join(named, F.col(source).eqNullSafe(F.col("_from")))
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), taken)))
         .select(*docs.columns)
     )

@@ -12,7 +12,7 @@ The benchmark goes to the executors in blocks of bounded size, one pass over the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,8 @@ WINDOW = 10
 SLACK = 3
 #: Most benchmark characters in a block; an item is never split, so one longer item is a block of its own.
 BLOCK_CHARS = 32_000_000
+#: Windows that are looked up together.
+SLICE_WINDOWS = 200_000
 #: Characters of documents that are indexed together.
 CHUNK_CHARS = 4_000_000
 
@@ -41,31 +43,48 @@ def words(text: bytes | None) -> list[bytes]:
 
 @dataclass
 class Passages:
-    """Windows of benchmark items: term numbers (-1 beyond a short window's end), and the items of each window."""
+    """Distinct windows of benchmark items, kept as places in the items' joined terms, and the items of each window."""
 
     terms: dict[bytes, int]
-    windows: np.ndarray
+    text: np.ndarray
+    width: int
+    first: np.ndarray
     item_starts: np.ndarray
     items: np.ndarray
     names: list[str]
 
+    def windows(self, start: int = 0, end: int | None = None) -> np.ndarray:
+        """Term numbers of some of the windows, one row each; -1 beyond a short window's end."""
+        return self.text[self.first[start:end, None] + np.arange(self.width)].astype(np.int64)
 
-def passages(items: list[tuple[str, bytes | None]], window: int = WINDOW) -> Passages:
+
+def passages(items: Iterable[tuple[str, bytes | None]], window: int = WINDOW) -> Passages:
     """The distinct windows of ``items``; an item of fewer words, but not none, is one window."""
     terms: dict[bytes, int] = {}
-    owners: dict[tuple[int, ...], set[int]] = {}
-    names = sorted({name for name, _ in items})
-    number = {name: i for i, name in enumerate(names)}
-    for name, text in items:
-        ids = [terms.setdefault(w, len(terms)) for w in words(text)]
-        for i in range(max(1, len(ids) - window + 1) if ids else 0):
-            owners.setdefault(tuple(ids[i: i + window]), set()).add(number[name])
-    table = np.full((len(owners), window), -1, np.int64)
-    for i, ids in enumerate(owners):
-        table[i, : len(ids)] = ids
-    sizes = [len(x) for x in owners.values()]
-    return Passages(terms, table, np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64),
-                    np.array([i for x in owners.values() for i in sorted(x)], np.int64), names)
+    number: dict[str, int] = {}
+    text, starts, owners, size = [], [], [], 0
+    gap = np.full(window, -1, np.int32)
+    for name, content in items:
+        ids = np.array([terms.setdefault(w, len(terms)) for w in words(content)], np.int32)
+        own = number.setdefault(name, len(number))
+        if len(ids):
+            starts.append(np.arange(size, size + max(1, len(ids) - window + 1)))
+            owners.append(np.full(len(starts[-1]), own, np.int32))
+            text += [ids, gap]
+            size += len(ids) + window
+    text = np.concatenate([*text, gap])
+    first = np.concatenate([np.empty(0, np.int64), *starts])
+    owner = np.concatenate([np.empty(0, np.int32), *owners])
+    # Windows are numbered by their first words, one word more each time, until equal numbers mean equal windows.
+    kind = np.zeros(len(first), np.int64)
+    for place in range(window):
+        _, kind = np.unique(kind * (len(terms) + 1) + text[first + place] + 1, return_inverse=True)
+    order = np.lexsort((owner, kind))
+    kind, owner, first = kind[order], owner[order], first[order]
+    new_window = np.diff(kind, prepend=-1) != 0
+    new_item = new_window | (np.diff(owner, prepend=-1) != 0)
+    return Passages(terms, text, window, first[new_window], np.append(np.flatnonzero(new_window[new_item]), new_item.sum()),
+                    owner[new_item], list(number))
 
 
 class PositionalIndex:
@@ -82,6 +101,14 @@ class PositionalIndex:
         self.postings = np.sort(ids[places] * self.span + places)
         self.starts = np.searchsorted(self.postings, np.arange(len(terms) + 1) * self.span)
 
+    def find_all(self, known: Passages, slack: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """``find`` for all windows, a slice at a time."""
+        parts = []
+        for at in range(0, max(1, len(known.first)), SLICE_WINDOWS):
+            window, start = self.find(known.windows(at, at + SLICE_WINDOWS), slack)
+            parts.append((window + at, start))
+        return np.concatenate([w for w, _ in parts]), np.concatenate([s for _, s in parts])
+
     def find(self, windows: np.ndarray, slack: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """``(window, first position)`` of the windows' occurrences inside one document. With ``slack``, each word
         may be that many places off its place relative to the window's rarest word."""
@@ -121,14 +148,15 @@ def _items_of(found: np.ndarray, owner: np.ndarray, known: Passages, docs: int)
 def match_passages(texts: list[bytes | None], known: Passages, slack: int = SLACK) -> list[dict]:
     """For each text its word count, the hit words as runs ``[first, end)``, and the items found exactly and nearby."""
     index = PositionalIndex(texts, known.terms)
-    window, start = index.find(known.windows)
+    window, start = index.find_all(known)
     edges = np.zeros(index.span + 1, np.int64)
     np.add.at(edges, start, 1)
-    np.add.at(edges, start + (known.windows[window] >= 0).sum(1), -1)
+    length = (known.text[known.first[window, None] + np.arange(known.width)] >= 0).sum(1)
+    np.add.at(edges, start + length, -1)
     hit = np.concatenate([[0], np.cumsum(edges[:-2]) > 0, [0]]).astype(np.int8)
     first = np.cumsum(index.lengths) - index.lengths
     items = _items_of(window, index.owner[start], known, len(texts))
-    near_window, near_start = index.find(known.windows, slack) if slack else (window, start)
+    near_window, near_start = index.find_all(known, slack) if slack else (window, start)
     near_owner = index.owner[np.clip(near_start, 0, max(0, index.span - 2))]
     near = _items_of(near_window, near_owner, known, len(texts))
     rows = []
@@ -196,10 +224,10 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", it
     blocks = max(1, -(-size // block_chars))
     rows = docs.drop(*result)
     for block in range(blocks):
-        items = held.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).collect()
+        items = held.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toLocalIterator()
         if block:
             rows = cut_lineage(rows)  # one block in an executor's memory at a time
-        rows = _search_block(rows, text, passages([(r["id"], bytes(r["text"])) for r in items]), slack)
+        rows = _search_block(rows, text, passages((r["id"], bytes(r["text"])) for r in items), slack)
     own = [c for c in rows.columns if c not in ("_words", "_runs", "_items", "_near")]
     return rows.select(*own, F.col("_words").alias("n_words"), _hit_words(F.col("_runs")).alias("n_hit"),
                        F.array_sort(F.array_distinct("_items")).alias("items"), F.array_sort(F.array_distinct("_near")).alias("near_items"))

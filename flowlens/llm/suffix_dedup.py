@@ -20,12 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowlens.llm.shared import bounded_lookup
 from flowlens.session import cut_lineage
 
 #: Bytes of a string that counts as repeated, and of an anchor.
 MIN_BYTES, ANCHOR = 400, 64
 #: Different pieces of an anchor that are sorted together.
 BLOCK_PIECES = 1000
+#: Most anchors divided into blocks whose names are sent to every executor; more are joined by a shuffle.
+DIVIDED_ANCHORS = 100_000
+#: Anchors of at least so many runs are kept without an exact count, up to a number of anchors.
+FREQUENT_RUNS, FREQUENT_ANCHORS = 5_000, 500
 #: Bytes sorted together, unless one block of an anchor has more.
 SORT_BYTES = 1_000_000
 #: Bytes of text whose anchors are found together.
@@ -245,6 +250,12 @@ def _small(df: DataFrame, lists: str) -> DataFrame:
     return F.broadcast(kept) if total <= BROADCAST_INTERVALS else kept
 
 
+def _frequent_anchors(runs: DataFrame) -> list[int]:
+    """Anchors of very many runs, at most FREQUENT_ANCHORS, from a sketch of fixed size."""
+    counted = runs.agg(F.expr(f"approx_top_k(anchor, {FREQUENT_ANCHORS}, {20 * FREQUENT_ANCHORS})")).first()[0] or []
+    return [x["item"] for x in counted if x["count"] >= FREQUENT_RUNS]
+
+
 def repeated_windows(docs: DataFrame, text: str = "text", length: int = MIN_BYTES) -> DataFrame:
     """``(key, runs)``: per distinct text (key: ``xxhash64`` of it) the runs ``{first, end}`` of starts of repeated windows."""
     rows = docs.where(F.octet_length(text) >= length).select(F.xxhash64(text).alias("key"), F.col(text).cast("binary").alias("data"))
@@ -254,8 +265,11 @@ def repeated_windows(docs: DataFrame, text: str = "text", length: int = MIN_BYTE
     ))
     runs = marked.select("key", "copies", F.explode(F.arrays_zip("anchors", "starts", "ends")).alias("r")).select(
         "key", "copies", F.col("r.anchors").alias("anchor"), F.col("r.starts").alias("start"), F.col("r.ends").alias("end"))
-    repeated = runs.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor")
-    wanted = runs.join(repeated, "anchor").groupBy("key").agg(
+    # Very frequent anchors are repeated for sure: their runs needn't meet in one task to be counted.
+    frequent = F.col("anchor").isin(_frequent_anchors(runs))
+    others = runs.where(~frequent)
+    repeated = others.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor")
+    wanted = others.join(repeated, "anchor").select(*runs.columns).union(runs.where(frequent)).groupBy("key").agg(
         F.first("copies").alias("copies"), F.collect_list(F.struct("anchor", "start", "end")).alias("wanted"))
 
     cut = F.substring("data", F.col("w.start") + 1, F.col("w.end") - F.col("w.start") + length - 1)
@@ -266,9 +280,11 @@ def repeated_windows(docs: DataFrame, text: str = "text", length: int = MIN_BYTE
     )
     # Copies of a text bring the same rows, so a piece is repeated if any two rows have it.
     distinct = pieces.groupBy("anchor", "piece").agg(F.first("data").alias("data"), (F.count(F.lit(1)) > 1).alias("several"))
-    kinds = pieces.groupBy("anchor").agg(F.count_distinct("piece").alias("kinds")).select(
-        "anchor", F.ceil(F.col("kinds") / BLOCK_PIECES).cast("int").alias("blocks"))
-    dealt = distinct.join(kinds, "anchor").withColumn("block", F.pmod("piece", F.col("blocks")).cast("int"))
+    divided = bounded_lookup(
+        pieces.groupBy("anchor").agg(F.count_distinct("piece").alias("kinds")).where(F.col("kinds") > BLOCK_PIECES)
+        .select("anchor", F.ceil(F.col("kinds") / BLOCK_PIECES).cast("int").alias("_blocks")), DIVIDED_ANCHORS)
+    dealt = distinct.join(divided, "anchor", "left").withColumn("blocks", F.coalesce("_blocks", F.lit(1))).drop("_blocks").withColumn(
+        "block", F.pmod("piece", F.col("blocks")).cast("int"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = cut_lineage(
         dealt.repartition(parts, "anchor", "block").sortWithinPartitions("anchor", "block")

@@ -87,6 +87,15 @@ def test_mix_follows_its_plan_and_is_stable(spark):
         assert sum(r.size * r.copies for r in rows) == pytest.approx(rows[0].target, rel=0.15)
 
 
+def test_small_sources_come_near_their_targets(spark):
+    docs = [(100 * s + i, sentence(i + s, 20 + (7 * i) % 60), f"source {s:02}") for s in range(30) for i in range(20)]
+    plan = mixing.plan_mix(spark.createDataFrame(docs, "doc_id int, text string, source string"))
+    words = defaultdict(list)
+    for r in plan.collect():
+        words[r.doc_id // 100].append((r.target, r.size * r.copies))
+    assert all(sum(n for _, n in rows) == pytest.approx(rows[0][0], rel=0.1) for rows in words.values())
+
+
 def test_mix_of_odd_and_empty_tables(odd_docs):
     assert mixing.plan_mix(odd_docs).count() == 11
     assert mixing.mix(odd_docs).columns == odd_docs.columns
@@ -271,9 +280,10 @@ def test_suffix_ranks():
             assert (suffix_dedup.suffix_ranks(text, n) == np.argsort(order) + 1).all()
 
 
-@pytest.mark.parametrize("block_pieces", [1000, 1])
-def test_repeats_match_brute_force(spark, odd_docs, monkeypatch, block_pieces):
+@pytest.mark.parametrize("block_pieces, frequent_runs", [(1000, 5000), (1, 5000), (1000, 2), (1, 1)])
+def test_repeats_match_brute_force(spark, odd_docs, monkeypatch, block_pieces, frequent_runs):
     monkeypatch.setattr(suffix_dedup, "BLOCK_PIECES", block_pieces)
+    monkeypatch.setattr(suffix_dedup, "FREQUENT_RUNS", frequent_runs)
     extra = spark.createDataFrame([(20, "na " * 300, None, None), (21, sentence(1, 120)[7:500] + "é" * 300, "a", 1)], odd_docs.schema)
     docs = odd_docs.union(extra).where("doc_id IS NOT NULL AND doc_id <> 8")
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
