@@ -1,7 +1,10 @@
 """From raw documents to packed training rows.
 
 ``STAGES`` are applied in turn, each to what its predecessor kept. All but the last return the
-columns of the documents they are given.
+columns of the documents they are given, others than ``doc_id``, ``text`` and ``source`` unread.
+
+Documents with a null or empty text pass all filters and add no tokens of their own. Rows that repeat
+both id and text count as near-duplicates, so one of them stays. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -14,6 +17,10 @@ from flowlens.session import scratch_path
 from flowlens.tables import read_table
 
 
+#: Benchmark items of fewer bytes are too common to tell a leak: an item of one word would remove every document with it.
+MIN_ITEM_BYTES = 30
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that score as toxic."""
     model = toxicity.fit_toxicity(docs, jobs.training_labels(spark, data_dir))
@@ -26,8 +33,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents that hold passages of the benchmark."""
-    found = phrase_index.find_benchmark(docs, read_table(spark, data_dir, "benchmark"), slack=0)
+    """Leave out documents that hold passages of the benchmark's items, very short items aside."""
+    items = read_table(spark, data_dir, "benchmark").where(F.octet_length("text") >= MIN_ITEM_BYTES)
+    found = phrase_index.find_benchmark(docs, items, slack=0)
     return found.where(F.col("n_hit") == 0).select(*docs.columns)
 
 
