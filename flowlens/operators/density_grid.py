@@ -5,12 +5,15 @@ dimensions.
 Any two points of one cell are neighbours, so:
 
 * every point of a *dense* cell (at least ``min_pts`` points) is core, with no pair checks;
-* a point of a *sparse* cell is compared with the points of the cells around it only; those
-  comparisons are bounded by ``min_pts`` times the size of the neighbouring cells;
+* a point of a *sparse* cell is compared with the points around it only. Cells are joined in
+  blocks: every point is sent to its own block, and sparse ones also to the blocks beside it.
+  A block holds few sparse points, so comparisons grow with the number of points. Pairs are
+  counted or reduced to pairs of cells where they are found, and never stored;
 * the cores of one cell belong to one cluster, so clusters are connected components of a
-  graph of cells. Two dense cells are linked when a pair of their occupied sub-cells is
-  within eps at its farthest corners; only sub-cell pairs that are neither surely linked nor
-  surely apart are checked point by point, and only for cell pairs not linked already.
+  graph of cells, each named by its lowest core. Two dense cells are linked when a pair of
+  their occupied boxes is within eps at its farthest corners. Where that stays open and the
+  cells aren't in one cluster anyway, smaller boxes decide, and at last the points of the
+  few boxes left.
 
 No step forms all pairs of a dense cluster, and no cluster is gathered in one task.
 """
@@ -19,8 +22,9 @@ from __future__ import annotations
 
 import itertools
 import math
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.distance import euclidean, for_length, manhattan
@@ -28,6 +32,10 @@ from ..session import cut_lineage
 from .graph import connected_components
 
 SUB_DIVISIONS = 4
+#: A block is this many times eps wide.
+_BLOCK = 4
+#: The smallest boxes are 2 ** _BOX_BITS to a cell's side.
+_BOX_BITS = 6
 
 
 def cell_side(eps: float, dims: int, metric) -> float | None:
@@ -63,90 +71,103 @@ def dbscan_grid(points: DataFrame, eps: float, min_pts: int, metric, dims: int,
         raise ValueError("grid DBSCAN needs Euclidean or Manhattan distance, 1-3 dimensions and eps > 0")
     reach = int(math.floor(eps / side)) + 1
     g = [f"g{i}" for i in range(dims)]
-    coords = [F.get(F.col("coords"), i) for i in range(dims)]
-    pts = points.select("point_id", "coords", *[F.floor(c / F.lit(side)).alias(n) for c, n in zip(coords, g)])
-    pts = pts.withColumn("cell", F.concat_ws(",", *g))
-    sizes = pts.groupBy("cell").agg(F.count(F.lit(1)).alias("cell_n"))
-    pts = cut_lineage(pts.join(sizes, "cell").withColumn("dense", F.col("cell_n") >= min_pts))
-
-    # Sparse-cell points meet every point of the cells around them.
-    offsets = F.array(*[F.array(*[F.lit(v) for v in o]) for o in _offsets(dims, reach)])
-    probes = pts.where(~F.col("dense")).select(
-        F.col("point_id").alias("p"), F.col("coords").alias("p_c"), F.col("cell").alias("p_cell"), "cell_n",
-        F.explode(offsets).alias("_o"), *g)
-    probes = probes.select("p", "p_c", "p_cell", "cell_n", *[(F.col(n) + F.get(F.col("_o"), i)).alias(n) for i, n in enumerate(g)])
-    others = pts.select(F.col("point_id").alias("q"), F.col("coords").alias("q_c"), F.col("cell").alias("q_cell"), *g)
-    near = probes.join(others, g).where(exact(F.col("p_c"), F.col("q_c")) <= F.lit(eps)).select("p", "p_cell", "q", "q_cell")
-    near = cut_lineage(near)
-
-    cross = near.groupBy("p").agg(F.count(F.lit(1)).alias("_x"))
-    sparse_core = pts.where(~F.col("dense")).join(cross.withColumnRenamed("p", "point_id"), "point_id", "left").where(
-        F.col("cell_n") + F.coalesce("_x", F.lit(0)) >= min_pts).select("point_id")
-    core = pts.where("dense").select("point_id").union(sparse_core).withColumn("core", F.lit(True))
-    labelled = cut_lineage(pts.join(core, "point_id", "left").withColumn("core", F.coalesce("core", F.lit(False))))
-
-    cores = labelled.where("core")
-    core_cells = cores.groupBy("cell").agg(F.min("point_id").alias("cell_min"))
-    core_ids = cores.select(F.col("point_id").alias("_id"))
-    # Links through a sparse cell: a core pair among the compared pairs.
-    sparse_links = (near.join(core_ids.withColumnRenamed("_id", "p"), "p", "left_semi")
-                    .join(core_ids.withColumnRenamed("_id", "q"), "q", "left_semi")
-                    .select(F.col("p_cell").alias("src"), F.col("q_cell").alias("dst")))
-
-    dense_links = _dense_links(labelled.where("dense"), eps, metric, side, dims, reach, g, exact, stretch)
-    edges = sparse_links.union(dense_links).where(F.col("src") != F.col("dst")).distinct()
-    comps = connected_components(edges).select(F.col("node").alias("cell"), "component")
-    cell_comp = core_cells.join(comps, "cell", "left").select(
-        "cell", "cell_min", F.coalesce("component", "cell").alias("component"))
-    comp_min = cell_comp.groupBy("component").agg(F.min("cell_min").alias("cluster"))
-    cell_cluster = cut_lineage(cell_comp.join(comp_min, "component").select("cell", "cluster"))
-
-    core_rows = cores.join(cell_cluster, "cell").select("point_id", "cluster", F.lit("core").alias("kind"))
-    out = core_rows
-    if borders:
-        non_core = labelled.where(~F.col("core")).select("point_id", "cell")
-        same_cell = non_core.join(cell_cluster, "cell").select("point_id", "cluster")
-        via_pairs = (near.join(core_ids.withColumnRenamed("_id", "q"), "q", "left_semi")
-                     .join(cell_cluster.withColumnRenamed("cell", "q_cell"), "q_cell")
-                     .select(F.col("p").alias("point_id"), "cluster"))
-        candidates = same_cell.union(via_pairs).join(non_core.select("point_id"), "point_id", "left_semi")
-        border = candidates.groupBy("point_id").agg(F.min("cluster").alias("cluster"))
-        out = out.unionByName(border.select("point_id", "cluster", F.lit("border").alias("kind")))
-    rest = labelled.select("point_id").join(out.select("point_id"), "point_id", "left_anti")
-    return out.unionByName(rest.select("point_id", F.lit(0).cast("long").alias("cluster"), F.lit("noise").alias("kind")))
-
-
-def _dense_links(dense: DataFrame, eps: float, metric, side: float, dims: int, reach: int, g: list[str], exact, stretch: float) -> DataFrame:
-    """Links between neighbouring dense cells, decided on occupied sub-cells first."""
-    sub = side / SUB_DIVISIONS
+    x = [f"x{i}" for i in range(dims + extra_dims)]
+    cells = [F.floor(F.col(n) / F.lit(side)).alias(c) for n, c in zip(x, g)]
+    pts = points.select("point_id", *[F.get(F.col("coords"), i).alias(n) for i, n in enumerate(x)]).select("*", *cells)
+    # A dense cell is named by its lowest point; points of sparse cells have no name yet.
+    dense_cells = pts.groupBy(*g).agg(F.min("point_id").alias("node"), F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_pts).drop("_n")
+    pts = cut_lineage(pts.join(dense_cells, g, "left").select("point_id", *x, "node"))
+    dense, sparse = pts.where("node IS NOT NULL"), pts.where("node IS NULL").drop("node")
+
+    def meet(these: DataFrame, sparse_ones: DataFrame) -> DataFrame:
+        """Every pair within eps of a point of ``these`` (``a_`` columns) and one of ``sparse_ones``."""
+        block = lambda place: F.floor(place / F.lit(_BLOCK * eps))
+        here = these.select(*[F.col(c).alias("a_" + c) for c in these.columns], *[block(F.col(n)).alias(c) for n, c in zip(x, g)])
+        around, widest = sparse_ones, F.lit(eps * (1 + 1e-9))
+        for n, c in zip(x, g):
+            around = around.withColumn(c, F.explode(F.sequence(block(F.col(n) - widest), block(F.col(n) + widest))))
+        return here.join(around, g).where(exact(F.array(*["a_" + n for n in x]), F.array(*x)) <= F.lit(eps))
+
+    # A sparse point is its own neighbour too, so each one is counted.
+    counted = meet(pts.select(*x), sparse).groupBy("point_id", *x).agg((F.count(F.lit(1)) >= min_pts).alias("core"))
+    # A sparse cell has fewer than min_pts points, and is named by its lowest core.
+    lowest = F.min(F.when(F.col("core"), F.col("point_id"))).over(Window.partitionBy(*g))
+    sparse = cut_lineage(counted.select("*", *cells).withColumn("node", lowest).select("point_id", *x, "node", "core"))
+
+    cores = dense.select(*x, "node").union(sparse.where("core").select(*x, "node"))
+    touching = meet(cores, sparse if borders else sparse.where("core")).select(
+        F.when(~F.col("core"), F.col("point_id")).alias("border"), F.when(F.col("core"), F.col("node")).alias("src"), F.col("a_node").alias("dst"))
+    touching = cut_lineage(touching.where("border IS NOT NULL OR src <> dst").distinct())
+    clusters = _join_cells(touching.where("border IS NULL").select("src", "dst"), dense, eps, metric, side, dims, reach, exact, stretch)
+
+    core_rows = dense.select("point_id", "node").union(sparse.where("core").select("point_id", "node")).join(clusters, "node", "left").select(
+        "point_id", F.coalesce("cluster", "node").alias("cluster"), F.lit("core").alias("kind"))
+    border = touching.where("border IS NOT NULL").select(F.col("border").alias("point_id"), F.col("dst").alias("node")).join(
+        clusters, "node", "left").groupBy("point_id").agg(F.min(F.coalesce("cluster", "node")).alias("cluster"))
+    others = sparse.where(~F.col("core")).select("point_id").join(border, "point_id", "left").select(
+        "point_id", F.coalesce("cluster", F.lit(0).cast("long")).alias("cluster"),
+        F.when(F.col("cluster").isNull(), "noise").otherwise("border").alias("kind"))
+    return core_rows.unionByName(others)
+
+
+def _join_cells(links: DataFrame, dense: DataFrame, eps: float, metric, side: float, dims: int, reach: int, exact, stretch: float) -> DataFrame:
+    """``node, cluster`` of every cell that is linked to another: by ``links``, or as neighbouring dense cells."""
+    g = [f"g{i}" for i in range(dims)]
     h = [f"h{i}" for i in range(dims)]
-    coords = [F.get(F.col("coords"), i) for i in range(dims)]
-    pts = dense.select("point_id", "coords", "cell", *g,
-                       *[F.floor(c / F.lit(sub)).alias(n) for c, n in zip(coords, h)])
-    boxes = pts.select("cell", *g, *h).distinct()
-    offsets = F.array(*[F.array(*[F.lit(v) for v in o]) for o in _offsets(dims, reach)])
-    left = boxes.select(F.col("cell").alias("src"), *[F.col(n).alias("a_" + n) for n in h],
-                        F.explode(offsets).alias("_o"), *g)
-    left = left.select("src", *["a_" + n for n in h], *[(F.col(n) + F.get(F.col("_o"), i)).alias(n) for i, n in enumerate(g)])
-    right = boxes.select(F.col("cell").alias("dst"), *[F.col(n).alias("b_" + n) for n in h], *g)
-    pairs = left.join(right, g)
-    near_gap, far_gap = [], []
-    for n in h:
-        diff = F.abs(F.col("a_" + n) - F.col("b_" + n))
-        near_gap.append(F.greatest(diff - 1, F.lit(0)).cast("double") * F.lit(sub))
-        far_gap.append((diff + 1).cast("double") * F.lit(sub))
-    pairs = pairs.select("src", "dst", *["a_" + n for n in h], *["b_" + n for n in h],
-                         _gaps_metric(metric, near_gap).alias("_near"), _gaps_metric(metric, far_gap).alias("_far"))
-    pairs = cut_lineage(pairs.where(F.col("_near") <= F.lit(eps)))
-    # A small margin keeps rounding of the sub-cell boxes from claiming a link that is not there.
-    surely = F.col("_far") <= F.lit(eps / (1 + stretch) * (1 - 1e-9))
-    sure = pairs.where(surely).select("src", "dst").distinct()
-    unsure = pairs.where(~surely).join(sure, ["src", "dst"], "left_anti")
-    a_pts = pts.select(F.col("cell").alias("src"), *[F.col(n).alias("a_" + n) for n in h], F.col("coords").alias("a_c"))
-    b_pts = pts.select(F.col("cell").alias("dst"), *[F.col(n).alias("b_" + n) for n in h], F.col("coords").alias("b_c"))
-    checked = (unsure.join(a_pts, ["src", *["a_" + n for n in h]]).join(b_pts, ["dst", *["b_" + n for n in h]])
-               .where(exact(F.col("a_c"), F.col("b_c")) <= F.lit(eps)).select("src", "dst").distinct())
-    return sure.union(checked)
+    smallest = side / 2 ** _BOX_BITS
+    boxed = dense.select("*", *[F.floor(F.col(f"x{i}") / F.lit(smallest)).alias(n) for i, n in enumerate(h)])
+
+    def apart(a: list[Column], b: list[Column], bits: int) -> tuple[Column, Column]:
+        """Whether two boxes are surely within eps, and whether they can be. A hundredth of a box allows for rounding."""
+        box, steps = smallest * 2 ** bits, [F.abs(p - q).cast("double") for p, q in zip(a, b)]
+        far = _gaps_metric(metric, [(d + 1.01) * F.lit(box) for d in steps])
+        near = _gaps_metric(metric, [F.greatest(d - 1.01, F.lit(0.0)) * F.lit(box) for d in steps])
+        return far <= F.lit(eps / (1 + stretch) * (1 - 1e-9)), near <= F.lit(eps)
+
+    # Each dense cell with its occupied boxes, SUB_DIVISIONS to a side, meets half of the cells around it.
+    bits = _BOX_BITS - int(math.log2(SUB_DIVISIONS))
+    boxes = F.collect_set(F.struct(*[F.shiftright(n, bits).alias(n) for n in h]))
+    cells = cut_lineage(boxed.select("node", *[F.floor(F.col(f"x{i}") / F.lit(side)).alias(n) for i, n in enumerate(g)], *h).groupBy("node", *g).agg(boxes.alias("boxes")))
+    half = F.array(*[F.array(*[F.lit(v) for v in o]) for o in _offsets(dims, reach) if o > (0,) * dims])
+    left = cells.select(F.col("node").alias("src"), F.col("boxes").alias("a"), F.explode(half).alias("_o"), *g)
+    left = left.select("src", "a", *[(F.col(n) + F.get(F.col("_o"), i)).alias(n) for i, n in enumerate(g)])
+    sure = F.exists("a", lambda p: F.exists("boxes", lambda q: apart([p[n] for n in h], [q[n] for n in h], bits)[0]))
+    pairs = cut_lineage(left.join(cells, g).select("src", F.col("node").alias("dst"), sure.alias("sure")))
+
+    first = connected_components(links.union(pairs.where("sure").select("src", "dst"))).select("node", F.col("component").alias("cluster"))
+    first = cut_lineage(first)
+    side_of = lambda end: first.select(F.col("node").alias(end), F.col("cluster").alias(end + "_in"))
+    open_pairs = pairs.where(~F.col("sure")).join(side_of("src"), "src", "left").join(side_of("dst"), "dst", "left").select(
+        "src", "dst", F.coalesce("src_in", "src").alias("src_in"), F.coalesce("dst_in", "dst").alias("dst_in")).where("src_in <> dst_in")
+    open_pairs = cut_lineage(open_pairs)
+    if open_pairs.isEmpty():
+        return first
+
+    # Boxes that can hold a link are cut in four along each side, until one surely does or none can.
+    ends = ["src", "dst", "src_in", "dst_in"]
+    concerned = open_pairs.select(F.col("src").alias("node")).union(open_pairs.select(F.col("dst").alias("node"))).distinct()
+    boxed = cut_lineage(boxed.join(concerned, "node", "left_semi"))
+    found, known = [], []
+    while bits >= 0:
+        level = boxed.select("node", *[F.shiftright(n, bits).alias(n) for n in h]).distinct()
+        for end, mark in (("src", "a_"), ("dst", "b_")):
+            inner = level.select(F.col("node").alias(end), *[F.col(n).alias(mark + n) for n in h],
+                                 *[F.shiftright(n, 2).alias(mark + "up_" + n) for n in h])
+            open_pairs = open_pairs.join(inner, [end, *[mark + "up_" + n for n in known]])
+        surely, maybe = apart([F.col("a_" + n) for n in h], [F.col("b_" + n) for n in h], bits)
+        tried = cut_lineage(open_pairs.select(*ends, *["a_" + n for n in h], *["b_" + n for n in h], surely.alias("sure"), maybe.alias("near")).where("near"))
+        linked = tried.where("sure").select("src_in", "dst_in").distinct()
+        found.append(linked)
+        open_pairs = tried.where(~F.col("sure")).join(linked, ["src_in", "dst_in"], "left_anti").select(
+            *ends, *[F.col(m + n).alias(m + ("up_" if bits else "") + n) for m in ("a_", "b_") for n in h])
+        known, bits = h, bits - 2
+    for end, mark in (("src", "a_"), ("dst", "b_")):
+        inside = boxed.select(F.col("node").alias(end), *[F.col(n).alias(mark + n) for n in h], F.array(*[c for c in boxed.columns if c.startswith("x")]).alias(mark + "c"))
+        open_pairs = open_pairs.join(inside, [end, *[mark + n for n in h]])
+    found.append(open_pairs.where(exact(F.col("a_c"), F.col("b_c")) <= F.lit(eps)).select("src_in", "dst_in").distinct())
+    second = connected_components(reduce(DataFrame.union, found), "src_in", "dst_in").select(F.col("node").alias("cluster"), "component")
+    nodes = first.union(second.select("cluster", "cluster")).distinct()
+    return nodes.join(second, "cluster", "left").select("node", F.coalesce("component", "cluster").alias("cluster"))
 
 
 def counts_within(probes: DataFrame, model: DataFrame, eps: float, metric, dims: int, label: str | None = None,

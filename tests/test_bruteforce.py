@@ -3,6 +3,7 @@ sf0.01 tables (and the table copy full of nulls and repeats)."""
 
 import math
 import os
+import random
 from collections import defaultdict
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.distance import euclidean, manhattan
 from flowlens.operators import calls as C
 from flowlens.operators import clustering as CL
+from flowlens.operators import density_grid
 from flowlens.operators import graph as G
 from flowlens.operators import joins as J
 from flowlens.operators import mail as M
@@ -428,6 +430,40 @@ def test_grid_dbscan_on_a_dense_blob(spark):
         assert got == want
 
 
+@pytest.mark.parametrize("dims", [1, 2, 3])
+@pytest.mark.parametrize("metric,pyfunc", [(euclidean, _euclid), (manhattan, _manhattan)])
+def test_dense_cells_almost_eps_apart(spark, metric, pyfunc, dims):
+    rnd = random.Random(dims)
+    # Made-up crowds in a row. The gaps between them are just above or just below eps, at places that no grid line favours.
+    pts, start = [], 0.123
+    for gap in (0.999, 1.001, 0.97, 1.03, 0):
+        crowd = [[start + rnd.uniform(0, 0.2), *[rnd.uniform(0, 0.02) for _ in range(dims - 1)]] for _ in range(25)]
+        crowd += [[start, *[0.01] * (dims - 1)], [start + 0.2, *[0.01] * (dims - 1)]]
+        pts += [(len(pts) + i + 1, c) for i, c in enumerate(crowd)]
+        start += 0.2 + gap
+    pts = [(len(pts) + 1 - i, c) for i, c in pts]
+    want = dbscan_by_hand(pts, 1.0, 5, pyfunc)
+    got = {r.point_id: (r.cluster, r.kind) for r in CL.dbscan(spark.createDataFrame(pts, "point_id long, coords array<double>"), 1.0, 5, metric).collect()}
+    assert got == want and len({cluster for cluster, _ in want.values()}) == 3
+
+
+def test_grid_dbscan_keeps_no_pairs(spark, monkeypatch):
+    rnd = random.Random(3)
+    # Made-up points with about 60 neighbours each, in cells that hold fewer than min_pts.
+    pts = [(i + 1, [rnd.uniform(0, 7), rnd.uniform(0, 7)]) for i in range(1000)]
+    kept = []
+
+    def keep(df, cut=density_grid.cut_lineage):
+        out = cut(df)
+        kept.append(out.count())
+        return out
+
+    monkeypatch.setattr(density_grid, "cut_lineage", keep)
+    got = {r.point_id: (r.cluster, r.kind) for r in CL.dbscan(spark.createDataFrame(pts, "point_id long, coords array<double>"), 1.0, 40).collect()}
+    assert got == dbscan_by_hand(pts, 1.0, 40, _euclid)
+    assert max(kept) <= 3 * len(pts)
+
+
 @pytest.mark.parametrize("threshold", [1, 3, 256])
 @pytest.mark.parametrize("metric,pyfunc", [(euclidean, _euclid), (manhattan, _manhattan)])
 def test_grid_counts_match_brute_force(spark, sf01, metric, pyfunc, threshold):
