call_events_protobuf_round_trip: convert Arrow columns in bulk and send less to Python

Symptom: The protobuf round trip of call events took 2,119 CPU seconds per input GB, most of it in Python.
Evidence: On 909,000 events Python used 1,626 s/GB, the JVM 458 and GC 32. More than a quarter of the Python time went into turning each Arrow value into an object of its own, the rest mostly into walking field paths for every row. Each event was also sent to Python twice, nested and flat, and came back whole although decoding reads only the record and its error.
Fix: Columns are converted in bulk, a message is built in one call, and fields are read column by column. Encoding takes a list of the columns to keep, and the round trip keeps none. A record that can't be encoded still gets the same reason.
Effect: at 1 GB of input CPU 741 -> 371 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 62 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3201 -> 1614 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 155 -> 81 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 610 -> 421 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 51 -> 33 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -78,7 +78,7 @@ def call_events_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_events_protobuf_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call events encoded as protobuf records and decoded back, with encode/decode errors."""
-    return decode_call_events(encode_call_events(_events(spark, data_dir)))
+    return decode_call_events(encode_call_events(_events(spark, data_dir), keep=[]))
 
 
 def call_records(spark: SparkSession, data_dir: str) -> DataFrame:

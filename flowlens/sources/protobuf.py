@@ -8,12 +8,13 @@ Null columns stay unset when encoding, and unset fields decode to null, not defa
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, FloatType, LongType, StringType, StructField, StructType
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, FloatType, LongType, StringType, StructField, StructType
 
 from ..session import spread_for_python
 
@@ -150,169 +151,99 @@ def decode_call_event(payload: bytes) -> dict:
     return _read(msg)
 
 
-# Flat layout used between Spark and Python: (flat column, path in the message, kind).
-# A nested message is present when its own flag column is true, so a null struct and a
-# struct of nulls stay different.
-FLAT_FIELDS = [
-    ("event_time", ("event_time",), "int"),
-    ("logged_event_time", ("logged_event_time",), "int"),
-    ("event_id", ("event_id",), "text"),
-    ("route_id", ("route_id",), "text"),
-    ("event_type", ("event_type",), "CallEventType"),
-    ("se_present", ("signaling_event",), "present"),
-    ("se_name", ("signaling_event", "name"), "text"),
-    ("se_event_type", ("signaling_event", "event_type"), "SignalingEventType"),
-    ("pdd_present", ("signaling_event", "pdd"), "present"),
-    ("pdd_value", ("signaling_event", "pdd", "pdd"), "float"),
-    ("cs_present", ("signaling_event", "call_state"), "present"),
-    ("cs_state", ("signaling_event", "call_state", "state"), "CallState"),
-    ("dims_present", ("event_dimensions",), "present"),
-    ("country", ("event_dimensions", "country"), "Country"),
-    ("direction", ("event_dimensions", "direction"), "Direction"),
-    ("carrier", ("event_dimensions", "carrier"), "Carrier"),
-    ("route", ("event_dimensions", "route"), "text"),
-]
-_ARROW = {"int": pa.int64(), "text": pa.string(), "float": pa.float32(), "present": pa.bool_()}
-
-
-def _flat_columns(prefix: str = "") -> list[Column]:
-    out = []
-    for name, path, kind in FLAT_FIELDS:
-        ref = F.col(".".join(path))
-        out.append((ref.isNotNull() if kind == "present" else ref).alias(prefix + name))
-    return out
+_ARROW = {"uint64": pa.int64(), "float": pa.float32()}
 
 
-def _enum_numbers():
-    return {k: {v: i for i, v in enumerate(vals)} for k, vals in ENUMS.items()}
-
-
-def _encode_columns(cols: dict, n: int):
-    cls = _message_class()
-    numbers = _enum_numbers()
-    payloads, errors = [], []
-    for i in range(n):
-        msg = cls()
-        try:
-            for name, path, kind in FLAT_FIELDS:
-                value = cols[name][i]
-                if kind == "present":
-                    if value:
-                        target = msg
-                        for step in path:
-                            target = getattr(target, step)
-                        target.SetInParent()
-                    continue
-                if value is None:
-                    continue
-                target = msg
-                for step in path[:-1]:
-                    target = getattr(target, step)
-                if kind in numbers:
-                    number = numbers[kind].get(value)
-                    if number is None:
-                        raise ValueError(f"{path[-1]}: {value!r} is not a {kind} value")
-                    value = number
-                setattr(target, path[-1], value)
-            payloads.append(msg.SerializeToString())
-            errors.append(None)
-        except (ValueError, TypeError) as exc:
-            payloads.append(None)
-            errors.append(f"encode: {exc}")
-    return payloads, errors
-
-
-def encode_call_events(events: DataFrame, payload: str = "payload") -> DataFrame:
+def _python_values(column, kind: str) -> Iterator:
+    """The values of an Arrow column that holds fields of type ``kind``: messages as dicts, the rest as plain values.
+    ``to_pylist`` makes an object of its own for every value first, which takes several times as long."""
+    present = column.drop_null()
+    if kind in MESSAGES:
+        names = [name for name, _, _ in MESSAGES[kind]]
+        parts = [_python_values(pc.struct_field(present, name), part) for name, _, part in MESSAGES[kind]]
+        values = (dict(zip(names, row)) for row in zip(*parts))
+    else:
+        values = iter(present.to_numpy(zero_copy_only=False).tolist())
+    return (next(values) if there else None for there in column.is_valid().to_numpy(zero_copy_only=False).tolist())
+
+
+def _encode_row(cls, row: dict) -> tuple[bytes | None, str | None]:
+    """The serialised event, or the reason why it can't be encoded."""
+    try:
+        return cls(**row).SerializeToString(), None
+    except (ValueError, TypeError):
+        pass
+    try:  # Field by field, which names the one at fault.
+        return encode_call_event(row), None
+    except (ValueError, TypeError) as exc:
+        return None, f"encode: {exc}"
+
+
+def encode_call_events(events: DataFrame, payload: str = "payload", keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``payload`` (serialised event) and ``error`` (why it could not be encoded).
 
-    Nested fields are flattened by Spark first, so Python only walks flat Arrow columns.
-    """
-    flat = spread_for_python(events).select("*", *_flat_columns("_p_"))
-    names = [n for n, _, _ in FLAT_FIELDS]
-    out_schema = StructType(events.schema.fields + [StructField(payload, BinaryType()), StructField("error", StringType())])
-    kept = [f.name for f in events.schema.fields]
+    ``keep`` names the columns of ``events`` to return beside them, all if not given. Every one of them travels
+    to Python and back, so leave out what isn't needed afterwards."""
+    fields = CALL_EVENT_SCHEMA.fieldNames()
+    kept = [f for f in events.schema.fields if keep is None or f.name in keep]
+    sent = events.select(*dict.fromkeys([*fields, *[f.name for f in kept]]))
+    out_schema = StructType([*kept, StructField(payload, BinaryType()), StructField("error", StringType())])
 
     def run(batches):
+        cls = _message_class()
         for batch in batches:
-            cols = {n: batch.column("_p_" + n).to_pylist() for n in names}
-            payloads, errors = _encode_columns(cols, batch.num_rows)
+            rows = _python_values(batch.select(fields).to_struct_array(), "CallEvent")
+            encoded = [_encode_row(cls, row) for row in rows]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(k) for k in kept] + [pa.array(payloads, pa.binary()), pa.array(errors, pa.string())],
-                names=kept + [payload, "error"],
+                [*[batch.column(f.name) for f in kept], pa.array([data for data, _ in encoded], pa.binary()),
+                 pa.array([error for _, error in encoded], pa.string())],
+                names=out_schema.fieldNames(),
             )
 
-    return flat.mapInArrow(run, out_schema)
-
-
-def _decode_columns(payloads, earlier):
-    cls = _message_class()
-    names = {k: dict(enumerate(vals)) for k, vals in ENUMS.items()}
-    cols = {name: [] for name, _, _ in FLAT_FIELDS}
-    errors = []
-    for raw, err in zip(payloads, earlier):
-        values = dict.fromkeys(cols)
-        if err is None and raw is None:
-            err = "decode: no payload"
-        if err is None:
-            msg = cls()
-            try:
-                msg.ParseFromString(raw)
-                for name, path, kind in FLAT_FIELDS:
-                    holder, ok = msg, True
-                    for step in path[:-1]:
-                        if not holder.HasField(step):
-                            ok = False
-                            break
-                        holder = getattr(holder, step)
-                    if not ok or not holder.HasField(path[-1]):
-                        values[name] = False if kind == "present" else None
-                    elif kind == "present":
-                        values[name] = True
-                    elif kind in names:
-                        values[name] = names[kind].get(getattr(holder, path[-1]))
-                    else:
-                        values[name] = getattr(holder, path[-1])
-            except Exception as exc:
-                values = dict.fromkeys(cols)
-                err = f"decode: {exc}"
-        for name in cols:
-            cols[name].append(values[name])
-        errors.append(err)
-    return cols, errors
+    return spread_for_python(sent).mapInArrow(run, out_schema)
+
+
+def _field_columns(messages: list, kind: str) -> list[pa.Array]:
+    """One Arrow column per field of the messages, which are all of type ``kind`` or None."""
+    columns = []
+    for name, _, part in MESSAGES[kind]:
+        if part in MESSAGES:
+            inner = [getattr(m, name) if m is not None and m.HasField(name) else None for m in messages]
+            absent = pa.array([m is None for m in inner], pa.bool_())
+            columns.append(pa.StructArray.from_arrays(_field_columns(inner, part), [n for n, _, _ in MESSAGES[part]], mask=absent))
+            continue
+        # Only a default value leaves open whether the field was set.
+        values = [None if m is None else getattr(m, name) or (getattr(m, name) if m.HasField(name) else None) for m in messages]
+        if part in ENUMS:
+            values = map(dict(enumerate(ENUMS[part])).get, values)
+        columns.append(pa.array(values, _ARROW.get(part, pa.string())))
+    return columns
 
 
 def decode_call_events(records: DataFrame, payload: str = "payload") -> DataFrame:
     """Decode ``payload`` into the call event columns plus ``error``; an earlier ``error``
-    column (from encoding) is kept when present. Python returns flat columns and Spark
-    rebuilds the nested structs."""
+    column (from encoding) is kept when present."""
     has_error = "error" in records.columns
-    flat_schema = StructType(
-        [StructField(n, {"int": LongType(), "text": StringType(), "float": FloatType(), "present": BooleanType()}
-                     .get(k, StringType())) for n, _, k in FLAT_FIELDS] + [StructField("error", StringType())])
-    arrow_types = [_ARROW.get(k, pa.string()) for _, _, k in FLAT_FIELDS]
+    out_schema = StructType([*CALL_EVENT_SCHEMA.fields, StructField("error", StringType())])
 
     def run(batches):
+        cls = _message_class()
         for batch in batches:
-            raw = batch.column(payload).to_pylist()
-            earlier = batch.column("error").to_pylist() if has_error else [None] * batch.num_rows
-            cols, errors = _decode_columns(raw, earlier)
-            arrays = [pa.array(cols[n], t) for (n, _, _), t in zip(FLAT_FIELDS, arrow_types)]
-            yield pa.RecordBatch.from_arrays(arrays + [pa.array(errors, pa.string())],
-                                             names=[n for n, _, _ in FLAT_FIELDS] + ["error"])
-
-    cols = [payload] + (["error"] if has_error else [])
-    flat = records.select(*cols).mapInArrow(run, flat_schema)
-    c = F.col
-    return flat.select(
-        "event_time", "logged_event_time", "event_id", "route_id", "event_type",
-        F.when(c("se_present"), F.struct(
-            c("se_name").alias("name"), c("se_event_type").alias("event_type"),
-            F.when(c("pdd_present"), F.struct(c("pdd_value").alias("pdd"))).alias("pdd"),
-            F.when(c("cs_present"), F.struct(c("cs_state").alias("state"))).alias("call_state"),
-        )).alias("signaling_event"),
-        F.when(c("dims_present"), F.struct(c("country"), c("direction"), c("carrier"), c("route"))).alias("event_dimensions"),
-        "error",
-    )
+            messages = [None] * batch.num_rows
+            errors = batch.column("error").to_numpy(zero_copy_only=False).tolist() if has_error else [None] * batch.num_rows
+            for i, data in enumerate(batch.column(payload).to_numpy(zero_copy_only=False).tolist()):
+                if errors[i] is not None:
+                    continue
+                if data is None:
+                    errors[i] = "decode: no payload"
+                    continue
+                try:
+                    messages[i] = cls.FromString(data)
+                except Exception as exc:
+                    errors[i] = f"decode: {exc}"
+            yield pa.RecordBatch.from_arrays([*_field_columns(messages, "CallEvent"), pa.array(errors, pa.string())], names=out_schema.fieldNames())
+
+    return records.select(payload, *["error"] * has_error).mapInArrow(run, out_schema)
 
 
 def encode_metric_aggregations(metrics: DataFrame, payload: str = "payload") -> DataFrame:

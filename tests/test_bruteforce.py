@@ -377,6 +377,49 @@ def test_protobuf_round_trip(spark, sf01):
     assert decode_call_events(encode_call_events(odd)).where("error IS NOT NULL").count() == 3
 
 
+def test_protobuf_round_trip_of_unset_and_wrong_fields(spark):
+    from flowlens.sources.protobuf import CALL_EVENT_SCHEMA, decode_call_events, encode_call_events
+    # Made up for the test: defaults, nulls on every level, and values that the messages can't hold.
+    good = [
+        (0, None, "", None, "unknown_call_event", ("", "pdd", (0.0,), None), ("br", None, "telco_a", "")),
+        (5, 2**62, "a", "r", "signaling_event", (None, "call_state", None, ("busy",)), (None, None, None, None)),
+        (5, 2**62, "a", "r", "signaling_event", (None, "call_state", None, ("busy",)), (None, None, None, None)),
+        (None, None, None, None, None, (None, None, (None,), (None,)), None),
+        (None, None, None, None, None, None, None),
+    ]
+    bad = [
+        (-1, 1, "b", "r", "signaling_event", None, None),
+        (1, 1, "c", "r", "no_such_type", None, ("xx", None, None, None)),
+        (1, 1, "d", "r", None, (None, None, None, ("asleep",)), None),
+    ]
+    events = spark.createDataFrame(good + bad, CALL_EVENT_SCHEMA).withColumn("source", F.lit("feed"))
+    encoded = encode_call_events(events)
+    assert encoded.columns == [*events.columns, "payload", "error"]
+    assert encoded.drop("payload", "error").exceptAll(events).isEmpty()
+    assert encode_call_events(events, keep=["source"]).columns == ["source", "payload", "error"]
+    decoded = decode_call_events(encoded.unionByName(encoded.limit(1).withColumn("payload", F.lit(None).cast("binary"))).unionByName(
+        encoded.limit(1).withColumn("payload", F.lit(b"\xff"))))
+    assert decoded.drop("error").schema == CALL_EVENT_SCHEMA
+    rows = [tuple(row) for row in decoded.collect()]
+    by_text = lambda rows: sorted(rows, key=repr)
+    plain = lambda v: tuple(map(plain, v)) if isinstance(v, tuple) else v
+    assert by_text(plain(r[:-1]) for r in rows if r[-1] is None) == by_text(good)
+    failed = sorted(r[-1] for r in rows if r[-1] is not None)
+    assert all(set(r[:-1]) == {None} for r in rows if r[-1] is not None)
+    assert failed[0].startswith("decode: Error parsing message")
+    assert failed[1:] == ["decode: no payload", "encode: Value out of range: -1", "encode: event_type: 'no_such_type' is not a CallEventType value",
+                          "encode: state: 'asleep' is not a CallState value"]
+
+
+def test_protobuf_round_trip_hands_on_only_the_records(spark, sf01):
+    from flowlens.plans.calls import call_events_protobuf_round_trip
+    plan = call_events_protobuf_round_trip(spark, sf01)._jdf.queryExecution().optimizedPlan()
+    encoding = plan.children().head()
+    while encoding.nodeName() != "MapInArrow":
+        encoding = encoding.children().head()
+    assert [encoding.output().apply(i).name() for i in range(encoding.output().size())] == ["payload", "error"]
+
+
 def test_late_readings_flag_matches_scan(spark, sf01):
     from flowlens.sources.cars import well_formed_cars
     cars = well_formed_cars(read_table(spark, sf01, "car_messages"), extra=("timestamp", "partition", "offset"))
