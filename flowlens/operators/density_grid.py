@@ -187,49 +187,49 @@ def counts_within(probes: DataFrame, model: DataFrame, eps: float, metric, dims:
     exact = for_length(metric, dims)
     sub = side / SUB_DIVISIONS
     reach = int(math.floor(eps / side)) + 1
-    g = [f"g{i}" for i in range(dims)]
-    h = [f"h{i}" for i in range(dims)]
+    g, h, x, y = ([f"{n}{i}" for i in range(dims)] for n in "ghxy")
     lab = F.col(label) if label else F.lit(0).cast("long")
-    mc = [F.get(F.col("coords"), i) for i in range(dims)]
-    m = model.select(F.col("point_id").alias("q"), F.col("coords").alias("q_c"), lab.alias("label"),
-                     *[F.floor(c / F.lit(side)).alias(n) for c, n in zip(mc, g)],
-                     *[F.floor(c / F.lit(sub)).alias(n) for c, n in zip(mc, h)])
-    m = cut_lineage(m)
-    sizes = m.groupBy(*g).agg(F.count(F.lit(1)).alias("_cell_n"))
-    p = probes.select(F.col("point_id").alias("probe_id"), F.col("coords").alias("p_c"),
-                      *[F.floor(c / F.lit(side)).alias(n) for c, n in zip(mc, g)])
-    p = p.join(sizes, g, "left").withColumn("_dense", F.coalesce(F.col("_cell_n"), F.lit(0)) >= dense_threshold)
-    around = F.array(*[F.array(*[F.lit(v) for v in o])
-                       for o in itertools.product(range(-reach, reach + 1), repeat=dims)])
-
-    def spread(rows):
-        x = rows.select("probe_id", "p_c", F.explode(around).alias("_o"), *g)
-        return x.select("probe_id", "p_c", *[(F.col(n) + F.get(F.col("_o"), i)).alias(n) for i, n in enumerate(g)])
+
+    def placed(rows: DataFrame, name: str, at: list[str], *others: Column) -> DataFrame:
+        """Points with plain coordinates and their sub-cells."""
+        coords = [F.get(F.col("coords"), i) for i in range(dims)]
+        return rows.select(F.col("point_id").alias(name), *others, *[c.alias(n) for c, n in zip(coords, at)],
+                           *[F.floor(c / F.lit(sub)).alias(n) for c, n in zip(coords, h)])
+
+    cell = [F.shiftright(n, int(math.log2(SUB_DIVISIONS))).alias(c) for n, c in zip(h, g)]
+    m = cut_lineage(placed(model, "q", y, lab.alias("label")))
+    crowded = m.groupBy(*cell).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= dense_threshold).drop("_n")
+    p = placed(probes, "probe_id", x).select("probe_id", *x, *cell)
 
     # Probes in uncrowded cells use the eps-wide grid join (3^d copies of each probe).
     from .spatial import candidate_pairs
 
-    sparse_probes = p.where(~F.col("_dense")).select(F.col("probe_id").alias("point_id"), F.col("p_c").alias("coords"))
-    sparse = candidate_pairs(m.select(F.col("q").alias("point_id"), F.col("q_c").alias("coords")), sparse_probes,
-                             eps, exact, dims)
-    sparse = sparse.join(m.select(F.col("q").alias("a_id"), "label"), "a_id")
-    sparse_counts = sparse.groupBy(F.col("b_id").alias("probe_id"), "label").agg(F.count(F.lit(1)).alias("k"))
+    sparse_probes = p.join(crowded, g, "left_anti").select(F.col("probe_id").alias("point_id"), F.array(*x).alias("coords"))
+    # Model points go by their label here, so that pairs are counted where they are found. Labels belong to an id: points
+    # that share one count once for each label the id has.
+    labelled = m.select("q", F.array(*y).alias("coords")).join(m.select("q", F.col("label").alias("point_id")), "q")
+    sparse = candidate_pairs(labelled, sparse_probes, eps, exact, dims)
+    sparse_counts = sparse.groupBy(F.col("b_id").alias("probe_id"), F.col("a_id").alias("label")).agg(F.count(F.lit(1)).alias("k"))
 
-    boxes = m.groupBy(*g, *h, "label").agg(F.count(F.lit(1)).alias("_k"))
-    dense = spread(p.where(F.col("_dense"))).join(boxes, g)
+    # A crowded cell holds more points than there are sub-cells around it, so the sub-cells are brought to the points.
+    around = F.array(*[F.array(*[F.lit(v) for v in o]) for o in itertools.product(range(-reach, reach + 1), repeat=dims)])
+    beside = crowded.select(*g, F.explode(around).alias("_o")).select(*g, *[(F.col(n) + F.get(F.col("_o"), i)).alias("_" + n) for i, n in enumerate(g)])
     near_gap, far_gap = [], []
-    for i, n in enumerate(h):
-        x = F.get(F.col("p_c"), i)
+    for at, n in zip(x, h):
         lo = F.col(n).cast("double") * F.lit(sub)
         hi = (F.col(n) + 1).cast("double") * F.lit(sub)
-        near_gap.append(F.greatest(lo - x, x - hi, F.lit(0.0)))
-        far_gap.append(F.greatest(F.abs(x - lo), F.abs(x - hi)))
-    dense = dense.select("probe_id", "p_c", *g, *h, "label", "_k",
-                         _gaps_metric(metric, near_gap).alias("_near"), _gaps_metric(metric, far_gap).alias("_far"))
-    dense = dense.where(F.col("_near") <= F.lit(eps * (1 + 1e-9)))
-    surely = F.col("_far") <= F.lit(eps * (1 - 1e-9))
-    bulk = dense.where(surely).select("probe_id", "label", "_k")
-    edge = (dense.where(~surely).select("probe_id", "p_c", *g, *h, "label").join(m, [*g, *h, "label"])
-            .where(exact(F.col("p_c"), F.col("q_c")) <= F.lit(eps)).select("probe_id", "label", F.lit(1).cast("long").alias("_k")))
+        near_gap.append(F.greatest(lo - F.col(at), F.col(at) - hi, F.lit(0.0)))
+        far_gap.append(F.greatest(F.abs(F.col(at) - lo), F.abs(F.col(at) - hi)))
+    maybe = _gaps_metric(exact, near_gap) <= F.lit(eps * (1 + 1e-9))
+    surely = _gaps_metric(exact, far_gap) <= F.lit(eps * (1 - 1e-9))
+
+    def reached(boxes: DataFrame) -> DataFrame:
+        """Every probe in a crowded cell with each of the sub-cells that its radius may touch."""
+        boxes = boxes.select("*", *[c.alias("_" + n) for c, n in zip(cell, g)])
+        return p.join(beside.join(boxes, ["_" + n for n in g]).drop(*["_" + n for n in g]), g).where(maybe)
+
+    bulk = reached(m.groupBy(*h, "label").agg(F.count(F.lit(1)).alias("_k"))).where(surely).select("probe_id", "label", "_k")
+    edge = (reached(m.select(*h).distinct()).where(~surely).select("probe_id", *x, *h).join(m.select(*y, *h, "label"), h)
+            .where(exact(F.array(*x), F.array(*y)) <= F.lit(eps)).select("probe_id", "label", F.lit(1).cast("long").alias("_k")))
     dense_counts = bulk.union(edge).groupBy("probe_id", "label").agg(F.sum("_k").alias("k"))
     return sparse_counts.unionByName(dense_counts)

@@ -105,3 +105,33 @@ def test_clusters_under_a_great_circle_metric(spark):
     df = spark.createDataFrame(rows, "point_id long, coords array<double>")
     got = {r.point_id: (r.cluster, r.kind) for r in C.dbscan(df, 1.0, 6, metric=kilometres).collect()}
     assert got == brute_clusters(rows, 1.0, 6, brute) and len({c for c, _ in got.values()}) > 2
+
+
+def test_counts_of_points_that_share_an_id(spark):
+    from flowlens.functions.distance import euclidean
+    from flowlens.operators.density_grid import counts_within
+    draw = random.Random(5)
+    # Made-up points, some with the id of another or none, and labels that differ between points of one id.
+    model = [(i % 25 if i % 7 else None, [draw.uniform(0, 3), draw.uniform(0, 3)], i % 3 or None) for i in range(60)]
+    probes = [(i % 15, [draw.uniform(0, 3), draw.uniform(0, 3)]) for i in range(20)]
+    want = {}
+    for i, a in probes:
+        for j, b, _ in model:
+            for label in (label for k, _, label in model if j is not None and k == j and math.dist(a, b) <= 0.8):
+                want[i, label] = want.get((i, label), 0) + 1
+    got = counts_within(spark.createDataFrame(probes, "point_id long, coords array<double>"),
+                        spark.createDataFrame(model, "point_id long, coords array<double>, cluster long"), 0.8, euclidean, 2, "cluster")
+    assert {(r.probe_id, r.label): r.k for r in got.collect()} == want
+
+
+def test_neighbour_pairs_are_counted_where_they_are_found(spark, odd_points):
+    df = spark.createDataFrame([p for p in odd_points if placed(p[1]) and len(p[1]) == 2], "point_id long, coords array<double>")
+
+    def above_pairs(node, above):
+        """What the pairs within the radius go through next, leaving out projections."""
+        if node.nodeName() == "Join" and "a_c" in node.condition().toString():
+            yield next(name for name in reversed(above) if name not in ("Project", "Filter"))
+        for i in range(node.children().size()):
+            yield from above_pairs(node.children().apply(i), [*above, node.nodeName()])
+
+    assert set(above_pairs(S.neighbor_counts(df, 0.9)._jdf.queryExecution().optimizedPlan(), [])) == {"Aggregate"}
