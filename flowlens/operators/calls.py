call_metrics: shuffle the samples of small groups once

Symptom: Call metrics wrote 227 MB of shuffle data and read 252 MB for a 20 MB table.
Evidence: The plan had ten exchanges. After removing copies, the samples were dealt out three times to rank values, although nearly all windows have only a few samples. Means and counts were aggregated apart from the quantiles and joined to them, which shuffled both again. The exchange that removes copies carried whole nested events.
Fix: A group of up to 10,000 values is sorted as one list in the same aggregate as its other figures. Only larger groups are ranked over many tasks, as before. At most 100,000 keys of such groups are broadcast; more are joined like any table. Nested fields are taken out before copies are removed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 579 -> 422 s, shuffle 2.29 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 117 MB; at 6 GB of input CPU 2071 -> 1425 s, shuffle 13.58 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.94 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 638 -> 369 MB; with hot keys, at 1 GB of input CPU 577 -> 417 s, shuffle 2.29 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 117 MB.

@@ -64,15 +64,16 @@ def pdd_samples(events: DataFrame, extra: Sequence[str] = (), keep_without_id: b
     On a stream the caller deduplicates within the watermark instead (``extra`` passes the
     event-time column through)."""
     pdd = events.where((F.col("signaling_event.event_type") == "pdd") & F.col("signaling_event.pdd.pdd").isNotNull())
-    if not events.isStreaming:
-        without = pdd.where("event_id IS NULL")
-        pdd = (pdd.where("event_id IS NOT NULL") if keep_without_id else pdd).dropDuplicates(["event_id"])
-        pdd = pdd.union(without) if keep_without_id else pdd
-    return pdd.select(
+    pdd = pdd.select(
         "event_id", "event_time", "route_id", *extra,
         F.col("signaling_event.pdd.pdd").cast("double").alias("pdd"),
         *[F.col(f"event_dimensions.{d}").alias(d) for d in DIMENSIONS],
     )
+    if events.isStreaming:
+        return pdd
+    without = pdd.where("event_id IS NULL")
+    pdd = (pdd.where("event_id IS NOT NULL") if keep_without_id else pdd).dropDuplicates(["event_id"])
+    return pdd.union(without) if keep_without_id else pdd
 
 
 def exact_quantile(column: str, q: float) -> Column:
@@ -118,21 +119,16 @@ def with_day(samples: DataFrame) -> DataFrame:
     return samples.withColumn("day", utc_date_of_millis("event_time"))
 
 
-def with_quantiles(stats: DataFrame, samples: DataFrame, keys: Sequence[str], column: str = "pdd") -> DataFrame:
-    """Add the rounded quantiles of ``column`` in ``samples`` to ``stats``, which has one row per ``keys``."""
-    found = exact_quantiles(samples, keys, column, QUANTILES).select(
-        *[F.col(k).alias(f"_q_{k}") for k in keys], *[round_metric(name).alias(name) for name, _ in QUANTILES])
-    same = F.lit(True)
-    for k in keys:
-        same = same & F.col(k).eqNullSafe(F.col(f"_q_{k}"))
-    return stats.join(found, same).drop(*[f"_q_{k}" for k in keys])
+def with_quantiles(samples: DataFrame, keys: Sequence[str], others: Sequence[Column], column: str = "pdd") -> DataFrame:
+    """One row per ``keys`` with the aggregates ``others`` and the rounded quantiles of ``column``."""
+    found = exact_quantiles(samples, keys, column, QUANTILES, others)
+    return found.withColumns({name: round_metric(name) for name, _ in QUANTILES})
 
 
 def pdd_quantiles(events: DataFrame) -> DataFrame:
     """Exact rounded quantiles of PDD per route and UTC day."""
     s = cut_lineage(with_day(pdd_samples(events)).select("route_id", "day", "pdd"))
-    counts = s.groupBy("route_id", "day").agg(F.count(F.lit(1)).alias("samples"))
-    return with_quantiles(counts, s, ["route_id", "day"])
+    return with_quantiles(s, ["route_id", "day"], [F.count(F.lit(1)).alias("samples")])
 
 
 def pdd_moments(events: DataFrame) -> DataFrame:
@@ -166,7 +162,7 @@ def call_metrics(events: DataFrame, window_minutes: int = 5, splits: Sequence[fl
     else:
         s = pdd_samples(events, keep_without_id=True).withColumn("window_start", start).withColumn("window_end", end)
         s = cut_lineage(s.select(*keys, "pdd"))
-        agg = with_quantiles(s.groupBy(*keys).agg(*others), s, keys)
+        agg = with_quantiles(s, keys, others)
     stat_names = [n for n, _ in QUANTILES] + ["mean", "sd", "variance"]
     return agg.select(
         F.lit("pdd").alias("metric"),

@@ -5,7 +5,11 @@ import os
 import random
 from collections import defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
 from flowlens.operators import calls as C
+from flowlens.operators import quantiles
 from flowlens.operators import rides as R
 from flowlens.operators import telemetry as T
 from flowlens.operators.embedding import document_vectors
@@ -25,7 +29,9 @@ def by_sorting(values, q):
     return sorted(values)[max(1, math.ceil(q * len(values))) - 1]
 
 
-def test_quantiles_of_a_group_that_spans_all_ranges(spark):
+@pytest.mark.parametrize("large", [0, 600, 10_000])
+def test_quantiles_of_a_group_that_spans_all_ranges(spark, monkeypatch, large):
+    monkeypatch.setattr(quantiles, "LARGE_GROUP", large)
     rnd = random.Random(5)
     # One group holds most values; others are tiny, have one value only, or have no name.
     rows = [("big", None, rnd.gauss(0, 9)) for _ in range(5000)] + [("same", 1, 2.5)] * 700 + [(None, 1, float(i)) for i in range(7)]
@@ -38,6 +44,29 @@ def test_quantiles_of_a_group_that_spans_all_ranges(spark):
     assert got == {k: tuple(by_sorting(v, q) for _, q in QS) for k, v in groups.items()}
 
 
+@pytest.mark.parametrize("broadcast", [0, 100])
+def test_call_metrics_are_the_same_for_large_groups(spark, monkeypatch, broadcast):
+    draw = random.Random(8)
+    # Made-up events: two large groups, one of them without a country, small groups, no ids or the same one, and no time.
+    rows = [(draw.choice([0, 0, 0, 300_000, None]), None if i % 9 == 0 else f"e{i - i % 2}", f"r{i % 2}", draw.choice(["br", "br", "ca", None]), draw.choice([-1.5, 0.25, 0.5, draw.uniform(0, 3)]))
+            for i in range(0, 900)]
+    # Copies with one id are equal, so that it doesn't matter which one is kept.
+    same = {}
+    rows = [same.setdefault(r[1], r) if r[1] else r for r in rows]
+    events = spark.createDataFrame(rows, "event_time long, event_id string, route_id string, country string, pdd double").select(
+        "event_time", "event_id", "route_id", F.struct(F.lit("pdd").alias("event_type"), F.struct("pdd").alias("pdd")).alias("signaling_event"),
+        F.struct("country", F.lit("inbound").alias("direction"), F.lit("telco_a").alias("carrier"), F.col("route_id").alias("route")).alias("event_dimensions"))
+    want = sorted(map(repr, C.call_metrics(events).collect()))
+    monkeypatch.setattr(quantiles, "LARGE_GROUP", 60)
+    monkeypatch.setattr(quantiles, "MOST_BROADCAST", broadcast)
+    assert len(want) > 15 and sorted(map(repr, C.call_metrics(events).collect())) == want
+
+
+def test_call_metrics_deal_out_the_samples_of_small_groups_once(spark, sf01):
+    plan = C.call_metrics(read_table(spark, sf01, "call_events"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_quantiles_with_nan_and_of_nothing(spark):
     rows = spark.createDataFrame([(1, float("nan")), (1, 3.0), (1, float("-inf"))], "k int, x double")
     row = exact_quantiles(rows, ["k"], "x", QS).first()
